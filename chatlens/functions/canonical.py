@@ -53,9 +53,15 @@ def canonical_messages(message: DataFrame, with_content: bool = False) -> DataFr
     """chat_message with exact repeats once and conflicting ids dropped.
 
     Without ``with_content`` the result has every column but ``content``;
-    the text still takes part in the comparison, through its digest.
+    the text still takes part in the comparison, through its digest.  Extra
+    columns of ``message`` that derive from its row are kept.
     """
-    versions = message.select(*NARROW_MESSAGE_COLUMNS, F.sha2(F.col("content"), 256).alias("content_sha")).distinct()
+    # Columns derived from the text (sizes, say) ride along: they are
+    # functions of content, so they never split a version.
+    extra = [c for c in message.columns if c not in S.MESSAGE_COLUMNS]
+    versions = message.select(
+        *NARROW_MESSAGE_COLUMNS, *extra, F.sha2(F.col("content"), 256).alias("content_sha")
+    ).distinct()
     conflicting = versions.groupBy("id").count().where(F.col("count") > 1).select("id")
     if with_content:
         base = message.distinct()
@@ -107,3 +113,9 @@ def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     a = F.col(later) if isinstance(later, str) else later
     b = F.col(earlier) if isinstance(earlier, str) else earlier
     return F.timestamp_diff("SECOND", b, a)
+
+
+def epoch_micros(col: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-free timestamp, with
+    no session time zone involved."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlens.operators import audits, reports
+from chatlens.operators import activity, audits, conversations, reports, usage
 from chatlens.sources.telemetry import read_telemetry
 
 
@@ -64,3 +64,111 @@ def check_volumes(spark: SparkSession, root: str) -> DataFrame:
 
 def violation_rows(spark: SparkSession, root: str) -> DataFrame:
     return audits.violation_rows(read_telemetry(spark, root))
+
+
+def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    return activity.user_activity_summary(read_telemetry(spark, root))
+
+
+def rolling_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return activity.rolling_active_users(read_telemetry(spark, root))
+
+
+def signup_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return activity.signup_retention_cohorts(read_telemetry(spark, root))
+
+
+def new_vs_returning_daily(spark: SparkSession, root: str) -> DataFrame:
+    return activity.new_vs_returning_daily(read_telemetry(spark, root))
+
+
+def author_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return activity.author_sessions(read_telemetry(spark, root))
+
+
+def locale_usage(spark: SparkSession, root: str) -> DataFrame:
+    return activity.locale_usage(read_telemetry(spark, root))
+
+
+def idle_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return activity.idle_accounts(read_telemetry(spark, root))
+
+
+def hourly_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    return activity.hourly_heatmap(read_telemetry(spark, root))
+
+
+def conversation_summary(spark: SparkSession, root: str) -> DataFrame:
+    return conversations.conversation_summary(read_telemetry(spark, root))
+
+
+def conversation_length_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return conversations.conversation_length_histogram(read_telemetry(spark, root))
+
+
+def conversation_gap_stats(spark: SparkSession, root: str) -> DataFrame:
+    return conversations.conversation_gap_stats(read_telemetry(spark, root))
+
+
+def daily_new_conversations_by_model(spark: SparkSession, root: str) -> DataFrame:
+    return conversations.daily_new_conversations_by_model(read_telemetry(spark, root))
+
+
+def messages_before_conversation(spark: SparkSession, root: str) -> DataFrame:
+    return conversations.messages_before_conversation(read_telemetry(spark, root))
+
+
+def foreign_author_share(spark: SparkSession, root: str) -> DataFrame:
+    return conversations.foreign_author_share(read_telemetry(spark, root))
+
+
+def assistant_response_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return conversations.assistant_response_gaps(read_telemetry(spark, root))
+
+
+def top_conversations_per_model(spark: SparkSession, root: str) -> DataFrame:
+    return conversations.top_conversations_per_model(read_telemetry(spark, root))
+
+
+def monthly_tokens_per_user(spark: SparkSession, root: str) -> DataFrame:
+    return usage.monthly_tokens_per_user(read_telemetry(spark, root))
+
+
+def daily_tokens_by_provider(spark: SparkSession, root: str) -> DataFrame:
+    return usage.daily_tokens_by_provider(read_telemetry(spark, root))
+
+
+def model_daily_share(spark: SparkSession, root: str) -> DataFrame:
+    return usage.model_daily_share(read_telemetry(spark, root))
+
+
+def token_ratio_by_model(spark: SparkSession, root: str) -> DataFrame:
+    return usage.token_ratio_by_model(read_telemetry(spark, root))
+
+
+def token_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return usage.token_rollup(read_telemetry(spark, root))
+
+
+def country_model_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return usage.country_model_matrix(read_telemetry(spark, root))
+
+
+def top_owners_per_country(spark: SparkSession, root: str) -> DataFrame:
+    return usage.top_owners_per_country(read_telemetry(spark, root))
+
+
+def latency_percentiles_by_model(spark: SparkSession, root: str) -> DataFrame:
+    return usage.latency_percentiles_by_model(read_telemetry(spark, root))
+
+
+def latency_buckets_by_model(spark: SparkSession, root: str) -> DataFrame:
+    return usage.latency_buckets_by_model(read_telemetry(spark, root))
+
+
+def latency_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return usage.latency_outliers(read_telemetry(spark, root))
+
+
+def content_length_by_role_model(spark: SparkSession, root: str) -> DataFrame:
+    return usage.content_length_by_role_model(read_telemetry(spark, root))
