@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlens.operators import activity, audits, conversations, reports, usage
+from chatlens import schema as S
+from chatlens.operators import activity, audits, conversations, quality, reports, usage
+from chatlens.plans import ingest, tables
+from chatlens.session import scratch_root
 from chatlens.sources.telemetry import read_telemetry
 
 
@@ -172,3 +175,79 @@ def latency_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 def content_length_by_role_model(spark: SparkSession, root: str) -> DataFrame:
     return usage.content_length_by_role_model(read_telemetry(spark, root))
+
+
+def clean_chat_messages(spark: SparkSession, root: str) -> DataFrame:
+    t = read_telemetry(spark, root)
+    return quality.write_clean(*quality.clean_chat_messages(t), scratch_root(spark, "clean_chat_messages"))
+
+
+def clean_chat_users(spark: SparkSession, root: str) -> DataFrame:
+    t = read_telemetry(spark, root)
+    return quality.write_clean(*quality.clean_chat_users(t), scratch_root(spark, "clean_chat_users"))
+
+
+def clean_chat_conversations(spark: SparkSession, root: str) -> DataFrame:
+    t = read_telemetry(spark, root)
+    return quality.write_clean(*quality.clean_chat_conversations(t), scratch_root(spark, "clean_chat_conversations"))
+
+
+def conflicting_message_versions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.conflicting_message_versions(read_telemetry(spark, root))
+
+
+def intake_rejects(spark: SparkSession, root: str) -> DataFrame:
+    rejects = quality.intake_rejects(read_telemetry(spark, root))
+    return quality.write_quarantine(rejects, scratch_root(spark, "intake_rejects"))
+
+
+def intake_batch_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.intake_batch_report(read_telemetry(spark, root))
+
+
+def assign_message_ids(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.assign_message_ids(read_telemetry(spark, root))
+
+
+def ingest_message_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Load the intake into a message log over the stored message table."""
+    t = read_telemetry(spark, root)
+    log = ingest.MessageLog(spark, t.message, scratch_root(spark, "ingest_message_batches"))
+    return ingest.ingest_message_batches(t, log)
+
+
+def merge_daily_model_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Build the daily usage table from the message table, then merge the
+    intake's accepted lines into it."""
+    t = read_telemetry(spark, root)
+    target = scratch_root(spark, "merge_daily_model_usage") + "/daily_model_usage"
+    ingest.build_daily_usage(t, target)
+    return ingest.merge_daily_model_usage(t, target)
+
+
+def create_chat_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Register the stored tables in a fresh database, then create the
+    declared schema over them with ``replace`` set."""
+    import uuid
+
+    database = f"chatlens_{uuid.uuid4().hex[:12]}"
+    location = scratch_root(spark, "create_chat_schema")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}/db'")
+    for name in S.TABLES:
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{root.rstrip('/')}/{name}.parquet'")
+    return tables.create_chat_schema(spark, database, replace=True)
+
+
+def load_chat_messages(spark: SparkSession, root: str) -> DataFrame:
+    t = read_telemetry(spark, root)
+    return tables.load_chat_messages(t.message, scratch_root(spark, "load_chat_messages") + "/chat_message")
+
+
+def optimize_message_layout(spark: SparkSession, root: str) -> DataFrame:
+    t = read_telemetry(spark, root)
+    return tables.optimize_message_layout(t.message, scratch_root(spark, "optimize_message_layout"))
+
+
+def publish_report_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    t = read_telemetry(spark, root)
+    return tables.publish_report_snapshots(t, scratch_root(spark, "publish_report_snapshots"))
