@@ -135,18 +135,22 @@ def optimize_message_layout(df: DataFrame, root: str, rows_per_task: int = 2_000
     Returns the published table (message columns).
     """
     spark = df.sparkSession
-    rows = df.count()
-    tasks = max(1, -(-rows // rows_per_task))
     version = new_version(root)
+    write_month_layout(df, version, max(1, -(-df.count() // rows_per_task)))
+    mark_published(spark, version)
+    return read_message_layout(spark, root).select(*S.MESSAGE_COLUMNS)
+
+
+def write_month_layout(df: DataFrame, path: str, tasks: int) -> None:
+    """Write message rows to ``path`` partitioned by month of created_at and
+    sorted by (conversation_id, created_at) within each file."""
     laid = df.withColumn("month", F.trunc(F.to_date("created_at"), "month"))
     (
         laid.repartitionByRange(tasks, "month", "conversation_id", "created_at")
         .sortWithinPartitions("month", "conversation_id", "created_at")
         .write.partitionBy("month")
-        .parquet(version)
+        .parquet(path)
     )
-    mark_published(spark, version)
-    return read_message_layout(spark, root).select(*S.MESSAGE_COLUMNS)
 
 
 def read_message_layout(spark: SparkSession, root: str, since=None) -> DataFrame:
