@@ -14,6 +14,7 @@ from chatlens import schema as S
 from chatlens.operators import activity, audits, conversations, quality, reports, usage
 from chatlens.plans import ingest, seed, tables
 from chatlens.sources import generate
+from chatlens.streaming import jobs as streams
 from chatlens.session import scratch_root
 from chatlens.sources.telemetry import read_telemetry
 
@@ -296,3 +297,36 @@ def seed_chat_dataset(spark: SparkSession, root: str) -> DataFrame:
     t = read_telemetry(spark, root)
     target = scratch_root(spark, "seed_chat_dataset")
     return seed.seed_chat_dataset(spark, _volumes(spark, root), target, t.raw("documents"), t.raw("conversations"))
+
+
+def stream_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_daily_active_users(spark, root, scratch_root(spark, "stream_daily_active_users"))
+
+
+def stream_hourly_model_usage(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_hourly_model_usage(spark, root, scratch_root(spark, "stream_hourly_model_usage"))
+
+
+def stream_latency_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_latency_alerts(spark, root, scratch_root(spark, "stream_latency_alerts"))
+
+
+def stream_running_token_totals(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_running_token_totals(spark, root, scratch_root(spark, "stream_running_token_totals"))
+
+
+def stream_message_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_message_dedupe(spark, root, scratch_root(spark, "stream_message_dedupe"))
+
+
+def stream_conversation_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_conversation_sessions(spark, root, scratch_root(spark, "stream_conversation_sessions"))
+
+
+def stream_intake_ingest(spark: SparkSession, root: str) -> DataFrame:
+    t = read_telemetry(spark, root)
+    return streams.stream_intake_ingest(spark, root, t.message, scratch_root(spark, "stream_intake_ingest"))
+
+
+def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return streams.late_arrivals(read_telemetry(spark, root).message)

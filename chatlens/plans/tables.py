@@ -113,7 +113,7 @@ def load_chat_messages(df: DataFrame, target: str, mode: str = "overwrite") -> D
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
     conform_messages(df).write.mode(mode).parquet(target)
-    return df.sparkSession.read.schema(S.MESSAGE).parquet(target)
+    return df.sparkSession.read.schema(S.readable(S.MESSAGE)).parquet(target)
 
 
 LOAD_CHAT_MESSAGES_SQL = """

@@ -118,3 +118,9 @@ RANGES = [
     ("chat_message", "id", 0, None),
     ("chat_message", "conversation_id", 0, None),
 ]
+
+
+def readable(struct: T.StructType) -> T.StructType:
+    """The declared schema with every column nullable, for reading stored
+    data, which may hold nulls the declaration forbids."""
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in struct.fields])

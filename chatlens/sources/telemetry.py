@@ -26,7 +26,7 @@ class Telemetry:
     root: str
 
     def _read(self, name: str, struct) -> DataFrame:
-        return self.spark.read.schema(struct).parquet(f"{self.root.rstrip('/')}/{name}.parquet")
+        return self.spark.read.schema(S.readable(struct)).parquet(f"{self.root.rstrip('/')}/{name}.parquet")
 
     @cached_property
     def locale(self) -> DataFrame:
