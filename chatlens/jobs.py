@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlens import schema as S
-from chatlens.operators import activity, audits, conversations, quality, reports, usage
+from chatlens.operators import activity, approx, audits, conversations, quality, reports, text, usage
 from chatlens.plans import ingest, seed, tables
 from chatlens.sources import generate
 from chatlens.streaming import jobs as streams
@@ -330,3 +330,43 @@ def stream_intake_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return streams.late_arrivals(read_telemetry(spark, root).message)
+
+
+def content_search(spark: SparkSession, root: str) -> DataFrame:
+    return text.content_search(read_telemetry(spark, root))
+
+
+def title_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    return text.title_word_counts(read_telemetry(spark, root))
+
+
+def duplicate_content_groups(spark: SparkSession, root: str) -> DataFrame:
+    return text.duplicate_content_groups(read_telemetry(spark, root))
+
+
+def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    return text.near_duplicate_titles(read_telemetry(spark, root))
+
+
+def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_daily_active_users(read_telemetry(spark, root))
+
+
+def approx_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_latency_percentiles(read_telemetry(spark, root))
+
+
+def approx_distinct_authors_by_model(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_authors_by_model(read_telemetry(spark, root))
+
+
+def approx_top_conversations(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_conversations(read_telemetry(spark, root))
+
+
+def sample_messages_by_model(spark: SparkSession, root: str) -> DataFrame:
+    return approx.sample_messages_by_model(read_telemetry(spark, root))
+
+
+def approx_conversation_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_conversation_length_quantiles(read_telemetry(spark, root))
