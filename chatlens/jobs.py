@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlens import schema as S
-from chatlens.operators import activity, approx, audits, conversations, quality, reports, text, usage
+from chatlens.operators import activity, approx, audits, conversations, graph, models, quality, reports, text, usage
 from chatlens.plans import ingest, seed, tables
 from chatlens.sources import generate
 from chatlens.streaming import jobs as streams
@@ -370,3 +370,35 @@ def sample_messages_by_model(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_conversation_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_conversation_length_quantiles(read_telemetry(spark, root))
+
+
+def user_interaction_components(spark: SparkSession, root: str) -> DataFrame:
+    return graph.user_interaction_components(read_telemetry(spark, root))
+
+
+def user_interaction_rank(spark: SparkSession, root: str) -> DataFrame:
+    return graph.user_interaction_rank(read_telemetry(spark, root))
+
+
+def latency_regression_fit(spark: SparkSession, root: str) -> DataFrame:
+    return models.latency_regression_fit(read_telemetry(spark, root))
+
+
+def latency_prediction(spark: SparkSession, root: str) -> DataFrame:
+    return models.latency_prediction(read_telemetry(spark, root))
+
+
+def usage_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.usage_segments(read_telemetry(spark, root))
+
+
+def churn_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    return models.churn_risk_scores(read_telemetry(spark, root))
+
+
+def title_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.title_topic_clusters(read_telemetry(spark, root))
+
+
+def daily_message_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.daily_message_forecast(read_telemetry(spark, root))
