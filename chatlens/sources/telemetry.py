@@ -14,6 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from chatlens import schema as S
 
 
+TABLE_ATTRIBUTES = {
+    "chat_locale": "locale",
+    "chat_model": "model",
+    "chat_user": "user",
+    "chat_conversation": "conversation",
+    "chat_message": "message",
+    "message_intake": "intake",
+}
+
+
 @dataclass
 class Telemetry:
     """Lazy handles on the five telemetry tables and the intake feed.
@@ -53,14 +63,8 @@ class Telemetry:
         return self._read("message_intake", S.INTAKE)
 
     def table(self, name: str) -> DataFrame:
-        return {
-            "chat_locale": self.locale,
-            "chat_model": self.model,
-            "chat_user": self.user,
-            "chat_conversation": self.conversation,
-            "chat_message": self.message,
-            "message_intake": self.intake,
-        }[name]
+        """A table of the bundle by its stored name."""
+        return getattr(self, TABLE_ATTRIBUTES[name])
 
     def raw(self, name: str) -> DataFrame:
         """A driver-provided auxiliary table (for example ``documents``)."""

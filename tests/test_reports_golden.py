@@ -9,7 +9,7 @@ import pytest
 
 from chatlens import schema as S
 from chatlens.operators import reports
-from chatlens.sources.telemetry import Telemetry
+from tests.frames import Frames
 
 AS_OF = "2024-02-02"
 
@@ -18,17 +18,9 @@ def ts(s: str) -> dt.datetime:
     return dt.datetime.fromisoformat("2024-" + s)
 
 
-class Frames(Telemetry):
-    """A bundle over in-memory DataFrames."""
-
-    def __init__(self, spark, frames):
-        super().__init__(spark, "unused")
-        self.__dict__.update(frames)
-
-
 @pytest.fixture(scope="module")
 def golden(spark):
-    model = spark.createDataFrame([(1, "alpha", "p"), (2, "Beta", "p"), (3, "delta", "q"), (4, "Gamma", "q")], S.MODEL)
+    model = spark.createDataFrame([(1, "alpha", "p"), (2, "Beta", "p"), (3, "delta", "q"), (4, "Gamma", "q")], S.readable(S.MODEL))
     user = spark.createDataFrame(
         [(i, n, f"{n.lower()}@example.com", c, 1, ts("01-01 00:00:00")) for i, n, c in
          [(1, "Ann", "EE"), (2, "Bo", "ee"), (3, "Cy", "FI"), (4, "Di", "DE")]],
@@ -87,14 +79,14 @@ def test_recent_messages_author_fallback(golden):
 
 
 def test_empty_message_table_lists_every_model(golden, spark):
-    empty = Frames(spark, {**golden.__dict__, "message": spark.createDataFrame([], S.MESSAGE)})
+    empty = Frames(spark, {**golden.__dict__, "message": spark.createDataFrame([], S.readable(S.MESSAGE))})
     got = [(r.model, r.messages) for r in reports.model_usage(empty, AS_OF).collect()]
     assert sorted(got) == [("Beta", 0), ("Gamma", 0), ("alpha", 0), ("delta", 0)]
 
 
 def test_preview_counts_code_points(golden, spark):
     emoji = "\U0001F600" * 201
-    one = spark.createDataFrame([(9, 7, "user", 1, emoji, 1, 0, 1, ts("02-01 00:00:00"))], S.MESSAGE)
+    one = spark.createDataFrame([(9, 7, "user", 1, emoji, 1, 0, 1, ts("02-01 00:00:00"))], S.readable(S.MESSAGE))
     bundle = Frames(spark, {**golden.__dict__, "message": one})
     preview = reports.recent_messages(bundle, conv_id=7).first().content_preview
     assert preview == "\U0001F600" * 200
