@@ -10,19 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlens.functions.canonical import (
-    canonical_conversations,
-    canonical_messages,
-    canonical_users,
-    norm_role,
-)
+from chatlens.functions.canonical import norm_role
 from chatlens.functions.grouping import bucketed_sessions, event_bucket
 from chatlens.operators.reports import CANONICAL_CTES
 from chatlens.sources.telemetry import Telemetry
 
 
 def _user_turns(t: Telemetry) -> DataFrame:
-    return canonical_messages(t.message).where(norm_role() == "user")
+    return t.canonical_message().where(norm_role() == "user")
 
 
 def _author_days(t: Telemetry) -> DataFrame:
@@ -39,9 +34,9 @@ def user_activity_summary(t: Telemetry) -> DataFrame:
     """Per account: conversations owned, messages authored, messages in owned
     conversations, and first and last authored activity."""
     ids = t.user.select(F.col("id").alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
-    conv = canonical_conversations(t.conversation)
+    conv = t.canonical_conversation()
     owned_convs = conv.groupBy("user_id").agg(F.count(F.lit(1)).alias("conversations"))
-    msgs = canonical_messages(t.message)
+    msgs = t.canonical_message()
     authored = msgs.where(F.col("author_user_id").isNotNull()).groupBy(F.col("author_user_id").alias("user_id")).agg(
         F.count(F.lit(1)).alias("authored"),
         F.min("created_at").alias("first_activity"),
@@ -137,7 +132,7 @@ SELECT day, dau, wau, mau, CASE WHEN mau > 0 THEN dau / mau END AS stickiness FR
 def signup_retention_cohorts(t: Telemetry) -> DataFrame:
     """Weekly sign-up cohorts (weeks start Monday) and the share of each that
     authored a user message in each later week."""
-    users = canonical_users(t.user).select(
+    users = t.canonical_user().select(
         F.col("id").alias("author_user_id"), F.to_date(F.date_trunc("week", "created_at")).alias("cohort_week")
     )
     sizes = users.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -240,7 +235,7 @@ FROM n GROUP BY author_user_id, sid
 def locale_usage(t: Telemetry) -> DataFrame:
     """Accounts and their authored user messages per locale; every locale is
     listed, and accounts without a known locale share the null row."""
-    users = canonical_users(t.user).select(F.col("id").alias("author_user_id"), "locale_id")
+    users = t.canonical_user().select(F.col("id").alias("author_user_id"), "locale_id")
     authored = _user_turns(t).where(F.col("author_user_id").isNotNull()).groupBy("author_user_id").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -298,7 +293,7 @@ GROUP BY id
 def hourly_heatmap(t: Telemetry) -> DataFrame:
     """All 168 (weekday 1=Monday..7, hour) cells: messages, distinct authors
     and mean latency, timestamps taken as written."""
-    msgs = canonical_messages(t.message).select(
+    msgs = t.canonical_message().select(
         (F.weekday("created_at") + 1).alias("weekday"), F.hour("created_at").alias("hour"), "author_user_id", "latency_ms"
     )
     cells = msgs.groupBy("weekday", "hour").agg(

@@ -12,12 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlens.functions.canonical import (
-    canonical_conversations,
-    canonical_messages,
-    norm_role,
-    seconds_between,
-)
+from chatlens.functions.canonical import norm_role, seconds_between
 from chatlens.functions.grouping import nearest_rank, top_k_per_group
 from chatlens.operators.reports import CANONICAL_CTES
 from chatlens.sources.telemetry import Telemetry
@@ -25,7 +20,7 @@ from chatlens.sources.telemetry import Telemetry
 
 def conversation_summary(t: Telemetry) -> DataFrame:
     """One row per conversation: turns by role, time span, tokens, mean latency."""
-    msgs = canonical_messages(t.message).withColumn("role", norm_role())
+    msgs = t.canonical_message().withColumn("role", norm_role())
     per_conv = msgs.groupBy(F.col("conversation_id").alias("id")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("role") == "user").alias("user_turns"),
@@ -35,7 +30,7 @@ def conversation_summary(t: Telemetry) -> DataFrame:
         F.sum(F.col("token_in") + F.col("token_out")).alias("tokens"),
         F.avg("latency_ms").alias("avg_latency_ms"),
     )
-    conv = canonical_conversations(t.conversation).select("id", "user_id", "model_id")
+    conv = t.canonical_conversation().select("id", "user_id", "model_id")
     return conv.join(per_conv, "id", "left").select(
         F.col("id").alias("conversation_id"),
         "user_id",
@@ -66,14 +61,14 @@ FROM conv c LEFT JOIN p ON p.conversation_id = c.id
 def _lengths(t: Telemetry) -> DataFrame:
     """(conversation id, model_id, messages) for every distinct conversation,
     0 included."""
-    counts = canonical_messages(t.message).groupBy(F.col("conversation_id").alias("id")).agg(F.count(F.lit(1)).alias("n"))
-    conv = canonical_conversations(t.conversation).select("id", "model_id")
+    counts = t.canonical_message().groupBy(F.col("conversation_id").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    conv = t.canonical_conversation().select("id", "model_id")
     return conv.join(counts, "id", "left").select("id", "model_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("messages"))
 
 
 def conversation_length_histogram(t: Telemetry) -> DataFrame:
     """How many conversations have each message count (0 included)."""
-    counts = canonical_messages(t.message).groupBy(F.col("conversation_id").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    counts = t.canonical_message().groupBy(F.col("conversation_id").alias("id")).agg(F.count(F.lit(1)).alias("n"))
     ids = t.conversation.select("id").where(F.col("id").isNotNull()).distinct()
     lengths = ids.join(counts, "id", "left").select(F.coalesce("n", F.lit(0)).cast("bigint").alias("messages"))
     return lengths.groupBy("messages").agg(F.count(F.lit(1)).alias("conversations"))
@@ -107,7 +102,7 @@ def _turn_gaps(msgs: DataFrame) -> DataFrame:
 def conversation_gap_stats(t: Telemetry) -> DataFrame:
     """Per conversation with two or more turns: number of gaps, the longest
     and the lower median, in whole seconds."""
-    gaps = _turn_gaps(canonical_messages(t.message))
+    gaps = _turn_gaps(t.canonical_message())
     value_counts = gaps.groupBy("conversation_id", "gap").agg(F.count(F.lit(1)).alias("c"))
     stats = nearest_rank(value_counts, ["conversation_id"], "gap", "c", {"median_gap_seconds": 0.5})
     longest = value_counts.groupBy("conversation_id").agg(F.max("gap").alias("max_gap_seconds"))
@@ -136,7 +131,7 @@ FROM r GROUP BY conversation_id
 def daily_new_conversations_by_model(t: Telemetry) -> DataFrame:
     """Conversations started per day and model name (null for unknown models),
     with their distinct owners."""
-    conv = canonical_conversations(t.conversation)
+    conv = t.canonical_conversation()
     models = t.model.select(F.col("id").alias("model_id"), F.col("name").alias("model"))
     return (
         conv.join(models, "model_id", "left")
@@ -159,7 +154,7 @@ def messages_before_conversation(t: Telemetry) -> DataFrame:
         "id", "conversation_id", "role", "author_user_id", "token_in", "token_out", "latency_ms", "created_at",
         F.sha2(F.col("content"), 256).alias("_sha"),
     ).distinct()
-    conv = canonical_conversations(t.conversation).select(
+    conv = t.canonical_conversation().select(
         F.col("id").alias("conversation_id"), F.col("created_at").alias("conversation_created_at")
     )
     return (
@@ -188,12 +183,12 @@ def foreign_author_share(t: Telemetry) -> DataFrame:
     """Per conversation: user-role messages, those written by someone other
     than the owner, those without an author, and the foreign share."""
     per_author = (
-        canonical_messages(t.message)
+        t.canonical_message()
         .where(norm_role() == "user")
         .groupBy("conversation_id", "author_user_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    conv = canonical_conversations(t.conversation).select(F.col("id").alias("conversation_id"), "user_id")
+    conv = t.canonical_conversation().select(F.col("id").alias("conversation_id"), "user_id")
     joined = per_author.join(conv, "conversation_id")
     foreign = F.col("author_user_id").isNotNull() & (F.col("author_user_id") != F.col("user_id"))
     return (
@@ -231,7 +226,7 @@ def assistant_response_gaps(t: Telemetry) -> DataFrame:
 
     The lookup runs per (conversation, day); an answer whose prompt lies on an
     earlier day takes the last user turn carried forward over the days."""
-    m = canonical_messages(t.message).select(
+    m = t.canonical_message().select(
         "id", "conversation_id", norm_role().alias("role"), "created_at", "latency_ms", F.to_date("created_at").alias("_day")
     ).where(F.col("role").isin("user", "assistant"))
     user_key = F.when(F.col("role") == "user", F.struct("created_at", "id"))
@@ -268,10 +263,10 @@ FROM a LEFT JOIN p ON p.id = a.id
 
 def top_conversations_per_model(t: Telemetry, k: int = 5) -> DataFrame:
     """The k conversations with most tokens per model (ties: smaller id)."""
-    tokens = canonical_messages(t.message).groupBy("conversation_id").agg(
+    tokens = t.canonical_message().groupBy("conversation_id").agg(
         F.sum(F.col("token_in") + F.col("token_out")).alias("tokens")
     )
-    conv = canonical_conversations(t.conversation).select(F.col("id").alias("conversation_id"), "model_id")
+    conv = t.canonical_conversation().select(F.col("id").alias("conversation_id"), "model_id")
     ranked = top_k_per_group(
         tokens.join(conv, "conversation_id"), ["model_id"], [F.desc("tokens"), F.asc("conversation_id")], k, "conversation_id"
     )

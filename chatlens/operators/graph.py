@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.canonical import canonical_conversations, canonical_messages, norm_role
+from chatlens.functions.canonical import norm_role
 from chatlens.sources.telemetry import Telemetry
 
 DAMPING = 0.85
@@ -21,9 +21,9 @@ DAMPING = 0.85
 
 def interaction_edges(t: Telemetry) -> DataFrame:
     """Distinct directed (src author, dst owner) pairs of cross-user messages."""
-    m = canonical_messages(t.message).where((norm_role() == "user") & F.col("author_user_id").isNotNull())
+    m = t.canonical_message().where((norm_role() == "user") & F.col("author_user_id").isNotNull())
     pairs = m.groupBy("conversation_id", "author_user_id").agg(F.count(F.lit(1)).alias("_n"))
-    conv = canonical_conversations(t.conversation).select(F.col("id").alias("conversation_id"), "user_id")
+    conv = t.canonical_conversation().select(F.col("id").alias("conversation_id"), "user_id")
     return (
         pairs.join(conv, "conversation_id")
         .where(F.col("author_user_id") != F.col("user_id"))

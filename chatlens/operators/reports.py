@@ -17,13 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.canonical import (
-    canonical_conversations,
-    canonical_messages,
-    canonical_users,
-    norm_role,
-    window_start,
-)
+from chatlens.functions.canonical import norm_role, window_start
 from chatlens.sources.telemetry import Telemetry
 
 DEFAULT_AS_OF = "2026-01-01"
@@ -46,7 +40,7 @@ def daily_active_users(t: Telemetry, as_of=DEFAULT_AS_OF, days: int = 14) -> Dat
     Days without user messages get no row; a day whose user messages all lack
     an author gets 0.
     """
-    m = canonical_messages(t.message)
+    m = t.canonical_message()
     return (
         m.where((F.col("created_at") >= window_start(as_of, days)) & (norm_role() == "user"))
         .groupBy(F.to_date("created_at").alias("day"))
@@ -77,9 +71,9 @@ def _per_conversation(messages: DataFrame) -> DataFrame:
 def model_usage(t: Telemetry, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Every model with its recent message count, mean latency (0 decimals) and
     mean total tokens (1 decimal); idle models show 0 and nulls."""
-    recent = canonical_messages(t.message).where(F.col("created_at") >= window_start(as_of, days))
+    recent = t.canonical_message().where(F.col("created_at") >= window_start(as_of, days))
     per_conv = _per_conversation(recent)
-    conv = canonical_conversations(t.conversation).select(F.col("id").alias("conversation_id"), "model_id")
+    conv = t.canonical_conversation().select(F.col("id").alias("conversation_id"), "model_id")
     per_model = (
         per_conv.join(conv, "conversation_id")
         .groupBy("model_id")
@@ -115,7 +109,7 @@ def _owner_counts(t: Telemetry, messages: DataFrame) -> DataFrame:
     per_conv = messages.groupBy("conversation_id").agg(
         F.count(F.lit(1)).alias("n"), F.max("created_at").alias("last_at")
     )
-    conv = canonical_conversations(t.conversation).select(F.col("id").alias("conversation_id"), "user_id")
+    conv = t.canonical_conversation().select(F.col("id").alias("conversation_id"), "user_id")
     return (
         per_conv.join(conv, "conversation_id")
         .groupBy("user_id")
@@ -127,9 +121,9 @@ def country_leaderboard(
     t: Telemetry, as_of=DEFAULT_AS_OF, days: int = 30, min_messages: int = 1000, limit: int = 20
 ) -> DataFrame:
     """Owner countries by recent message volume, above a strict threshold."""
-    recent = canonical_messages(t.message).where(F.col("created_at") >= window_start(as_of, days))
+    recent = t.canonical_message().where(F.col("created_at") >= window_start(as_of, days))
     owners = _owner_counts(t, recent)
-    users = canonical_users(t.user).where(F.col("country").isNotNull()).select(
+    users = t.canonical_user().where(F.col("country").isNotNull()).select(
         F.col("id").alias("user_id"), F.upper("country").alias("country")
     )
     return (
@@ -159,11 +153,11 @@ def power_users(
 ) -> DataFrame:
     """Owners whose conversations received more than ``min_messages`` recent
     user-role messages (whoever wrote them), with the latest one's time."""
-    recent = canonical_messages(t.message).where(
+    recent = t.canonical_message().where(
         (F.col("created_at") >= window_start(as_of, days)) & (norm_role() == "user")
     )
     owners = _owner_counts(t, recent).where(F.col("n") > min_messages)
-    users = canonical_users(t.user).select(F.col("id").alias("user_id"), "full_name", "email")
+    users = t.canonical_user().select(F.col("id").alias("user_id"), "full_name", "email")
     return (
         owners.join(users, "user_id")
         .select(
@@ -193,12 +187,12 @@ LIMIT 50
 def slowest_conversations(t: Telemetry, as_of=DEFAULT_AS_OF, days: int = 7, limit: int = 20) -> DataFrame:
     """Conversations with the highest rounded mean latency over the window,
     among those whose owner and model both exist."""
-    recent = canonical_messages(t.message).where(F.col("created_at") >= window_start(as_of, days))
+    recent = t.canonical_message().where(F.col("created_at") >= window_start(as_of, days))
     per_conv = _per_conversation(recent)
-    conv = canonical_conversations(t.conversation).select(
+    conv = t.canonical_conversation().select(
         F.col("id").alias("conversation_id"), "user_id", "model_id"
     )
-    users = canonical_users(t.user).select(F.col("id").alias("user_id"), F.col("full_name").alias("user_name"))
+    users = t.canonical_user().select(F.col("id").alias("user_id"), F.col("full_name").alias("user_name"))
     models = t.model.select(F.col("id").alias("model_id"), F.col("name").alias("model"))
     return (
         per_conv.join(conv, "conversation_id")
@@ -237,12 +231,12 @@ def recent_messages(t: Telemetry, conv_id: int = 1, limit: int = 10, preview_cha
     ``limit`` rows.
     """
     newest = (
-        canonical_messages(t.message, with_content=True)
+        t.canonical_message(with_content=True)
         .where(F.col("conversation_id") == F.lit(conv_id))
         .orderBy(F.desc("created_at"), F.desc("id"))
         .limit(limit)
     )
-    users = canonical_users(t.user).select(F.col("id").alias("author_user_id"), "full_name")
+    users = t.canonical_user().select(F.col("id").alias("author_user_id"), "full_name")
     return (
         newest.join(users, "author_user_id", "left")
         .select(

@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from chatlens import schema as S
 from chatlens.functions.canonical import (
-    canonical_conversations,
     canonical_messages,
-    canonical_users,
     in_u32,
     norm_role,
     window_start,
@@ -28,7 +26,7 @@ from chatlens.sources.telemetry import Telemetry
 
 
 def _conv(t: Telemetry, *cols: str) -> DataFrame:
-    return canonical_conversations(t.conversation).select(F.col("id").alias("conversation_id"), *cols)
+    return t.canonical_conversation().select(F.col("id").alias("conversation_id"), *cols)
 
 
 def with_model(t: Telemetry, msgs: DataFrame, how: str = "inner") -> DataFrame:
@@ -43,7 +41,7 @@ def _month(col: str = "created_at") -> Column:
 def monthly_tokens_per_user(t: Telemetry) -> DataFrame:
     """Messages and token sums per (month, owner, model) for metering; token
     values outside 0..4294967295 are skipped."""
-    msgs = canonical_messages(t.message).where(in_u32("token_in") & in_u32("token_out"))
+    msgs = t.canonical_message().where(in_u32("token_in") & in_u32("token_out"))
     per = msgs.groupBy("conversation_id", _month().alias("month")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("token_in").alias("ti"), F.sum("token_out").alias("to")
     )
@@ -69,7 +67,7 @@ GROUP BY 1, 2, 3
 
 
 def _per_conv_day(t: Telemetry) -> DataFrame:
-    return canonical_messages(t.message).groupBy("conversation_id", F.to_date("created_at").alias("day")).agg(
+    return t.canonical_message().groupBy("conversation_id", F.to_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("token_in").alias("ti"), F.sum("token_out").alias("to")
     )
 
@@ -123,7 +121,7 @@ SELECT day, model_id, messages, messages / sum(messages) OVER (PARTITION BY day)
 def token_ratio_by_model(t: Telemetry) -> DataFrame:
     """Completion tokens per prompt token on assistant turns, per model: the
     ratio of sums and the mean of per-message ratios."""
-    msgs = canonical_messages(t.message).where(
+    msgs = t.canonical_message().where(
         (norm_role() == "assistant") & F.col("token_in").between(1, S.U32_MAX) & in_u32("token_out")
     )
     per = msgs.groupBy("conversation_id").agg(
@@ -160,7 +158,7 @@ GROUP BY 1
 def token_rollup(t: Telemetry) -> DataFrame:
     """Messages and tokens by (provider, model, month) with subtotals per
     (provider, month), per provider and a grand total."""
-    per = canonical_messages(t.message).groupBy("conversation_id", _month().alias("month")).agg(
+    per = t.canonical_message().groupBy("conversation_id", _month().alias("month")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("token_in") + F.col("token_out")).alias("tk")
     )
     models = t.model.select(F.col("id").alias("model_id"), F.col("name").alias("model"), "provider")
@@ -194,9 +192,9 @@ FROM j GROUP BY ROLLUP (provider, month, model)
 def country_model_matrix(t: Telemetry, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Recent messages per owner country, one column per model id 1..8 and a
     total over all models."""
-    recent = canonical_messages(t.message).where(F.col("created_at") >= window_start(as_of, days))
+    recent = t.canonical_message().where(F.col("created_at") >= window_start(as_of, days))
     per = recent.groupBy("conversation_id").agg(F.count(F.lit(1)).alias("n"))
-    users = canonical_users(t.user).select(F.col("id").alias("user_id"), F.upper(F.trim("country")).alias("country"))
+    users = t.canonical_user().select(F.col("id").alias("user_id"), F.upper(F.trim("country")).alias("country"))
     joined = per.join(_conv(t, "user_id", "model_id"), "conversation_id").join(users, "user_id")
     cells = [F.sum(F.when(F.col("model_id") == i, F.col("n")).otherwise(0)).cast("bigint").alias(f"m{i}") for i in range(1, 9)]
     return joined.groupBy("country").agg(*cells, F.sum("n").cast("bigint").alias("total"))
@@ -215,9 +213,9 @@ GROUP BY 1
 
 def top_owners_per_country(t: Telemetry, k: int = 3) -> DataFrame:
     """The k owners with most messages in their conversations, per country."""
-    per = canonical_messages(t.message).groupBy("conversation_id").agg(F.count(F.lit(1)).alias("n"))
+    per = t.canonical_message().groupBy("conversation_id").agg(F.count(F.lit(1)).alias("n"))
     owners = per.join(_conv(t, "user_id"), "conversation_id").groupBy("user_id").agg(F.sum("n").alias("messages"))
-    users = canonical_users(t.user).where(F.col("country").isNotNull()).select(
+    users = t.canonical_user().where(F.col("country").isNotNull()).select(
         F.col("id").alias("user_id"), F.upper(F.trim("country")).alias("country")
     )
     ranked = top_k_per_group(
@@ -237,7 +235,7 @@ SELECT country, CAST(rank AS INTEGER) AS rank, user_id, messages FROM r WHERE ra
 
 
 def _latency_by_model(t: Telemetry) -> DataFrame:
-    msgs = canonical_messages(t.message).where(in_u32("latency_ms"))
+    msgs = t.canonical_message().where(in_u32("latency_ms"))
     return with_model(t, msgs.select("id", "conversation_id", "latency_ms"))
 
 
@@ -288,7 +286,7 @@ def _bucket_label(col: str) -> Column:
 
 def latency_buckets_by_model(t: Telemetry) -> DataFrame:
     """Latency histogram per model over fixed buckets, with each bucket's share."""
-    msgs = canonical_messages(t.message).where(F.col("latency_ms").isNotNull())
+    msgs = t.canonical_message().where(F.col("latency_ms").isNotNull())
     per = msgs.groupBy("conversation_id", _bucket_label("latency_ms").alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
     cells = per.join(_conv(t, "model_id"), "conversation_id").groupBy("model_id", "bucket").agg(
         F.sum("n").cast("bigint").alias("messages")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens import schema as S
-from chatlens.functions.canonical import canonical_conversations, canonical_messages, norm_role
+from chatlens.functions.canonical import canonical_conversations, norm_role
 from chatlens.functions.ids import dense_ids
 from chatlens.functions.validation import distinct_lines, with_reasons
 from chatlens.sources.telemetry import Telemetry
@@ -164,7 +164,7 @@ def daily_model_usage(messages: DataFrame, conversations: DataFrame) -> DataFram
 
 def build_daily_usage(t: Telemetry, target: str) -> None:
     """Write the aggregate of the current message table, partitioned by day."""
-    agg = daily_model_usage(canonical_messages(t.message), t.conversation)
+    agg = daily_model_usage(t.canonical_message(), t.conversation)
     agg.withColumn("applied_runs", F.array().cast("array<string>")).write.mode("overwrite").partitionBy("day").parquet(target)
 
 

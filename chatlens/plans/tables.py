@@ -216,6 +216,8 @@ def publish_report_snapshots(t, root: str, as_of="2026-01-01") -> DataFrame:
     from chatlens.operators import reports
 
     day = as_date(as_of)
+    # The five reports share the canonical tables: compute them once.
+    t = t.materialized()
     jobs = {
         "daily_active_users": reports.daily_active_users(t, day),
         "model_usage": reports.model_usage(t, day),

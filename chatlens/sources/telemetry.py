@@ -66,6 +66,32 @@ class Telemetry:
         """A table of the bundle by its stored name."""
         return getattr(self, TABLE_ATTRIBUTES[name])
 
+    def canonical_message(self, with_content: bool = False) -> DataFrame:
+        """Messages with exact repeats once and conflicting ids dropped
+        (see :func:`chatlens.functions.canonical.canonical_messages`)."""
+        from chatlens.functions.canonical import canonical_messages
+
+        return canonical_messages(self.message, with_content)
+
+    def canonical_user(self) -> DataFrame:
+        """Users with exact repeats once and conflicting ids dropped."""
+        from chatlens.functions.canonical import canonical_users
+
+        return canonical_users(self.user)
+
+    def canonical_conversation(self) -> DataFrame:
+        """Conversations with exact repeats once."""
+        from chatlens.functions.canonical import canonical_conversations
+
+        return canonical_conversations(self.conversation)
+
+    def materialized(self) -> "Telemetry":
+        """A bundle whose canonical tables are computed once and checkpointed
+        to the session's checkpoint folder, for runs of several jobs over the
+        same tables.  Message text is not kept; jobs that output it read it
+        from the source table."""
+        return Materialized(self)
+
     def raw(self, name: str) -> DataFrame:
         """A driver-provided auxiliary table (for example ``documents``)."""
         return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
@@ -74,3 +100,34 @@ class Telemetry:
 def read_telemetry(spark: SparkSession, root: str) -> Telemetry:
     """Open the telemetry tables stored as Parquet under ``root``."""
     return Telemetry(spark, root)
+
+
+class Materialized(Telemetry):
+    """A Telemetry bundle with checkpointed canonical tables."""
+
+    def __init__(self, source: Telemetry):
+        super().__init__(source.spark, source.root)
+        self._source = source
+
+    @cached_property
+    def _messages(self) -> DataFrame:
+        return self._source.canonical_message().checkpoint(eager=True)
+
+    @cached_property
+    def _users(self) -> DataFrame:
+        return self._source.canonical_user().checkpoint(eager=True)
+
+    @cached_property
+    def _conversations(self) -> DataFrame:
+        return self._source.canonical_conversation().checkpoint(eager=True)
+
+    def canonical_message(self, with_content: bool = False) -> DataFrame:
+        if with_content:
+            return self._source.canonical_message(with_content=True)
+        return self._messages
+
+    def canonical_user(self) -> DataFrame:
+        return self._users
+
+    def canonical_conversation(self) -> DataFrame:
+        return self._conversations
