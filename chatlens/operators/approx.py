@@ -43,8 +43,9 @@ def approx_latency_percentiles(t: Telemetry) -> DataFrame:
 def approx_distinct_authors_by_model(t: Telemetry) -> DataFrame:
     """Distinct authors of user-role messages per (month, model), estimated."""
     m = t.canonical_message().where((norm_role() == "user") & F.col("author_user_id").isNotNull())
-    joined = with_model(t, m.select("conversation_id", "author_user_id", "created_at"))
-    return joined.groupBy(F.trunc(F.to_date("created_at"), "month").alias("month"), "model_id").agg(
+    pairs = m.select("conversation_id", "author_user_id", F.trunc(F.to_date("created_at"), "month").alias("month")).distinct()
+    joined = with_model(t, pairs)
+    return joined.groupBy("month", "model_id").agg(
         F.approx_count_distinct("author_user_id", RSD).alias("authors")
     )
 

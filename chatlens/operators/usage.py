@@ -239,10 +239,23 @@ def _latency_by_model(t: Telemetry) -> DataFrame:
     return with_model(t, msgs.select("id", "conversation_id", "latency_ms"))
 
 
+def _latency_counts(t: Telemetry) -> DataFrame:
+    """(model_id, latency_ms, c): how many messages of each model have each
+    latency.  Counted per conversation first, so the join carries one row per
+    (conversation, distinct latency)."""
+    per_conv = (
+        t.canonical_message()
+        .where(in_u32("latency_ms"))
+        .groupBy("conversation_id", "latency_ms")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    return with_model(t, per_conv).groupBy("model_id", "latency_ms").agg(F.sum("c").alias("c"))
+
+
 def latency_percentiles_by_model(t: Telemetry) -> DataFrame:
     """Exact nearest-rank median, 90th and 99th percentile and maximum of
     latency per model, from per-value counts."""
-    counts = _latency_by_model(t).groupBy("model_id", "latency_ms").agg(F.count(F.lit(1)).alias("c"))
+    counts = _latency_counts(t)
     q = nearest_rank(counts, ["model_id"], "latency_ms", "c", {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99})
     top = counts.groupBy("model_id").agg(F.max("latency_ms").alias("max_ms"))
     return q.join(top, "model_id").select(
@@ -310,19 +323,40 @@ SELECT model_id, bucket, messages, messages / sum(messages) OVER (PARTITION BY m
 
 def latency_outliers(t: Telemetry) -> DataFrame:
     """Messages more than three population standard deviations above their
-    model's mean latency."""
-    lat = _latency_by_model(t)
-    stats = lat.groupBy("model_id").agg(F.avg("latency_ms").alias("mean"), F.stddev_pop("latency_ms").alias("sd"))
-    return (
-        lat.join(stats, "model_id")
-        .where((F.col("sd") > 0) & (F.col("latency_ms") > F.col("mean") + 3 * F.col("sd")))
-        .select(
-            "id",
+    model's mean latency.
+
+    Each model's mean and deviation come from per-value counts (exact sums of
+    integers).  Only messages above the lowest threshold of any model can be
+    outliers, so that filter runs before the conversation join, which then
+    sees the few candidates instead of every message."""
+    counts = _latency_counts(t)
+    value = F.col("latency_ms").cast("decimal(38,0)")
+    sums = counts.groupBy("model_id").agg(
+        F.sum("c").alias("n"), F.sum(value * F.col("c")).alias("s"), F.sum(value * value * F.col("c")).alias("ss")
+    )
+    # Population variance (n * ss - s^2) / n^2, with exact decimal sums.
+    spread = F.col("n").cast("decimal(38,0)") * F.col("ss") - F.col("s") * F.col("s")
+    stats = (
+        sums.select(
             "model_id",
-            "latency_ms",
-            F.col("mean").alias("model_mean_ms"),
-            ((F.col("latency_ms") - F.col("mean")) / F.col("sd")).alias("z"),
+            (F.col("s").cast("double") / F.col("n")).alias("mean"),
+            (F.sqrt(spread.cast("double")) / F.col("n")).alias("sd"),
         )
+        .where(F.col("sd") > 0)
+        .withColumn("threshold", F.col("mean") + 3 * F.col("sd"))
+    )
+    stats = stats.checkpoint(eager=True)
+    lowest = stats.agg(F.min("threshold")).first()[0]
+    if lowest is None:
+        return t.spark.createDataFrame([], "id bigint, model_id int, latency_ms bigint, model_mean_ms double, z double")
+    candidates = t.canonical_message().where(in_u32("latency_ms") & (F.col("latency_ms") > F.lit(lowest)))
+    joined = with_model(t, candidates.select("id", "conversation_id", "latency_ms")).join(stats, "model_id")
+    return joined.where(F.col("latency_ms") > F.col("threshold")).select(
+        "id",
+        "model_id",
+        "latency_ms",
+        F.col("mean").alias("model_mean_ms"),
+        ((F.col("latency_ms") - F.col("mean")) / F.col("sd")).alias("z"),
     )
 
 
@@ -343,14 +377,23 @@ def content_length_by_role_model(t: Telemetry) -> DataFrame:
     msgs = canonical_messages(
         t.message.withColumn("_chars", F.char_length("content")).withColumn("_bytes", F.octet_length("content"))
     )
-    joined = with_model(t, msgs.select("conversation_id", norm_role().alias("role"), "_chars", "_bytes"), "left")
+    per_conv = msgs.groupBy("conversation_id", norm_role().alias("role")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("_chars").isNull()).alias("nulls"),
+        F.count_if(F.col("_chars") == 0).alias("empty"),
+        F.count("_chars").alias("present"),
+        F.sum("_chars").alias("chars"),
+        F.max("_chars").alias("max_chars"),
+        F.sum("_bytes").alias("bytes"),
+    )
+    joined = with_model(t, per_conv, "left")
     return joined.groupBy("role", "model_id").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("_chars").isNull()).alias("null_content"),
-        F.count_if(F.col("_chars") == 0).alias("empty_content"),
-        F.avg("_chars").alias("avg_chars"),
-        F.max("_chars").cast("bigint").alias("max_chars"),
-        F.avg("_bytes").alias("avg_bytes"),
+        F.sum("n").cast("bigint").alias("messages"),
+        F.sum("nulls").cast("bigint").alias("null_content"),
+        F.sum("empty").cast("bigint").alias("empty_content"),
+        (F.sum("chars") / F.sum("present")).alias("avg_chars"),
+        F.max("max_chars").cast("bigint").alias("max_chars"),
+        (F.sum("bytes") / F.sum("present")).alias("avg_bytes"),
     )
 
 
