@@ -3,13 +3,14 @@
 The message table is a base Parquet table plus a log-structured area of
 appended runs under a root folder::
 
-    <root>/rows/run=<run>/        accepted lines with their new ids
-    <root>/quarantine/run=<run>/  rejected lines with their reasons
-    <root>/batches/run=<run>/     batch numbers the run loaded (its commit)
-
-A run's rows count only once its batch list is written, so a run stopped at
-any point is invisible, and re-running it rewrites the same run folder (the
-run name is derived from its batch set) before committing.  Batches already
+    <root>/rows/run=<run>/attempt=<a>/        accepted lines with their new ids
+    <root>/quarantine/run=<run>/attempt=<a>/  rejected lines with their reasons
+    <root>/batches/run=<run>/attempt=<a>/     batch numbers loaded (the commit)
+
+A run's rows count only once the batch list of that very attempt is written,
+so an attempt stopped at any point stays invisible and nothing is ever
+deleted; the next attempt recomputes the same rows (the run is named after
+its batch set and ids depend only on committed rows).  Batches already
 committed are skipped, so loading the same intake twice appends nothing.
 """
 
@@ -51,18 +52,36 @@ class MessageLog:
         return self.spark.read.parquet(path)
 
     def loaded_batches(self) -> DataFrame:
-        return self._read("batches", "batch_no bigint, run string")
+        return self._read("batches", "batch_no bigint, run string, attempt string")
+
+    def _committed(self) -> DataFrame:
+        return self.loaded_batches().select("run", "attempt").distinct()
+
+    def committed_rows(self) -> DataFrame:
+        """Appended rows of committed attempts, with their lineage columns."""
+        cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.MESSAGE.fields)
+        rows = self._read("rows", cols + ", batch_no bigint, line_no bigint, run string, attempt string")
+        return rows.join(self._committed(), ["run", "attempt"], "left_semi")
 
     def appended(self) -> DataFrame:
         """Rows of committed runs, in the message schema."""
-        rows = self._read("rows", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.MESSAGE.fields) + ", batch_no bigint, line_no bigint, run string")
-        committed = self.loaded_batches().select("run").distinct()
-        return rows.join(committed, "run", "left_semi").select(*S.MESSAGE_COLUMNS)
+        return self.committed_rows().select(*S.MESSAGE_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        rows = self._read("quarantine", "batch_no bigint, line_no bigint, reasons array<string>, run string")
-        committed = self.loaded_batches().select("run").distinct()
-        return rows.join(committed, "run", "left_semi")
+        rows = self._read("quarantine", "batch_no bigint, line_no bigint, reasons array<string>, run string, attempt string")
+        return rows.join(self._committed(), ["run", "attempt"], "left_semi")
+
+    def write_attempt(self, run: str, accepted: DataFrame, rejected: DataFrame, batches: DataFrame) -> DataFrame:
+        """Write one attempt of ``run`` and commit it by writing its batch
+        list last; returns the attempt's rows read back."""
+        import uuid
+
+        attempt = uuid.uuid4().hex
+        rows_path = f"{self.root}/rows/run={run}/attempt={attempt}"
+        accepted.write.parquet(rows_path)
+        rejected.write.parquet(f"{self.root}/quarantine/run={run}/attempt={attempt}")
+        batches.write.parquet(f"{self.root}/batches/run={run}/attempt={attempt}")
+        return self.spark.read.parquet(rows_path).select(*S.MESSAGE_COLUMNS)
 
     def table(self) -> DataFrame:
         """The message table: base rows and every committed appended row."""
@@ -113,20 +132,17 @@ def ingest_message_batches(t: Telemetry, log: MessageLog) -> DataFrame:
     run = _run_name(lines.select("batch_no").distinct())
     if run is None:
         return spark.createDataFrame([], S.MESSAGE)
-    committed = log.loaded_batches().select("run").distinct()
-    previous = log._read("rows", "id bigint, run string").join(committed, "run", "left_semi")
-    after = log.base.select("id").unionByName(previous.select("id")).agg(F.max("id")).first()[0] or 0
+    after = log.base.select("id").unionByName(log.appended().select("id")).agg(F.max("id")).first()[0] or 0
 
     judged = with_reasons(lines, t.conversation, t.user).checkpoint(eager=True)
     accepted = judged.where(F.size("reasons") == 0).select(*LINE_COLUMNS).withColumn("role", norm_role())
     numbered = dense_ids(accepted, ["batch_no", "line_no"], int(after))
-    numbered.select(*S.MESSAGE_COLUMNS, "batch_no", "line_no").write.mode("overwrite").parquet(f"{log.root}/rows/run={run}")
-    judged.where(F.size("reasons") > 0).select("batch_no", "line_no", "reasons").write.mode("overwrite").parquet(
-        f"{log.root}/quarantine/run={run}"
+    return log.write_attempt(
+        run,
+        numbered.select(*S.MESSAGE_COLUMNS, "batch_no", "line_no"),
+        judged.where(F.size("reasons") > 0).select("batch_no", "line_no", "reasons"),
+        lines.select("batch_no").distinct(),
     )
-    # The commit: written last, it makes the run's rows visible.
-    lines.select("batch_no").distinct().write.mode("overwrite").parquet(f"{log.root}/batches/run={run}")
-    return spark.read.parquet(f"{log.root}/rows/run={run}").select(*S.MESSAGE_COLUMNS)
 
 
 INGEST_MESSAGE_BATCHES_SQL = """

@@ -192,8 +192,8 @@ def stream_intake_ingest(spark: SparkSession, folder: str, message: DataFrame, o
 
     Lines are deduplicated on (batch_no, line_no) in the stream state, so a
     re-sent line adds nothing whenever it arrives.  Each micro-batch is a log
-    run named by its batch id: rerunning a batch after a failure rewrites the
-    same run.  Ids are ``m + batch_no * 2**24 + line_no`` (m = the largest id
+    run named by its batch id, committed by the log; a batch re-run after a
+    failure commits a new attempt only if the earlier one never committed.  Ids are ``m + batch_no * 2**24 + line_no`` (m = the largest id
     when the stream starts): unique, increasing with (batch_no, line_no),
     with gaps.  Lines are validated against the conversation and user tables
     as they stood at the start."""
@@ -207,16 +207,17 @@ def stream_intake_ingest(spark: SparkSession, folder: str, message: DataFrame, o
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         run = f"epoch{epoch_id}"
+        if log.loaded_batches().where(F.col("run") == run).limit(1).count():
+            return
         judged = with_reasons(batch, conv, users).checkpoint(eager=True)
         accepted = judged.where(F.size("reasons") == 0).select(*LINE_COLUMNS).withColumn("role", norm_role())
         ids = F.lit(base) + F.col("batch_no") * F.lit(1 << 24) + F.col("line_no")
-        accepted.withColumn("id", ids.cast("bigint")).select(*S.MESSAGE_COLUMNS, "batch_no", "line_no").write.mode(
-            "overwrite"
-        ).parquet(f"{log.root}/rows/run={run}")
-        judged.where(F.size("reasons") > 0).select("batch_no", "line_no", "reasons").write.mode("overwrite").parquet(
-            f"{log.root}/quarantine/run={run}"
+        log.write_attempt(
+            run,
+            accepted.withColumn("id", ids.cast("bigint")).select(*S.MESSAGE_COLUMNS, "batch_no", "line_no"),
+            judged.where(F.size("reasons") > 0).select("batch_no", "line_no", "reasons"),
+            batch.select("batch_no").distinct(),
         )
-        batch.select("batch_no").distinct().write.mode("overwrite").parquet(f"{log.root}/batches/run={run}")
 
     run_to_end(lines.writeStream.foreachBatch(sink), f"{out}/checkpoint")
     return log.appended()

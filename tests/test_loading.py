@@ -29,7 +29,8 @@ def test_ingest_rerun_and_restart(odd, spark, tmp_path):
     # A run stopped after writing its rows but before its commit is invisible
     # and is redone by the next run.
     stopped = ingest.MessageLog(spark, t.message, str(tmp_path / "stopped"))
-    first.write.parquet(str(tmp_path / "stopped" / "rows" / "run=orphan"))
+    run = log.loaded_batches().first().run
+    log.committed_rows().drop("run", "attempt").write.parquet(str(tmp_path / "stopped" / "rows" / f"run={run}" / "attempt=stopped"))
     assert stopped.appended().count() == 0
     again = ingest.ingest_message_batches(t, stopped)
     assert same_rows([tuple(r) for r in again.collect()], expected)

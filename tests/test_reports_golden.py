@@ -20,6 +20,7 @@ def ts(s: str) -> dt.datetime:
 
 @pytest.fixture(scope="module")
 def golden(spark):
+    # Names, addresses and message texts are made up for the test.
     model = spark.createDataFrame([(1, "alpha", "p"), (2, "Beta", "p"), (3, "delta", "q"), (4, "Gamma", "q")], S.readable(S.MODEL))
     user = spark.createDataFrame(
         [(i, n, f"{n.lower()}@example.com", c, 1, ts("01-01 00:00:00")) for i, n, c in
