@@ -61,6 +61,13 @@ def approx_top_conversations(t: Telemetry, k: int = 20) -> DataFrame:
     return counts.orderBy(F.desc("messages"), F.asc("conversation_id")).limit(k)
 
 
+APPROX_TOP_CONVERSATIONS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM chat_message),
+m AS (SELECT * FROM v WHERE id IN (SELECT id FROM v GROUP BY id HAVING count(*) = 1))
+SELECT conversation_id, count(*) AS messages FROM m GROUP BY 1 ORDER BY messages DESC, conversation_id LIMIT 20
+"""
+
+
 def sample_messages_by_model(t: Telemetry, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each message independently with probability ``fraction``, decided by a
     hash of (seed, id), so every stratum is sampled at the same rate and the

@@ -37,3 +37,13 @@ def seed_chat_dataset(
         )
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+# Rows written when the volumes equal the stored tables' distinct ids.
+SEED_CHAT_DATASET_SQL = """
+SELECT 'chat_locale' AS table_name, 6 AS rows
+UNION ALL SELECT 'chat_model', 5
+UNION ALL SELECT 'chat_user', greatest(1, (SELECT count(DISTINCT id) FROM chat_user))
+UNION ALL SELECT 'chat_conversation', greatest(1, (SELECT count(DISTINCT id) FROM chat_conversation))
+UNION ALL SELECT 'chat_message', greatest(1, (SELECT count(DISTINCT id) FROM chat_message))
+"""

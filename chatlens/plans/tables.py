@@ -82,6 +82,17 @@ def create_chat_schema(spark: SparkSession, database: str, replace: bool = False
     return describe_chat_schema(spark, database)
 
 
+def _declared_schema_sql() -> str:
+    rows = []
+    for name, struct in S.TABLES.items():
+        for i, f in enumerate(struct.fields, start=1):
+            rows.append(f"('{name}', '{f.name}', {i}, '{f.dataType.simpleString()}', {str(f.nullable).lower()})")
+    return "SELECT * FROM (VALUES " + ", ".join(rows) + ") AS t(table_name, column_name, ordinal, data_type, nullable)"
+
+
+CREATE_CHAT_SCHEMA_SQL = _declared_schema_sql()
+
+
 def describe_chat_schema(spark: SparkSession, database: str) -> DataFrame:
     """The catalog's column list of the five telemetry tables, with the
     declared nullability."""
@@ -153,6 +164,9 @@ def write_month_layout(df: DataFrame, path: str, tasks: int) -> None:
     )
 
 
+OPTIMIZE_MESSAGE_LAYOUT_SQL = "SELECT * FROM chat_message"
+
+
 def read_message_layout(spark: SparkSession, root: str, since=None) -> DataFrame:
     """The current month-partitioned message table; with ``since`` (a date or
     timestamp) only rows at or after it, reading only the months it spans."""

@@ -130,6 +130,15 @@ def generate_models(spark: SparkSession) -> DataFrame:
     return _typed(spark, [(i, n, p) for i, (n, p) in enumerate(MODELS, start=1)], S.MODEL)
 
 
+GENERATE_LOCALES_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"({i}, '{c}', '{n}')" for i, (c, n) in enumerate(LOCALES, start=1)
+) + ") AS t(id, code, name)"
+
+GENERATE_MODELS_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"({i}, '{n}', '{p}')" for i, (n, p) in enumerate(MODELS, start=1)
+) + ") AS t(id, name, provider)"
+
+
 def _pool_size(pool: DataFrame) -> int:
     n = pool.count()
     if n == 0:

@@ -303,3 +303,18 @@ n AS (SELECT *, sum(s) OVER (PARTITION BY conversation_id ORDER BY created_at RO
 SELECT conversation_id, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS messages
 FROM n GROUP BY conversation_id, sid
 """
+
+
+STREAM_INTAKE_INGEST_SQL = """
+WITH lines AS (SELECT DISTINCT ON (batch_no, line_no) * FROM message_intake),
+ok AS (SELECT * FROM lines
+       WHERE lower(trim(role)) IN ('user', 'assistant') AND content IS NOT NULL
+         AND octet_length(encode(content)) <= 65535
+         AND token_in BETWEEN 0 AND 4294967295 AND token_out BETWEEN 0 AND 4294967295
+         AND latency_ms BETWEEN 0 AND 4294967295
+         AND conversation_id IN (SELECT id FROM chat_conversation WHERE id IS NOT NULL)
+         AND (author_user_id IS NULL OR author_user_id IN (SELECT id FROM chat_user WHERE id IS NOT NULL)))
+SELECT (SELECT coalesce(max(id), 0) FROM chat_message) + batch_no * 16777216 + line_no AS id,
+       conversation_id, lower(trim(role)) AS role, author_user_id, content, token_in, token_out, latency_ms, created_at
+FROM ok
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from chatlens.operators import activity, audits, conversations, quality, reports, usage
+from chatlens.operators import activity, approx, audits, conversations, models, quality, reports, usage
 from chatlens.plans import ingest, tables
 from tests.conftest import normalise, same_rows
 
@@ -37,6 +37,10 @@ CASES = [
         "clean_chat_messages", "clean_chat_users", "clean_chat_conversations", "conflicting_message_versions",
         "intake_rejects", "intake_batch_report"]],
     (ingest, "assign_message_ids", False),
+    (audits, "violation_rows", False),
+    (approx, "approx_top_conversations", True),
+    (models, "latency_regression_fit", False),
+    (models, "latency_prediction", False),
 ]
 
 
