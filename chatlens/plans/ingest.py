@@ -184,18 +184,29 @@ def build_daily_usage(t: Telemetry, target: str) -> None:
     agg.withColumn("applied_runs", F.array().cast("array<string>")).write.mode("overwrite").partitionBy("day").parquet(target)
 
 
-def merge_daily_model_usage(t: Telemetry, target: str) -> DataFrame:
-    """Merge the intake's accepted lines into the daily usage table at
-    ``target``, rewriting only the day partitions they touch.
+def _merged_batches(spark: SparkSession, target: str) -> DataFrame:
+    path = f"{target}/_merge_log"
+    if not _exists(spark, path):
+        return spark.createDataFrame([], "batch_no bigint")
+    return spark.read.parquet(path).select("batch_no")
 
-    Each (day, model) row lists the merge runs applied to it, so a merge that
-    stopped after rewriting some days is finished by rerunning it, and a
-    repeated merge of the same intake changes nothing.  Returns the table.
-    """
+
+def merge_daily_model_usage(t: Telemetry, target: str) -> DataFrame:
+    """Merge the intake's accepted lines of not-yet-merged batches into the
+    daily usage table at ``target``, rewriting only the day partitions they
+    touch.
+
+    Merged batch numbers are logged under ``target/_merge_log`` after the
+    table is rewritten.  Each (day, model) row also lists the merge runs
+    applied to it, so a merge stopped between the rewrite and the log entry
+    is finished by rerunning it without adding anything twice.  Returns the
+    table."""
     spark = t.spark
-    lines = distinct_lines(t.intake)
+    merged = _merged_batches(spark, target).distinct()
+    lines = distinct_lines(t.intake).join(merged, "batch_no", "left_anti")
     accepted = with_reasons(lines, t.conversation, t.user).where(F.size("reasons") == 0)
-    run = _run_name(accepted.select("batch_no").distinct())
+    batches = accepted.select("batch_no").distinct()
+    run = _run_name(batches)
     current = spark.read.parquet(target)
     if run is None:
         return current.select(*DAILY_USAGE_COLUMNS)
@@ -204,14 +215,14 @@ def merge_daily_model_usage(t: Telemetry, target: str) -> DataFrame:
     # Joining on the partition column lets dynamic partition pruning read only
     # the touched days.
     existing = current.join(touched, "day", "left_semi")
-    merged = existing.alias("e").join(delta.alias("d"), ["day", "model_id"], "full_outer")
+    merged_rows = existing.alias("e").join(delta.alias("d"), ["day", "model_id"], "full_outer")
     done = F.coalesce(F.array_contains(F.col("e.applied_runs"), run), F.lit(False))
     apply = F.col("d.messages").isNotNull() & ~done
 
     def plus(c: str):
         return F.coalesce(F.col(f"e.{c}"), F.lit(0)) + F.when(apply, F.col(f"d.{c}")).otherwise(0)
 
-    out = merged.select(
+    out = merged_rows.select(
         "model_id",
         *[plus(c).cast("bigint").alias(c) for c in ("messages", "tokens_in", "tokens_out", "latency_ms_sum")],
         F.when(apply, F.array_union(F.coalesce(F.col("e.applied_runs"), F.array().cast("array<string>")), F.array(F.lit(run))))
@@ -224,6 +235,7 @@ def merge_daily_model_usage(t: Telemetry, target: str) -> DataFrame:
         out.write.mode("overwrite").partitionBy("day").parquet(target)
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    batches.write.mode("append").parquet(f"{target}/_merge_log")
     return spark.read.parquet(target).select(*DAILY_USAGE_COLUMNS)
 
 

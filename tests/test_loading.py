@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatlens.plans import ingest, tables
+from tests import frames as tests_frames
 from tests.conftest import same_rows
 
 
@@ -48,6 +49,26 @@ def test_merge_daily_usage_is_idempotent(odd, tmp_path):
     assert same_rows([tuple(r) for r in twice.collect()], expected)
 
 
+def test_merge_applies_each_batch_once(odd, spark, tmp_path):
+    t, _ = odd
+    # Split the delivered lines into two batches: merging them one after the
+    # other must equal merging both at once.
+    split = t.intake.withColumn("batch_no", F.col("batch_no") * 10 + (F.col("line_no") > 600).cast("long"))
+
+    def bundle(intake):
+        return tests_frames.Frames(spark, {"message": t.message, "conversation": t.conversation, "user": t.user, "intake": intake})
+
+    stepwise, at_once = str(tmp_path / "stepwise"), str(tmp_path / "at_once")
+    ingest.build_daily_usage(t, stepwise)
+    ingest.build_daily_usage(t, at_once)
+    ingest.merge_daily_model_usage(bundle(split.where(F.col("batch_no") % 10 == 0)), stepwise)
+    two_steps = ingest.merge_daily_model_usage(bundle(split), stepwise)
+    one_step = ingest.merge_daily_model_usage(bundle(split), at_once)
+    assert same_rows([tuple(r) for r in two_steps.collect()], [tuple(r) for r in one_step.collect()])
+    again = ingest.merge_daily_model_usage(bundle(split), stepwise)
+    assert same_rows([tuple(r) for r in again.collect()], [tuple(r) for r in one_step.collect()])
+
+
 def test_layout_round_trip_and_pruning(odd, spark, tmp_path):
     t, _ = odd
     root = str(tmp_path / "layout")
