@@ -33,6 +33,33 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "chatl
     return spark
 
 
+def cluster_settings(input_bytes: int, total_cores: int, executor_memory_gb: int = 16) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of Parquet.
+
+    Scan splits of 512 MB keep a task's input a small fraction of executor
+    memory; the initial shuffle width gives about 256 MB per reducer for a
+    shuffle as large as the input, up to 100,000 reducers (text-free shuffles are far smaller, and
+    adaptive execution coalesces them to the advisory size); skewed partitions
+    over 1 GB are split.  Broadcasts stay behind the measured-size threshold.
+    """
+    split = 512 << 20
+    # Capped so map-output bookkeeping (maps x reducers) stays manageable.
+    reducers = min(100_000, max(total_cores * 2, -(-input_bytes // (256 << 20))))
+    per_core_memory = (executor_memory_gb << 30) // max(1, total_cores)
+    return {
+        **SESSION_DEFAULTS,
+        "spark.sql.files.maxPartitionBytes": str(split),
+        "spark.sql.shuffle.partitions": str(reducers),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(reducers),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1 << 30),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(min(64 << 20, max(10 << 20, per_core_memory // 64))),
+        "spark.sql.autoBroadcastJoinThreshold": str(10 << 20),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any."""
     value = spark.conf.get("spark.checkpoint.dir", None)

@@ -28,7 +28,7 @@ from chatlens.functions.grouping import bucketed_sessions
 from chatlens.functions.validation import with_reasons
 from chatlens.plans.ingest import LINE_COLUMNS, MessageLog
 
-SESSION_BUCKETS = 64
+SESSION_BUCKETS = 64  # conversation buckets of the session result
 
 
 def row_digest(columns: list[str]) -> Column:
@@ -153,7 +153,9 @@ def stream_message_dedupe(spark: SparkSession, folder: str, out: str) -> DataFra
     return spark.read.schema(S.readable(S.MESSAGE)).parquet(f"{out}/rows")
 
 
-def stream_conversation_sessions(spark: SparkSession, folder: str, out: str, gap_minutes: int = 30) -> DataFrame:
+def stream_conversation_sessions(
+    spark: SparkSession, folder: str, out: str, gap_minutes: int = 30, buckets: int = SESSION_BUCKETS
+) -> DataFrame:
     """Activity sessions per conversation, kept equal to sessions over all
     rows seen so far.
 
@@ -162,7 +164,7 @@ def stream_conversation_sessions(spark: SparkSession, folder: str, out: str, gap
     touched and replaces only those buckets of the result."""
     gap = gap_minutes * 60
     msgs = distinct_rows(read_stream(spark, folder, "chat_message", S.MESSAGE)).select(
-        "conversation_id", "created_at", F.pmod(F.xxhash64("conversation_id"), F.lit(SESSION_BUCKETS)).alias("cbucket")
+        "conversation_id", "created_at", F.pmod(F.xxhash64("conversation_id"), F.lit(buckets)).alias("cbucket")
     )
     events_path, sessions_path = f"{out}/events", f"{out}/sessions"
 
@@ -176,7 +178,7 @@ def stream_conversation_sessions(spark: SparkSession, folder: str, out: str, gap
         sessions = bucketed_sessions(events, "conversation_id", "created_at", gap).groupBy(
             "conversation_id", "session_start"
         ).agg(F.max("_last").alias("session_end"), F.sum("_n").cast("bigint").alias("messages"))
-        sessions = sessions.withColumn("cbucket", F.pmod(F.xxhash64("conversation_id"), F.lit(SESSION_BUCKETS)))
+        sessions = sessions.withColumn("cbucket", F.pmod(F.xxhash64("conversation_id"), F.lit(buckets)))
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             sessions.write.mode("overwrite").partitionBy("cbucket").parquet(sessions_path)
