@@ -60,13 +60,15 @@ def user_interaction_components(t: Telemetry, max_iterations: int = 1000) -> Dat
     )
 
 
-def user_interaction_rank(t: Telemetry, tolerance: float = 1e-10, max_iterations: int = 500) -> DataFrame:
+def user_interaction_rank(t: Telemetry, relative_error: float = 1e-7, max_iterations: int = 1000) -> DataFrame:
     """PageRank (damping 0.85) of the directed interaction graph, with the
     rank of vertices without out-edges spread evenly over all vertices.
 
-    Power iteration from the uniform vector; it stops once no rank moves by
-    more than ``tolerance / N`` in a round, which bounds the remaining
-    relative error far below 1e-6."""
+    Power iteration from the uniform vector.  The map contracts L1 distance
+    by 0.85, so after a round that moved the ranks by D in L1 the remaining
+    L1 error is at most 0.85 / 0.15 * D; every rank is at least 0.15 / N, so
+    each rank's relative error is at most 37.8 * N * D.  Iteration stops once
+    that bound is below ``relative_error``."""
     spark = t.spark
     edges = interaction_edges(t).checkpoint(eager=True)
     out_deg = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("outdeg"))
@@ -79,8 +81,8 @@ def user_interaction_rank(t: Telemetry, tolerance: float = 1e-10, max_iterations
         .select("id", F.coalesce("outdeg", F.lit(0)).alias("outdeg"), F.lit(1.0 / n).alias("rank"))
         .checkpoint(eager=True)
     )
+    dangling = ranks.where(F.col("outdeg") == 0).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iterations):
-        dangling = ranks.where(F.col("outdeg") == 0).agg(F.sum("rank")).first()[0] or 0.0
         shares = edges.join(
             ranks.where(F.col("outdeg") > 0).select(F.col("id").alias("src"), (F.col("rank") / F.col("outdeg")).alias("w")), "src"
         ).groupBy(F.col("dst").alias("id")).agg(F.sum("w").alias("inflow"))
@@ -91,8 +93,12 @@ def user_interaction_rank(t: Telemetry, tolerance: float = 1e-10, max_iterations
             F.col("rank").alias("old"),
             (F.lit(base) + DAMPING * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
         ).checkpoint(eager=True)
-        moved = step.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        # One pass gives this round's change and the next round's dangling mass.
+        moved, dangling = step.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))), F.sum(F.when(F.col("outdeg") == 0, F.col("rank")))
+        ).first()
+        moved, dangling = moved or 0.0, dangling or 0.0
         ranks = step.select("id", "outdeg", "rank")
-        if moved is not None and moved < tolerance / n:
+        if DAMPING / (1.0 - DAMPING) * moved * n / (1.0 - DAMPING) < relative_error:
             break
     return ranks.select(F.col("id").alias("user_id"), "rank")
