@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import sys
 
 from chatlens import jobs
@@ -10,7 +11,9 @@ from chatlens.session import local_session
 
 def main(argv: list[str]) -> int:
     if len(argv) < 2:
-        names = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n)))
+        names = sorted(
+            n for n, f in inspect.getmembers(jobs, inspect.isfunction) if f.__module__ == jobs.__name__ and not n.startswith("_")
+        )
         print("usage: python -m chatlens <job> <root> [rows]\njobs: " + ", ".join(names))
         return 2
     job, root = argv[0], argv[1]

@@ -93,7 +93,8 @@ class Telemetry:
         return Materialized(self)
 
     def raw(self, name: str) -> DataFrame:
-        """A driver-provided auxiliary table (for example ``documents``)."""
+        """Another table stored beside the telemetry tables (for example
+        ``documents``, the text source of the generators)."""
         return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
 
 
