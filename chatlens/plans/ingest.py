@@ -181,7 +181,9 @@ def daily_model_usage(messages: DataFrame, conversations: DataFrame) -> DataFram
 def build_daily_usage(t: Telemetry, target: str) -> None:
     """Write the aggregate of the current message table, partitioned by day."""
     agg = daily_model_usage(t.canonical_message(), t.conversation)
-    agg.withColumn("applied_runs", F.array().cast("array<string>")).write.mode("overwrite").partitionBy("day").parquet(target)
+    # One file per day: the table holds days x models rows, so a day is small.
+    rows = agg.withColumn("applied_runs", F.array().cast("array<string>")).repartition("day")
+    rows.write.mode("overwrite").partitionBy("day").parquet(target)
 
 
 def _merged_batches(spark: SparkSession, target: str) -> DataFrame:
@@ -232,7 +234,7 @@ def merge_daily_model_usage(t: Telemetry, target: str) -> DataFrame:
     ).checkpoint(eager=True)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        out.write.mode("overwrite").partitionBy("day").parquet(target)
+        out.repartition("day").write.mode("overwrite").partitionBy("day").parquet(target)
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     batches.write.mode("append").parquet(f"{target}/_merge_log")
