@@ -2,21 +2,76 @@
 
 An edge links the author of a user-role message to the owner of the
 conversation it was written in, when they differ.  Both algorithms iterate
-DataFrame joins and aggregates; each iteration's result is checkpointed to
-the session's checkpoint folder, which keeps the plan small and makes a lost
-executor cost one iteration, not the whole history.  Hub accounts (owners of
-the busiest threads) are reduced by partial aggregation before every shuffle.
+DataFrame joins and aggregates.  The edges and every round's vertex table
+are written as bucketed tables (hashed on the join key, one file per bucket)
+under the session's checkpoint folder: the edge-to-vertex join then reads
+matching buckets side by side instead of shuffling the edge list each
+round, the only shuffle left is the partially aggregated per-vertex
+contributions, and a lost executor costs at most one round.  Hub accounts
+(owners of the busiest threads) are reduced by partial aggregation before
+that shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.functions.canonical import norm_role
+from chatlens.session import scratch_root
 from chatlens.sources.telemetry import Telemetry
 
 DAMPING = 0.85
+# A round's L1 change below ROUNDING_FLOOR that shrank by less than
+# NOISE_RATIO (halfway between the guaranteed 0.85 and no progress) is
+# rounding noise.
+ROUNDING_FLOOR = 1e-12
+NOISE_RATIO = (1.0 + DAMPING) / 2
+# Bucket count: about this many edges per bucket, at most the session's
+# shuffle width.
+EDGES_PER_BUCKET = 4_000_000
+
+
+class _Rounds:
+    """Round outputs written as bucketed tables under the checkpoint folder.
+
+    While active, the session's shuffle width equals the bucket count, so an
+    aggregate keyed like the tables lines up with their buckets and joins
+    them without another exchange."""
+
+    def __init__(self, spark: SparkSession, name: str, edges: int):
+        self.spark = spark
+        width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = max(1, min(width, -(-edges // EDGES_PER_BUCKET)))
+        self.base = scratch_root(spark, name)
+        self.tag = f"{name}_{uuid.uuid4().hex}"
+        self.tables: list[str] = []
+        self.paths: list[str] = []
+
+    def __enter__(self) -> "_Rounds":
+        self.width = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.buckets))
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.spark.conf.set("spark.sql.shuffle.partitions", self.width)
+        for name in self.tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def write(self, df: DataFrame, key: str) -> DataFrame:
+        name = f"{self.tag}_{len(self.tables)}"
+        path = f"{self.base}/{name}"
+        df.write.bucketBy(self.buckets, key).option("path", path).saveAsTable(name)
+        self.tables.append(name)
+        self.paths.append(path)
+        return self.spark.table(name)
+
+    def last(self) -> DataFrame:
+        """The newest round as plain Parquet, readable after the tables are
+        dropped from the catalog."""
+        return self.spark.read.parquet(self.paths[-1])
 
 
 def interaction_edges(t: Telemetry) -> DataFrame:
@@ -39,66 +94,87 @@ def user_interaction_components(t: Telemetry, max_iterations: int = 1000) -> Dat
     Min-label propagation: every round a vertex takes the smallest label
     among itself and its neighbours; it stops when no label changes, after
     at most the graph's diameter rounds."""
+    spark = t.spark
     edges = interaction_edges(t)
     undirected = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     undirected = undirected.checkpoint(eager=True)
-    labels = undirected.select(F.col("src").alias("id")).distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
-    for _ in range(max_iterations):
-        offers = undirected.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
-            F.min("label").alias("offer")
-        )
-        step = labels.join(offers, "id", "left").select(
-            "id", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = step.where(F.col("old") != F.col("label")).limit(1).count()
-        labels = step.select("id", "label")
-        if changed == 0:
-            break
+    with _Rounds(spark, "components", undirected.count()) as rounds:
+        undirected = rounds.write(undirected.repartition(rounds.buckets, "src"), "src")
+        first = undirected.select(F.col("src").alias("id")).distinct().withColumn("label", F.col("id"))
+        labels = rounds.write(first.repartition(rounds.buckets, "id"), "id")
+        for _ in range(max_iterations):
+            offers = undirected.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
+                F.min("label").alias("offer")
+            )
+            step = labels.join(offers, "id", "left").select(
+                "id", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
+            )
+            step = rounds.write(step, "id")
+            changed = step.where(F.col("old") != F.col("label")).limit(1).count()
+            labels = step.select("id", "label")
+            if changed == 0:
+                break
+        labels = rounds.last().select("id", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("user_id"), F.col("label").alias("component"), F.col("size").cast("bigint")
     )
 
 
-def user_interaction_rank(t: Telemetry, relative_error: float = 1e-7, max_iterations: int = 1000) -> DataFrame:
+def user_interaction_rank(t: Telemetry, relative_error: float = 5e-7, max_iterations: int = 1000) -> DataFrame:
     """PageRank (damping 0.85) of the directed interaction graph, with the
     rank of vertices without out-edges spread evenly over all vertices.
 
-    Power iteration from the uniform vector.  The map contracts L1 distance
-    by 0.85, so after a round that moved the ranks by D in L1 the remaining
-    L1 error is at most 0.85 / 0.15 * D; every rank is at least 0.15 / N, so
-    each rank's relative error is at most 37.8 * N * D.  Iteration stops once
-    that bound is below ``relative_error``."""
+    Power iteration from the uniform vector.  Write P for the (non-negative)
+    transition matrix and d for one round's change.  The remaining error is
+    the sum of all later changes, each 0.85 * P times the one before, so it
+    is bounded entrywise by (I - 0.85 P)^-1 |d| <= max|d| * N / 0.15 * r,
+    because r = 0.15 / N * (I - 0.85 P)^-1 * 1.  Every rank's relative error
+    is therefore at most max|d| * N / 0.15, and iteration stops once that is
+    below ``relative_error``.
+
+    In exact arithmetic each round's L1 change is also at most 0.85 times the
+    previous one.  Once a tiny change stops shrinking at that rate it is
+    rounding noise, and further rounds cannot improve the ranks."""
     spark = t.spark
     edges = interaction_edges(t).checkpoint(eager=True)
-    out_deg = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("outdeg"))
-    vertices = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
-    n = vertices.count()
-    if n == 0:
-        return spark.createDataFrame([], "user_id bigint, rank double")
-    ranks = (
-        vertices.join(out_deg, "id", "left")
-        .select("id", F.coalesce("outdeg", F.lit(0)).alias("outdeg"), F.lit(1.0 / n).alias("rank"))
-        .checkpoint(eager=True)
-    )
-    dangling = ranks.where(F.col("outdeg") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iterations):
-        shares = edges.join(
-            ranks.where(F.col("outdeg") > 0).select(F.col("id").alias("src"), (F.col("rank") / F.col("outdeg")).alias("w")), "src"
-        ).groupBy(F.col("dst").alias("id")).agg(F.sum("w").alias("inflow"))
-        base = (1.0 - DAMPING) / n + DAMPING * dangling / n
-        step = ranks.join(shares, "id", "left").select(
-            "id",
-            "outdeg",
-            F.col("rank").alias("old"),
-            (F.lit(base) + DAMPING * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-        ).checkpoint(eager=True)
-        # One pass gives this round's change and the next round's dangling mass.
-        moved, dangling = step.agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))), F.sum(F.when(F.col("outdeg") == 0, F.col("rank")))
-        ).first()
-        moved, dangling = moved or 0.0, dangling or 0.0
-        ranks = step.select("id", "outdeg", "rank")
-        if DAMPING / (1.0 - DAMPING) * moved * n / (1.0 - DAMPING) < relative_error:
-            break
-    return ranks.select(F.col("id").alias("user_id"), "rank")
+    with _Rounds(spark, "rank", edges.count()) as rounds:
+        edges = rounds.write(edges.repartition(rounds.buckets, "src"), "src")
+        out_deg = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("outdeg"))
+        vertices = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
+        n = vertices.count()
+        if n == 0:
+            return spark.createDataFrame([], "user_id bigint, rank double")
+        first = vertices.join(out_deg, "id", "left").select(
+            "id", F.coalesce("outdeg", F.lit(0)).alias("outdeg"), F.lit(1.0 / n).alias("rank")
+        )
+        ranks = rounds.write(first.repartition(rounds.buckets, "id"), "id")
+        dangling = ranks.where(F.col("outdeg") == 0).agg(F.sum("rank")).first()[0] or 0.0
+        previous = None
+        for _ in range(max_iterations):
+            shares = edges.join(
+                ranks.where(F.col("outdeg") > 0).select(F.col("id").alias("src"), (F.col("rank") / F.col("outdeg")).alias("w")),
+                "src",
+            ).groupBy(F.col("dst").alias("id")).agg(F.sum("w").alias("inflow"))
+            base = (1.0 - DAMPING) / n + DAMPING * dangling / n
+            step = ranks.join(shares, "id", "left").select(
+                "id",
+                "outdeg",
+                F.col("rank").alias("old"),
+                (F.lit(base) + DAMPING * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
+            )
+            step = rounds.write(step, "id")
+            # One pass gives this round's change and the next round's dangling mass.
+            change = F.abs(F.col("rank") - F.col("old"))
+            moved, largest, dangling = step.agg(
+                F.sum(change), F.max(change), F.sum(F.when(F.col("outdeg") == 0, F.col("rank")))
+            ).first()
+            moved, largest, dangling = moved or 0.0, largest or 0.0, dangling or 0.0
+            ranks = step.select("id", "outdeg", "rank")
+            if largest * n / (1.0 - DAMPING) < relative_error:
+                break
+            if previous is not None and moved < ROUNDING_FLOOR and moved > NOISE_RATIO * previous:
+                break
+            previous = moved
+        final = rounds.last()
+    return final.select(F.col("id").alias("user_id"), "rank")
