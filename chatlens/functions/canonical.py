@@ -14,7 +14,8 @@ Scale notes
   falls back to a sort-merge join, with skew splitting, when it is not.
 * Message text can be 64 KB a row.  Versions are compared on a SHA-256 digest
   of ``content`` so the shuffle carries 64 hex characters instead of the text;
-  the text itself is only carried when a job needs it.
+  the text itself is only carried when a job needs it, and then only rows of
+  ids delivered more than once are shuffled with it.
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ def canonical_messages(message: DataFrame, with_content: bool = False) -> DataFr
     ).distinct()
     conflicting = versions.groupBy("id").count().where(F.col("count") > 1).select("id")
     if with_content:
-        base = message.distinct()
+        base = _one_row_per_id(message, conflicting)
     else:
         # After the anti join each id has a single version, so dropping the
         # digest cannot bring back a repeat.
@@ -72,6 +73,24 @@ def canonical_messages(message: DataFrame, with_content: bool = False) -> DataFr
     return base.join(conflicting, "id", "left_anti")
 
 
+def _one_row_per_id(message: DataFrame, conflicting: DataFrame) -> DataFrame:
+    """One row per id of ``message``, with the text, for ids not in
+    ``conflicting``.
+
+    Only rows whose id is delivered more than once are shuffled with their
+    text: every version of a non-conflicting id is identical, so one row per
+    id stands for all of them.  Rows of ids delivered once leave through an
+    anti join with the (id-only, partially aggregated) repeated-id set.  Rows
+    with a null id are kept as distinct rows, as the anti join keeps them.
+    """
+    keyed = message.where(F.col("id").isNotNull())
+    repeated = keyed.groupBy("id").count().where(F.col("count") > 1).select("id")
+    once = keyed.join(repeated, "id", "left_anti")
+    again = keyed.join(repeated.join(conflicting, "id", "left_anti"), "id", "left_semi").dropDuplicates(["id"])
+    unkeyed = message.where(F.col("id").isNull()).distinct()
+    return once.unionByName(again).unionByName(unkeyed)
+
+
 def canonical_users(user: DataFrame) -> DataFrame:
     """chat_user with exact repeats once and conflicting ids dropped."""
     return unique_versions(user, "id")

@@ -181,7 +181,7 @@ def content_length_by_role_model(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_chat_messages(spark: SparkSession, root: str) -> DataFrame:
     t = read_telemetry(spark, root)
-    return quality.write_clean(*quality.clean_chat_messages(t), scratch_root(spark, "clean_chat_messages"))
+    return quality.write_labelled(quality.labelled_messages(t), scratch_root(spark, "clean_chat_messages"), S.MESSAGE_COLUMNS)
 
 
 def clean_chat_users(spark: SparkSession, root: str) -> DataFrame:

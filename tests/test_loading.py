@@ -121,3 +121,23 @@ def test_load_modes(odd, tmp_path, mode):
     factor = 2 if mode == "append" else 1
     assert back.count() == factor * t.message.count()
     assert back.where("role <> lower(trim(role))").count() == 0
+
+
+def test_write_clean_keeps_every_id_once(odd, spark, tmp_path):
+    from chatlens.operators import quality
+
+    t, _ = odd
+    clean, quarantine = quality.clean_chat_messages(t)
+    root = str(tmp_path / "clean")
+    out = quality.write_clean(clean, quarantine, root)
+    version = tables.current_version(spark, root)
+    assert version is not None
+    stored = spark.read.parquet(f"{version}/table=quarantine").select(*quarantine.columns)
+    assert out.columns == clean.columns
+    assert same_rows([tuple(r) for r in out.collect()], [tuple(r) for r in clean.collect()])
+    assert same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in quarantine.collect()])
+    assert stored.where(F.col("reason").isNull() | (F.col("reason") == "")).count() == 0
+    kept = {r.id for r in out.select("id").collect()}
+    set_aside = {r.id for r in stored.select("id").collect()}
+    assert not kept & set_aside
+    assert kept | set_aside == {r.id for r in t.message.select("id").distinct().collect()}
