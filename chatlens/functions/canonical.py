@@ -86,7 +86,9 @@ def _one_row_per_id(message: DataFrame, conflicting: DataFrame) -> DataFrame:
     keyed = message.where(F.col("id").isNotNull())
     repeated = keyed.groupBy("id").count().where(F.col("count") > 1).select("id")
     once = keyed.join(repeated, "id", "left_anti")
-    again = keyed.join(repeated.join(conflicting, "id", "left_anti"), "id", "left_semi").dropDuplicates(["id"])
+    # Copies of a non-conflicting id are identical, so distinct leaves one;
+    # unlike a dedup on id alone it lets filters on any column reach the scan.
+    again = keyed.join(repeated.join(conflicting, "id", "left_anti"), "id", "left_semi").distinct()
     unkeyed = message.where(F.col("id").isNull()).distinct()
     return once.unionByName(again).unionByName(unkeyed)
 
