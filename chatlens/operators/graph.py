@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.functions.canonical import norm_role
+from chatlens.functions.components import connected_components
 from chatlens.session import scratch_root
 from chatlens.sources.telemetry import Telemetry
 
@@ -87,38 +88,12 @@ def interaction_edges(t: Telemetry) -> DataFrame:
     )
 
 
-def user_interaction_components(t: Telemetry, max_iterations: int = 1000) -> DataFrame:
+def user_interaction_components(t: Telemetry) -> DataFrame:
     """Connected components of the undirected interaction graph: each vertex
-    with the smallest id of its component and the component's size.
-
-    Min-label propagation: every round a vertex takes the smallest label
-    among itself and its neighbours; it stops when no label changes, after
-    at most the graph's diameter rounds."""
-    spark = t.spark
-    edges = interaction_edges(t)
-    undirected = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    undirected = undirected.checkpoint(eager=True)
-    with _Rounds(spark, "components", undirected.count()) as rounds:
-        undirected = rounds.write(undirected.repartition(rounds.buckets, "src"), "src")
-        first = undirected.select(F.col("src").alias("id")).distinct().withColumn("label", F.col("id"))
-        labels = rounds.write(first.repartition(rounds.buckets, "id"), "id")
-        for _ in range(max_iterations):
-            offers = undirected.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
-                F.min("label").alias("offer")
-            )
-            step = labels.join(offers, "id", "left").select(
-                "id", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
-            )
-            step = rounds.write(step, "id")
-            changed = step.where(F.col("old") != F.col("label")).limit(1).count()
-            labels = step.select("id", "label")
-            if changed == 0:
-                break
-        labels = rounds.last().select("id", "label")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("id").alias("user_id"), F.col("label").alias("component"), F.col("size").cast("bigint")
-    )
+    with the smallest id of its component and the component's size."""
+    labels = connected_components(interaction_edges(t).select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "component").select(F.col("vertex").alias("user_id"), "component", "size")
 
 
 def user_interaction_rank(t: Telemetry, relative_error: float = 5e-7, max_iterations: int = 1000) -> DataFrame:

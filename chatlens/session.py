@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Timestamps are zone-free (TIMESTAMP_NTZ), but
 # the session zone is pinned so no conversion ever depends on the host.
@@ -60,34 +62,33 @@ def cluster_settings(input_bytes: int, total_cores: int, executor_memory_gb: int
     }
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    return value or None
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the cluster's checkpoint folder; only when none is configured
-    (a local run) create a private one and register it."""
-    existing = checkpoint_dir(spark)
-    if existing:
-        spark.sparkContext.setCheckpointDir(existing)
-        return existing
-    local = tempfile.mkdtemp(prefix="chatlens-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    """The folder that the driver and all executors share.
+
+    It is the one named by ``spark.checkpoint.dir`` or already set on the
+    context.  Only a session that runs on this machine alone gets a private
+    folder when none is set; on a cluster that is an error.
+    """
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not named:
+        if not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        named = tempfile.mkdtemp(prefix="chatlens-ckpt-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(named)
+    return context.getCheckpointDir() if spark.conf.get("spark.checkpoint.dir", None) is None else named
 
 
 def scratch_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint location for a job's own outputs
-    (snapshots, quarantine, streaming state).  On a cluster this is the shared
-    folder, never a machine-local path."""
-    base = ensure_checkpoint_dir(spark).rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-
-        return f"{base}/{name}-{uuid.uuid4().hex}"
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """A fresh path under the shared folder for a job's own outputs
+    (snapshots, quarantine, streaming state).  Its writers create it."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read from there, so that
+    later steps neither repeat its work nor depend on a lost executor."""
+    path = scratch_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
