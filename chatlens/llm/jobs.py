@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm import contamination, language, licenses, quality
+from chatlens.llm import contamination, language, licenses, packing, quality
 from chatlens.llm.buffers import bounded_sample
 
 
+LEAST_QUALITY = 0.3
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
@@ -30,6 +35,16 @@ def document_languages(spark: SparkSession, root: str, sample: int = 1500) -> Da
     )
 
 
+def pack_corpus(documents: DataFrame) -> DataFrame:
+    """Pack documents into sequences of 4096 tokens of the tokenizer in ``$TOKENIZER_DIR``."""
+    return packing.pack_documents(documents, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def document_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences."""
+    return pack_corpus(read_table(spark, root, "documents"))
+
+
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark passages in every document."""
     found = contamination.find_contamination(
@@ -72,4 +87,4 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality score of every document."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     scored = quality.score_quality(documents, quality_model(documents, read_table(spark, root, "labels")))
-    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
