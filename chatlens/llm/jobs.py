@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm import contamination, language, licenses, packing, quality
+from chatlens.llm import contamination, language, licenses, packing, quality, similarity
 from chatlens.llm.buffers import bounded_sample
 
 
@@ -88,3 +88,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     scored = quality.score_quality(documents, quality_model(documents, read_table(spark, root, "labels")))
     return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share most of their word 4-grams."""
+    return similarity.join_similar(read_table(spark, root, "documents"))
