@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm import contamination, language, licenses, packing, quality, similarity
+from chatlens.llm import contamination, language, licenses, likelihood, packing, personal, quality, search, secrets, similarity
+from chatlens.llm.tagger import Tagger
 from chatlens.llm.buffers import bounded_sample
 
 
@@ -93,3 +94,49 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share most of their word 4-grams."""
     return similarity.join_similar(read_table(spark, root, "documents"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Passwords, keys and the parts of credentials around them in every document."""
+    found = secrets.find_secrets(read_table(spark, root, "documents"))
+    count = lambda kind: F.size(F.filter("clear", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(secrets.span_list("clear"), 256).alias("base_sha256"),
+        secrets.span_list("secrets").alias("spans"),
+    )
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that fit best to the whole text of every fiftieth one."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    return search.search(documents, documents.where("doc_id % 50 = 0").withColumnRenamed("doc_id", "query_id"))
+
+
+def personal_data_model(documents: DataFrame, sample: int = 400) -> Tagger:
+    """Fit the tagger on about ``sample`` documents with digits or an ``@``."""
+    marked = documents.select("doc_id", "text", F.lit(1).alias("any")).where(F.col("text").rlike("[0-9@]"))
+    return personal.train_on_patterns([r.text for r in bounded_sample(marked, "doc_id", "any", sample).orderBy("doc_id").collect()])
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Email and network addresses, card and phone numbers in every document."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    found = personal.find_personal_data(documents, personal_data_model(documents))
+    plain = F.filter("personal", lambda s: ~s["learned"])
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("personal", lambda s: ~s["learned"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}") for kind in personal.KINDS),
+        F.sha2(text(plain), 256).alias("base_sha256"),
+        text(F.col("personal")).alias("spans"),
+    )
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a model of word pairs."""
+    scored = likelihood.score_texts(read_table(spark, root, "documents"), fold(10) != 0)
+    return scored.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

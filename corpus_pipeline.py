@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm import contamination, jobs, quality
+from chatlens.llm import contamination, jobs, personal, quality, similarity
 from chatlens.session import stored
 
 
@@ -23,12 +23,29 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return quality.score_quality(docs, model, "_score").where(F.col("_score") >= jobs.LEAST_QUALITY).drop("_score")
 
 
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of documents that share at least 0.8 of their word 5-grams, keep the one with the smallest id.
+
+    A document without words is in no group and stays.
+    """
+    groups = similarity.join_similar(docs, width=5, percent=80)
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi")
+
+
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents of which passages of a benchmark make up a twentieth or more."""
     found = contamination.find_contamination(docs, jobs.read_table(spark, sf_dir, "benchmark"))
     return found.where(~contamination.is_contaminated()).select(*docs.columns)
 
 
+def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Put placeholders in place of addresses and numbers of persons; every document stays."""
+    found = personal.find_personal_data(docs, jobs.personal_data_model(docs), "_personal")
+    masked = personal.mask_personal_data(found, "_personal")
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into tokens and pack them into sequences."""
     return jobs.pack_corpus(docs)
@@ -36,7 +53,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 STAGES = [
     ("quality", keep_good_quality),
+    ("near_duplicates", keep_one_of_each_group),
     ("contamination", drop_contaminated),
+    ("personal_data", mask_personal_data),
     ("packing", pack_sequences),
 ]
 
