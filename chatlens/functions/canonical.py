@@ -3,19 +3,6 @@
 The raw tables repeat rows (re-deliveries) and sometimes carry conflicting
 versions of one id.  Most jobs count each delivered row once and leave out
 ids whose versions disagree.  These helpers state that rule once.
-
-Scale notes
------------
-* ``distinct`` is a hash aggregate with a map-side partial step, so a single
-  row repeated millions of times collapses before the shuffle.
-* The conflicting-id set is found by counting distinct versions per id (again
-  partially aggregated) and removed with a left anti join.  Adaptive execution
-  broadcasts that set when its measured size is small (the usual case) and
-  falls back to a sort-merge join, with skew splitting, when it is not.
-* Message text can be 64 KB a row.  Versions are compared on a SHA-256 digest
-  of ``content`` so the shuffle carries 64 hex characters instead of the text;
-  the text itself is only carried when a job needs it, and then only rows of
-  ids delivered more than once are shuffled with it.
 """
 
 from __future__ import annotations
@@ -30,10 +17,18 @@ from chatlens import schema as S
 NARROW_MESSAGE_COLUMNS = [c for c in S.MESSAGE_COLUMNS if c != "content"]
 
 
+#: Unicode white space.
+WHITE_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+
+
+def stripped(col: str | Column) -> Column:
+    """Text without surrounding white space."""
+    return F.trim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE))
+
+
 def norm_role(col: str | Column = "role") -> Column:
-    """Role trimmed of surrounding spaces and lower-cased."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(c))
+    """Role without surrounding white space, lower-cased."""
+    return F.lower(stripped(col))
 
 
 def unique_versions(df: DataFrame, key: str = "id") -> DataFrame:
@@ -44,53 +39,29 @@ def unique_versions(df: DataFrame, key: str = "id") -> DataFrame:
     return distinct.join(conflicting, key, "left_anti")
 
 
-def conflicting_message_ids(message: DataFrame) -> DataFrame:
-    """Ids of chat_message delivered with two or more distinct versions."""
-    versions = message.select(*NARROW_MESSAGE_COLUMNS, F.sha2(F.col("content"), 256).alias("content_sha")).distinct()
-    return versions.groupBy("id").count().where(F.col("count") > 1).select("id")
-
-
 def canonical_messages(message: DataFrame, with_content: bool = False) -> DataFrame:
     """chat_message with exact repeats once and conflicting ids dropped.
 
-    Without ``with_content`` the result has every column but ``content``;
-    the text still takes part in the comparison, through its digest.  Extra
-    columns of ``message`` that derive from its row are kept.
+    Without ``with_content`` the result has every column but ``content``; the
+    text still takes part in the comparison.  Extra columns of ``message`` that
+    derive from its row are kept.
+
+    Ids that occur more than once are found from the id column alone.  Only
+    their rows are compared, through a digest of the text, and only they are
+    shuffled for it; all other rows go straight from a scan that skips the text.
     """
-    # Columns derived from the text (sizes, say) ride along: they are
-    # functions of content, so they never split a version.
     extra = [c for c in message.columns if c not in S.MESSAGE_COLUMNS]
-    versions = message.select(
-        *NARROW_MESSAGE_COLUMNS, *extra, F.sha2(F.col("content"), 256).alias("content_sha")
-    ).distinct()
-    conflicting = versions.groupBy("id").count().where(F.col("count") > 1).select("id")
-    if with_content:
-        base = _one_row_per_id(message, conflicting)
-    else:
-        # After the anti join each id has a single version, so dropping the
-        # digest cannot bring back a repeat.
-        base = versions.drop("content_sha")
-    return base.join(conflicting, "id", "left_anti")
-
-
-def _one_row_per_id(message: DataFrame, conflicting: DataFrame) -> DataFrame:
-    """One row per id of ``message``, with the text, for ids not in
-    ``conflicting``.
-
-    Only rows whose id is delivered more than once are shuffled with their
-    text: every version of a non-conflicting id is identical, so one row per
-    id stands for all of them.  Rows of ids delivered once leave through an
-    anti join with the (id-only, partially aggregated) repeated-id set.  Rows
-    with a null id are kept as distinct rows, as the anti join keeps them.
-    """
-    keyed = message.where(F.col("id").isNotNull())
-    repeated = keyed.groupBy("id").count().where(F.col("count") > 1).select("id")
-    once = keyed.join(repeated, "id", "left_anti")
-    # Copies of a non-conflicting id are identical, so distinct leaves one;
-    # unlike a dedup on id alone it lets filters on any column reach the scan.
-    again = keyed.join(repeated.join(conflicting, "id", "left_anti"), "id", "left_semi").distinct()
-    unkeyed = message.where(F.col("id").isNull()).distinct()
-    return once.unionByName(again).unionByName(unkeyed)
+    columns = [*(S.MESSAGE_COLUMNS if with_content else NARROW_MESSAGE_COLUMNS), *extra]
+    repeated = message.groupBy("id").count().where("count > 1 or id is null").select(F.col("id").alias("_id"))
+    among = F.col("id").eqNullSafe(F.col("_id"))
+    once = message.select(*columns).join(repeated, among, "left_anti")
+    version = F.struct(*NARROW_MESSAGE_COLUMNS, F.sha2("content", 256).alias("content_sha"))
+    again = message.join(repeated, among, "left_semi").select("id", version.alias("version"), F.struct(*columns).alias("row"))
+    # Rows without an id are told apart by their version.
+    again = again.groupBy("id", F.when(F.col("id").isNull(), F.col("version")).alias("own")).agg(
+        F.min("version").alias("low"), F.max("version").alias("high"), F.first("row").alias("row")
+    )
+    return once.unionByName(again.where(F.col("low").eqNullSafe(F.col("high"))).select("row.*"))
 
 
 def canonical_users(user: DataFrame) -> DataFrame:
@@ -104,8 +75,9 @@ def canonical_conversations(conversation: DataFrame) -> DataFrame:
 
 
 def as_date(value: str | dt.date | None) -> dt.date:
+    """The date a value stands for; None is today."""
     if value is None:
-        return dt.date(2026, 1, 1)
+        return dt.date.today()
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
