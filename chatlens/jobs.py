@@ -255,48 +255,38 @@ def publish_report_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return tables.publish_report_snapshots(t, scratch_root(spark, "publish_report_snapshots"))
 
 
-def _volumes(spark: SparkSession, root: str) -> generate.SeedConfig:
-    """Generation volumes equal to the stored tables' distinct ids, so a
-    synthetic copy matches the size of the real dataset."""
-    t = read_telemetry(spark, root)
-
-    def ids(df: DataFrame) -> int:
-        return max(1, df.select("id").where("id IS NOT NULL").distinct().count())
-
-    return generate.SeedConfig(users=ids(t.user), conversations=ids(t.conversation), messages=ids(t.message))
-
-
 def _as_declared(df: DataFrame, like: DataFrame) -> DataFrame:
+    """Cast to the column types that a stored table has."""
     return df.select(*[df[f.name].cast(f.dataType) for f in like.schema.fields])
 
 
 def generate_locales(spark: SparkSession, root: str) -> DataFrame:
-    return _as_declared(generate.generate_locales(spark), read_telemetry(spark, root).locale)
+    return _as_declared(generate.generate_locales(spark), read_telemetry(spark, root).raw("chat_locale"))
 
 
 def generate_models(spark: SparkSession, root: str) -> DataFrame:
-    return _as_declared(generate.generate_models(spark), read_telemetry(spark, root).model)
+    return _as_declared(generate.generate_models(spark), read_telemetry(spark, root).raw("chat_model"))
 
 
 def generate_users(spark: SparkSession, root: str) -> DataFrame:
     t = read_telemetry(spark, root)
-    return generate.generate_users(spark, _volumes(spark, root), t.raw("documents"))
+    return generate.generate_users(spark, generate.SeedConfig(), t.raw("documents"))
 
 
 def generate_conversations(spark: SparkSession, root: str) -> DataFrame:
     t = read_telemetry(spark, root)
-    return generate.generate_conversations(spark, _volumes(spark, root), t.raw("documents"))
+    return generate.generate_conversations(spark, generate.SeedConfig(), t.raw("documents"))
 
 
 def generate_messages(spark: SparkSession, root: str) -> DataFrame:
     t = read_telemetry(spark, root)
-    return generate.generate_messages(spark, _volumes(spark, root), t.raw("conversations"))
+    return generate.generate_messages(spark, generate.SeedConfig(), t.raw("conversations"))
 
 
 def seed_chat_dataset(spark: SparkSession, root: str) -> DataFrame:
     t = read_telemetry(spark, root)
     target = scratch_root(spark, "seed_chat_dataset")
-    return seed.seed_chat_dataset(spark, _volumes(spark, root), target, t.raw("documents"), t.raw("conversations"))
+    return seed.seed_chat_dataset(spark, generate.SeedConfig(), target, t.raw("documents"), t.raw("conversations"))
 
 
 def stream_daily_active_users(spark: SparkSession, root: str) -> DataFrame:

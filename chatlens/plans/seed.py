@@ -39,11 +39,11 @@ def seed_chat_dataset(
     return counts
 
 
-# Rows written when the volumes equal the stored tables' distinct ids.
+# Rows written at the default volumes.
 SEED_CHAT_DATASET_SQL = """
 SELECT 'chat_locale' AS table_name, 6 AS rows
 UNION ALL SELECT 'chat_model', 5
-UNION ALL SELECT 'chat_user', greatest(1, (SELECT count(DISTINCT id) FROM chat_user))
-UNION ALL SELECT 'chat_conversation', greatest(1, (SELECT count(DISTINCT id) FROM chat_conversation))
-UNION ALL SELECT 'chat_message', greatest(1, (SELECT count(DISTINCT id) FROM chat_message))
+UNION ALL SELECT 'chat_user', 100000
+UNION ALL SELECT 'chat_conversation', 300000
+UNION ALL SELECT 'chat_message', 2000000
 """

@@ -5,10 +5,7 @@ Every value is a pure function of (seed, column tag, row id): the draw
 the rows do not depend on the partition count, the cluster size or task
 retries.  Ids come from ``spark.range``; no row passes through Python.
 
-Words and sentences are drawn from bounded pools built from text tables:
-the pool keeps the K items with the smallest hash, so it is the same for a
-given seed and source, and its size is bounded by K whatever the source size,
-which is what lets it be broadcast.
+Words and sentences are drawn from all distinct ones of a text table.
 """
 
 from __future__ import annotations
@@ -16,10 +13,12 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens import schema as S
+from chatlens.functions.ids import dense_ids
+from chatlens.session import stored
 
 # Locale lookup rows, ids 1..6 in this order: (code, native name).
 LOCALES = [
@@ -40,16 +39,6 @@ MODELS = [
     ("llama-3.1-70b", "Meta"),
 ]
 
-# Two-letter country codes drawn for generated accounts.
-COUNTRIES = [
-    "US", "GB", "DE", "FR", "ES", "IT", "NL", "SE", "NO", "FI", "EE", "LV", "LT", "PL", "CZ", "AT", "CH", "BE",
-    "DK", "IE", "PT", "GR", "HU", "RO", "BG", "UA", "TR", "IL", "IN", "CN", "JP", "KR", "SG", "AU", "NZ", "CA",
-    "MX", "BR", "AR", "CL", "ZA", "NG", "EG", "KE",
-]
-
-POOL_SIZE = 4096
-
-
 @dataclass(frozen=True)
 class SeedConfig:
     """Volumes and randomness of a generated dataset."""
@@ -85,34 +74,27 @@ def _ids(spark: SparkSession, n: int, cfg: SeedConfig) -> DataFrame:
     return spark.range(1, n + 1, numPartitions=parts)
 
 
-def _pool(items: DataFrame, cfg: SeedConfig, tag: str) -> DataFrame:
-    """(idx, item) for the POOL_SIZE distinct items with the smallest hash."""
-    ranked = items.distinct().withColumn("_h", draw(cfg, tag, F.col("item")))
-    top = ranked.orderBy("_h", "item").limit(POOL_SIZE)
-    # At most POOL_SIZE rows: numbering them in one task is bounded.
-    w = Window.orderBy("_h", "item")
-    return top.select((F.row_number().over(w) - 1).alias("idx"), "item")
+def _pool(items: DataFrame) -> DataFrame:
+    """All distinct items, numbered from 0 in their order."""
+    return stored(dense_ids(items.distinct(), ["item"], -1).select(F.col("id").alias("idx"), "item"), "pool")
 
 
-def word_pool(documents: DataFrame, cfg: SeedConfig) -> DataFrame:
-    """Lower-case words of 3 to 12 letters from documents text."""
+def word_pool(documents: DataFrame) -> DataFrame:
+    """Lower-case words of the documents, of which two fit into a name."""
     words = documents.select(F.explode(F.split(F.col("text"), r"[^\p{L}]+")).alias("item"))
-    words = words.select(F.lower("item").alias("item")).where(F.char_length("item").between(3, 12))
-    return _pool(words, cfg, "word-pool")
+    return _pool(words.select(F.lower("item").alias("item")).where(F.char_length("item").between(1, 59)))
 
 
-def sentence_pool(conversations: DataFrame, cfg: SeedConfig) -> DataFrame:
-    """Sentences of 10 to 300 characters from conversation text."""
+def sentence_pool(conversations: DataFrame) -> DataFrame:
+    """Sentences of the conversations, of which four fit into a message."""
     parts = conversations.select(F.explode(F.split(F.col("text"), r"(?<=[.!?])\s+")).alias("item"))
-    parts = parts.select(F.trim("item").alias("item")).where(F.char_length("item").between(10, 300))
-    return _pool(parts, cfg, "sentence-pool")
+    return _pool(parts.select(F.trim("item").alias("item")).where(F.octet_length("item").between(1, 16_000)))
 
 
 def _pick(df: DataFrame, pool: DataFrame, pool_n: int, cfg: SeedConfig, tag: str, out: str) -> DataFrame:
-    """Add column ``out``: a pool item drawn for each row (broadcast lookup of
-    a pool whose size is bounded by POOL_SIZE)."""
+    """Add column ``out``: a pool item drawn for each row."""
     key = F.pmod(draw(cfg, tag, F.col("id")), F.lit(pool_n))
-    picked = F.broadcast(pool.select(F.col("idx").alias(f"_{out}_idx"), F.col("item").alias(out)))
+    picked = pool.select(F.col("idx").alias(f"_{out}_idx"), F.col("item").alias(out))
     return df.withColumn(f"_{out}_idx", key).join(picked, f"_{out}_idx").drop(f"_{out}_idx")
 
 
@@ -150,12 +132,13 @@ def generate_users(spark: SparkSession, cfg: SeedConfig, documents: DataFrame) -
     """``cfg.users`` accounts: names from document words, unique lower-case
     emails (the id makes them unique), a country, a locale 1..6 and a sign-up
     time within the span."""
-    pool = word_pool(documents, cfg).cache()
+    pool = word_pool(documents)
     n = _pool_size(pool)
     df = _ids(spark, cfg.users, cfg)
     df = _pick(df, pool, n, cfg, "first-name", "first")
     df = _pick(df, pool, n, cfg, "last-name", "last")
-    countries = F.array(*[F.lit(c) for c in COUNTRIES])
+    codes = sorted(spark.sparkContext._jvm.java.util.Locale.getISOCountries())
+    countries = F.array(*[F.lit(c) for c in codes])
 
     def ascii_part(c: str) -> Column:
         part = F.regexp_replace(F.lower(F.col(c)), "[^a-z]", "")
@@ -165,7 +148,7 @@ def generate_users(spark: SparkSession, cfg: SeedConfig, documents: DataFrame) -
         F.col("id").cast("bigint").alias("id"),
         F.concat(F.initcap("first"), F.lit(" "), F.initcap("last")).alias("full_name"),
         F.concat(ascii_part("first"), F.lit("."), ascii_part("last"), F.lit("."), F.col("id").cast("string"), F.lit("@example.com")).alias("email"),
-        F.element_at(countries, draw_int(cfg, "country", 1, len(COUNTRIES), F.col("id")).cast("int")).alias("country"),
+        F.element_at(countries, draw_int(cfg, "country", 1, len(codes), F.col("id")).cast("int")).alias("country"),
         draw_int(cfg, "locale", 1, len(LOCALES), F.col("id")).cast("int").alias("locale_id"),
         draw_time(cfg, "user-created", F.col("id")).alias("created_at"),
     )
@@ -174,7 +157,7 @@ def generate_users(spark: SparkSession, cfg: SeedConfig, documents: DataFrame) -
 def generate_conversations(spark: SparkSession, cfg: SeedConfig, documents: DataFrame) -> DataFrame:
     """``cfg.conversations`` threads: uniform owner 1..users and model 1..5,
     a title of 3 to 7 document words, a start time within the span."""
-    pool = word_pool(documents, cfg).cache()
+    pool = word_pool(documents)
     n = _pool_size(pool)
     df = _ids(spark, cfg.conversations, cfg)
     for i in range(1, 8):
@@ -194,7 +177,7 @@ def generate_conversations(spark: SparkSession, cfg: SeedConfig, documents: Data
 def generate_messages(spark: SparkSession, cfg: SeedConfig, conversations_text: DataFrame) -> DataFrame:
     """``cfg.messages`` turns: uniform conversation, a seeded 50/50 role, and
     role-dependent author, text, tokens; latency 100..8000 ms for both."""
-    pool = sentence_pool(conversations_text, cfg).cache()
+    pool = sentence_pool(conversations_text)
     n = _pool_size(pool)
     df = _ids(spark, cfg.messages, cfg)
     for i in range(1, 5):
