@@ -25,12 +25,13 @@ from chatlens import schema as S
 from chatlens.functions.canonical import canonical_conversations, norm_role
 from chatlens.functions.ids import dense_ids
 from chatlens.functions.validation import distinct_lines, with_reasons
+from chatlens.session import stored
 from chatlens.sources.telemetry import Telemetry
 
 LINE_COLUMNS = [f.name for f in S.INTAKE.fields]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -47,9 +48,9 @@ class MessageLog:
 
     def _read(self, area: str, schema: str) -> DataFrame:
         path = f"{self.root}/{area}"
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
 
     def loaded_batches(self) -> DataFrame:
         return self._read("batches", "batch_no bigint, run string, attempt string")
@@ -186,11 +187,10 @@ def build_daily_usage(t: Telemetry, target: str) -> None:
     rows.write.mode("overwrite").partitionBy("day").parquet(target)
 
 
-def _merged_batches(spark: SparkSession, target: str) -> DataFrame:
-    path = f"{target}/_merge_log"
-    if not _exists(spark, path):
+def _batches_in(spark: SparkSession, path: str) -> DataFrame:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "batch_no bigint")
-    return spark.read.parquet(path).select("batch_no")
+    return spark.read.schema("batch_no bigint").parquet(path).distinct()
 
 
 def merge_daily_model_usage(t: Telemetry, target: str) -> DataFrame:
@@ -198,20 +198,29 @@ def merge_daily_model_usage(t: Telemetry, target: str) -> DataFrame:
     daily usage table at ``target``, rewriting only the day partitions they
     touch.
 
-    Merged batch numbers are logged under ``target/_merge_log`` after the
-    table is rewritten.  Each (day, model) row also lists the merge runs
-    applied to it, so a merge stopped between the rewrite and the log entry
-    is finished by rerunning it without adding anything twice.  Returns the
-    table."""
+    The batches of a merge are listed under ``target/_merge_plan`` before the
+    table is rewritten and under ``target/_merge_log`` after it.  Each (day,
+    model) row also lists the merges applied to it.  A merge that was stopped in
+    between is finished first, with exactly its own batches, so nothing is added
+    twice whatever arrived since.  Returns the table."""
     spark = t.spark
-    merged = _merged_batches(spark, target).distinct()
-    lines = distinct_lines(t.intake).join(merged, "batch_no", "left_anti")
+    merged = _batches_in(spark, f"{target}/_merge_log")
+    planned = stored(_batches_in(spark, f"{target}/_merge_plan").join(merged, "batch_no", "left_anti"), "planned_batches")
+    if not planned.isEmpty():
+        _merge_batches(t, target, planned)
+    fresh = distinct_lines(t.intake).select("batch_no").distinct()
+    fresh = stored(fresh.join(_batches_in(spark, f"{target}/_merge_log"), "batch_no", "left_anti"), "fresh_batches")
+    if not fresh.isEmpty():
+        fresh.write.mode("append").parquet(f"{target}/_merge_plan")
+        _merge_batches(t, target, fresh)
+    return spark.read.parquet(target).select(*DAILY_USAGE_COLUMNS)
+
+
+def _merge_batches(t: Telemetry, target: str, batches: DataFrame) -> None:
+    spark, run = t.spark, _run_name(batches)
+    lines = distinct_lines(t.intake).join(batches, "batch_no", "left_semi")
     accepted = with_reasons(lines, t.conversation, t.user).where(F.size("reasons") == 0)
-    batches = accepted.select("batch_no").distinct()
-    run = _run_name(batches)
     current = spark.read.parquet(target)
-    if run is None:
-        return current.select(*DAILY_USAGE_COLUMNS)
     delta = daily_model_usage(accepted.withColumn("role", norm_role()), t.conversation)
     touched = delta.select("day").distinct()
     # Joining on the partition column lets dynamic partition pruning read only
@@ -238,7 +247,6 @@ def merge_daily_model_usage(t: Telemetry, target: str) -> DataFrame:
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     batches.write.mode("append").parquet(f"{target}/_merge_log")
-    return spark.read.parquet(target).select(*DAILY_USAGE_COLUMNS)
 
 
 MERGE_DAILY_MODEL_USAGE_SQL = f"""

@@ -23,27 +23,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens import schema as S
-from chatlens.functions.canonical import canonical_conversations, norm_role
+from chatlens.functions.canonical import canonical_conversations, norm_role, window_start
 from chatlens.functions.grouping import bucketed_sessions
 from chatlens.functions.validation import with_reasons
-from chatlens.plans.ingest import LINE_COLUMNS, MessageLog
+from chatlens.plans.ingest import LINE_COLUMNS, MessageLog, path_exists
 
 SESSION_BUCKETS = 64  # conversation buckets of the session result
 
 
 def row_digest(columns: list[str]) -> Column:
     """SHA-256 of the whole row; equal rows (nulls equal) share a digest."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    whole = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), whole), 256)
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, struct, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``table`` stored under ``folder``."""
-    return (
-        spark.readStream.schema(S.readable(struct))
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    """Stream the Parquet files of ``table``: one file under ``folder``, or a folder of part files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{table}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = spark.readStream.schema(S.readable(struct)).option("maxFilesPerTrigger", files_per_batch)
+    if files.getFileStatus(path).isDirectory():
+        return stream.parquet(path.toString())
+    return stream.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
 def distinct_rows(stream: DataFrame) -> DataFrame:
@@ -102,15 +103,13 @@ def stream_hourly_model_usage(spark: SparkSession, folder: str, out: str) -> Dat
     distinct row once."""
     msgs = distinct_rows(read_stream(spark, folder, "chat_message", S.MESSAGE))
     joined = _with_conversation(spark, folder, msgs.drop("content"), "model_id")
-    hourly = joined.groupBy(
-        F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("hour_start"), "model_id"
-    ).agg(
+    hourly = joined.groupBy(F.window("created_at", "1 hour").alias("hour"), "model_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum("token_in").alias("tokens_in"),
         F.sum("token_out").alias("tokens_out"),
         F.avg("latency_ms").alias("avg_latency_ms"),
     )
-    return _complete(spark, hourly, out)
+    return _complete(spark, hourly.select(F.col("hour.start").alias("hour_start"), *hourly.columns[1:]), out)
 
 
 def stream_latency_alerts(
@@ -189,22 +188,31 @@ def stream_conversation_sessions(
     return spark.read.parquet(sessions_path).select("conversation_id", "session_start", "session_end", "messages")
 
 
+def _saved_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as it was when ``path`` was first written to the end."""
+    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stream_intake_ingest(spark: SparkSession, folder: str, message: DataFrame, out: str) -> DataFrame:
     """Ingest intake lines continuously into a message log over ``message``.
 
     Lines are deduplicated on (batch_no, line_no) in the stream state, so a
     re-sent line adds nothing whenever it arrives.  Each micro-batch is a log
     run named by its batch id, committed by the log; a batch re-run after a
-    failure commits a new attempt only if the earlier one never committed.  Ids are ``m + batch_no * 2**24 + line_no`` (m = the largest id
-    when the stream starts): unique, increasing with (batch_no, line_no),
-    with gaps.  Lines are validated against the conversation and user tables
-    as they stood at the start."""
+    failure commits a new attempt only if the earlier one never committed.
+    Ids are ``m + batch_no * 2**32 + line_no`` (m = the largest id when the
+    stream first starts): unique, increasing with (batch_no, line_no), with
+    gaps; a line number beyond 32 bits is an error.  Lines are validated
+    against the conversation and user tables as they stood then; a restart
+    reads what the first start saved."""
     log = MessageLog(spark, message, f"{out}/log")
-    base = message.agg(F.max("id")).first()[0] or 0
+    saved = lambda df, name: _saved_once(df, f"{out}/start/{name}")
+    base = saved(message.agg(F.coalesce(F.max("id"), F.lit(0)).alias("id")), "largest_id").first()[0]
     conv = spark.read.schema(S.readable(S.CONVERSATION)).parquet(f"{folder}/chat_conversation.parquet").select("id").distinct()
     users = spark.read.schema(S.readable(S.USER)).parquet(f"{folder}/chat_user.parquet").select("id").distinct()
-    conv = conv.checkpoint(eager=True)
-    users = users.checkpoint(eager=True)
+    conv, users = saved(conv, "conversations"), saved(users, "users")
     lines = read_stream(spark, folder, "message_intake", S.INTAKE).dropDuplicates(["batch_no", "line_no"])
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
@@ -213,7 +221,8 @@ def stream_intake_ingest(spark: SparkSession, folder: str, message: DataFrame, o
             return
         judged = with_reasons(batch, conv, users).checkpoint(eager=True)
         accepted = judged.where(F.size("reasons") == 0).select(*LINE_COLUMNS).withColumn("role", norm_role())
-        ids = F.lit(base) + F.col("batch_no") * F.lit(1 << 24) + F.col("line_no")
+        line = F.when(F.col("line_no") < 1 << 32, F.col("line_no")).otherwise(F.raise_error(F.lit("a batch has too many lines")).cast("bigint"))
+        ids = F.lit(base) + F.col("batch_no") * F.lit(1 << 32) + line
         log.write_attempt(
             run,
             accepted.withColumn("id", ids.cast("bigint")).select(*S.MESSAGE_COLUMNS, "batch_no", "line_no"),
@@ -228,15 +237,16 @@ def stream_intake_ingest(spark: SparkSession, folder: str, message: DataFrame, o
 ID_RANGE = 1 << 20
 
 
-def late_arrivals(message: DataFrame, allowed_seconds: int = 3600) -> DataFrame:
+def late_arrivals(message: DataFrame, allowed_seconds: int = 3600, as_of="2026-01-01") -> DataFrame:
     """Rows stamped more than ``allowed_seconds`` before the newest time seen
-    among rows with a smaller id (arrival order is id order).
+    among rows with a smaller id (arrival order is id order).  Rows stamped on
+    ``as_of`` or later are left out: their clock was wrong.
 
     The running maximum is computed per range of 2**20 consecutive ids and
     carried across ranges with a window over one row per range, so no task
     orders more than one id range.
     """
-    rows = message.select("id", "conversation_id", "created_at", row_digest(S.MESSAGE_COLUMNS).alias("_d")).distinct()
+    rows = message.where(F.col("created_at") < window_start(as_of, 0)).select("id", "conversation_id", "created_at", row_digest(S.MESSAGE_COLUMNS).alias("_d")).distinct()
     rows = rows.withColumn("_range", F.floor(F.col("id") / ID_RANGE).cast("bigint"))
     from pyspark.sql import Window
 
@@ -257,7 +267,7 @@ def late_arrivals(message: DataFrame, allowed_seconds: int = 3600) -> DataFrame:
 
 
 STREAM_LATE_ARRIVALS_SQL = """
-WITH d AS (SELECT DISTINCT * FROM chat_message),
+WITH d AS (SELECT DISTINCT * FROM chat_message WHERE created_at < DATE '2026-01-01'),
 s AS (SELECT id, conversation_id, created_at,
              (SELECT max(created_at) FROM d d2 WHERE d2.id < d.id) AS max_seen_before FROM d)
 SELECT id, conversation_id, created_at, max_seen_before, date_diff('second', created_at, max_seen_before) AS lateness_seconds
@@ -316,7 +326,7 @@ ok AS (SELECT * FROM lines
          AND latency_ms BETWEEN 0 AND 4294967295
          AND conversation_id IN (SELECT id FROM chat_conversation WHERE id IS NOT NULL)
          AND (author_user_id IS NULL OR author_user_id IN (SELECT id FROM chat_user WHERE id IS NOT NULL)))
-SELECT (SELECT coalesce(max(id), 0) FROM chat_message) + batch_no * 16777216 + line_no AS id,
+SELECT (SELECT coalesce(max(id), 0) FROM chat_message) + batch_no * 4294967296 + line_no AS id,
        conversation_id, lower(trim(role)) AS role, author_user_id, content, token_in, token_out, latency_ms, created_at
 FROM ok
 """
