@@ -30,9 +30,6 @@ DAMPING = 0.85
 # rounding noise.
 ROUNDING_FLOOR = 1e-12
 NOISE_RATIO = (1.0 + DAMPING) / 2
-# Bucket count: about this many edges per bucket, at most the session's
-# shuffle width.
-EDGES_PER_BUCKET = 4_000_000
 
 
 class _Rounds:
@@ -42,10 +39,9 @@ class _Rounds:
     aggregate keyed like the tables lines up with their buckets and joins
     them without another exchange."""
 
-    def __init__(self, spark: SparkSession, name: str, edges: int):
+    def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
-        width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.buckets = max(1, min(width, -(-edges // EDGES_PER_BUCKET)))
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.base = scratch_root(spark, name)
         self.tag = f"{name}_{uuid.uuid4().hex}"
         self.tables: list[str] = []
@@ -96,7 +92,7 @@ def user_interaction_components(t: Telemetry) -> DataFrame:
     return labels.join(sizes, "component").select(F.col("vertex").alias("user_id"), "component", "size")
 
 
-def user_interaction_rank(t: Telemetry, relative_error: float = 5e-7, max_iterations: int = 1000) -> DataFrame:
+def user_interaction_rank(t: Telemetry, relative_error: float = 5e-7) -> DataFrame:
     """PageRank (damping 0.85) of the directed interaction graph, with the
     rank of vertices without out-edges spread evenly over all vertices.
 
@@ -113,7 +109,7 @@ def user_interaction_rank(t: Telemetry, relative_error: float = 5e-7, max_iterat
     rounding noise, and further rounds cannot improve the ranks."""
     spark = t.spark
     edges = interaction_edges(t).checkpoint(eager=True)
-    with _Rounds(spark, "rank", edges.count()) as rounds:
+    with _Rounds(spark, "rank") as rounds:
         edges = rounds.write(edges.repartition(rounds.buckets, "src"), "src")
         out_deg = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("outdeg"))
         vertices = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
@@ -126,7 +122,7 @@ def user_interaction_rank(t: Telemetry, relative_error: float = 5e-7, max_iterat
         ranks = rounds.write(first.repartition(rounds.buckets, "id"), "id")
         dangling = ranks.where(F.col("outdeg") == 0).agg(F.sum("rank")).first()[0] or 0.0
         previous = None
-        for _ in range(max_iterations):
+        while True:
             shares = edges.join(
                 ranks.where(F.col("outdeg") > 0).select(F.col("id").alias("src"), (F.col("rank") / F.col("outdeg")).alias("w")),
                 "src",
@@ -149,7 +145,7 @@ def user_interaction_rank(t: Telemetry, relative_error: float = 5e-7, max_iterat
             if largest * n / (1.0 - DAMPING) < relative_error:
                 break
             if previous is not None and moved < ROUNDING_FLOOR and moved > NOISE_RATIO * previous:
-                break
+                raise ArithmeticError(f"rounding noise hides a relative error of {relative_error} over {n} accounts")
             previous = moved
         final = rounds.last()
     return final.select(F.col("id").alias("user_id"), "rank")
