@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlens import schema as S
-from chatlens.operators import activity, approx, audits, conversations, graph, models, quality, reports, text, usage
+from chatlens.operators import activity, approx, audits, conversations, graph, models, quality, reports, requests, text, usage
 from chatlens.plans import ingest, seed, tables
 from chatlens.sources import generate
 from chatlens.streaming import jobs as streams
@@ -392,3 +392,12 @@ def title_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_message_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.daily_message_forecast(read_telemetry(spark, root))
+
+
+def conversation_model_switches(spark: SparkSession, root: str) -> DataFrame:
+    t = read_telemetry(spark, root)
+    return requests.conversation_model_switches(t.raw("chat_request"), t.conversation)
+
+
+def model_request_reliability(spark: SparkSession, root: str) -> DataFrame:
+    return requests.model_request_reliability(read_telemetry(spark, root).raw("chat_request"))
