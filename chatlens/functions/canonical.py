@@ -39,7 +39,21 @@ def unique_versions(df: DataFrame, key: str = "id") -> DataFrame:
     return distinct.join(conflicting, key, "left_anti")
 
 
-def canonical_messages(message: DataFrame, with_content: bool = False) -> DataFrame:
+def messages_between(message: DataFrame, since: Column | None = None, until: Column | None = None) -> DataFrame:
+    """Messages stamped at or after ``since`` and before ``until``.  Of a table
+    stored by month only the months in between are read."""
+    if since is not None:
+        message = message.where(F.col("created_at") >= since)
+        if "month" in message.columns:
+            message = message.where(F.col("month") >= F.trunc(since.cast("date"), "month"))
+    if until is not None:
+        message = message.where(F.col("created_at") < until)
+        if "month" in message.columns:
+            message = message.where(F.col("month") <= until.cast("date"))
+    return message
+
+
+def canonical_messages(message: DataFrame, with_content: bool = False, since: Column | None = None) -> DataFrame:
     """chat_message with exact repeats once and conflicting ids dropped.
 
     Without ``with_content`` the result has every column but ``content``; the
@@ -49,19 +63,26 @@ def canonical_messages(message: DataFrame, with_content: bool = False) -> DataFr
     Ids that occur more than once are found from the id column alone.  Only
     their rows are compared, through a digest of the text, and only they are
     shuffled for it; all other rows go straight from a scan that skips the text.
+
+    With ``since`` the result holds only messages from then on.  Versions of
+    their ids are still looked for at all times, in the id and time columns.
     """
     extra = [c for c in message.columns if c not in S.MESSAGE_COLUMNS]
     columns = [*(S.MESSAGE_COLUMNS if with_content else NARROW_MESSAGE_COLUMNS), *extra]
-    repeated = message.groupBy("id").count().where("count > 1 or id is null").select(F.col("id").alias("_id"))
+    repeated = message.groupBy("id").agg(F.count("*").alias("rows"), F.max("created_at").alias("latest")).where("rows > 1 or id is null")
+    if since is not None:
+        repeated = repeated.where(F.col("latest") >= since)
+    repeated = repeated.select(F.col("id").alias("_id"))
     among = F.col("id").eqNullSafe(F.col("_id"))
-    once = message.select(*columns).join(repeated, among, "left_anti")
+    once = messages_between(message, since).select(*columns).join(repeated, among, "left_anti")
     version = F.struct(*NARROW_MESSAGE_COLUMNS, F.sha2("content", 256).alias("content_sha"))
     again = message.join(repeated, among, "left_semi").select("id", version.alias("version"), F.struct(*columns).alias("row"))
     # Rows without an id are told apart by their version.
     again = again.groupBy("id", F.when(F.col("id").isNull(), F.col("version")).alias("own")).agg(
         F.min("version").alias("low"), F.max("version").alias("high"), F.first("row").alias("row")
     )
-    return once.unionByName(again.where(F.col("low").eqNullSafe(F.col("high"))).select("row.*"))
+    again = again.where(F.col("low").eqNullSafe(F.col("high"))).select("row.*")
+    return once.unionByName(again if since is None else again.where(F.col("created_at") >= since))
 
 
 def canonical_users(user: DataFrame) -> DataFrame:

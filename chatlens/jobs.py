@@ -1,13 +1,17 @@
 """Job entry points: one function per job, taking (spark, root).
 
 ``root`` is the folder holding the telemetry tables as Parquet.  Each function
-opens the tables, runs the job with its default parameters and returns the
-result DataFrame (jobs that write tables return what they wrote, read back).
-Use these from schedulers or ``python -m chatlens <job> <root>``.
+opens the tables, runs the job and returns the result DataFrame (jobs that
+write tables return what they wrote, read back).  Dates, windows, volumes and
+target folders are keyword arguments with defaults.  Use these from schedulers
+or ``python -m chatlens <job> <root> [name=value ...]``.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlens import schema as S
@@ -19,164 +23,57 @@ from chatlens.session import scratch_root
 from chatlens.sources.telemetry import read_telemetry
 
 
-def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daily_active_users(read_telemetry(spark, root))
-
-
-def model_usage(spark: SparkSession, root: str) -> DataFrame:
-    return reports.model_usage(read_telemetry(spark, root))
-
-
-def country_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return reports.country_leaderboard(read_telemetry(spark, root))
-
-
-def power_users(spark: SparkSession, root: str) -> DataFrame:
-    return reports.power_users(read_telemetry(spark, root))
-
-
-def slowest_conversations(spark: SparkSession, root: str) -> DataFrame:
-    return reports.slowest_conversations(read_telemetry(spark, root))
-
-
-def recent_messages(spark: SparkSession, root: str) -> DataFrame:
-    return reports.recent_messages(read_telemetry(spark, root))
-
-
-def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
-    return audits.check_primary_keys(read_telemetry(spark, root))
-
-
-def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
-    return audits.check_unique_keys(read_telemetry(spark, root))
-
-
-def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
-    return audits.check_foreign_keys(read_telemetry(spark, root))
-
-
-def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    return audits.check_not_null(read_telemetry(spark, root))
-
-
-def check_domains(spark: SparkSession, root: str) -> DataFrame:
-    return audits.check_domains(read_telemetry(spark, root))
-
-
-def check_volumes(spark: SparkSession, root: str) -> DataFrame:
-    return audits.check_volumes(read_telemetry(spark, root))
-
-
-def violation_rows(spark: SparkSession, root: str) -> DataFrame:
-    return audits.violation_rows(read_telemetry(spark, root))
-
-
-def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
-    return activity.user_activity_summary(read_telemetry(spark, root))
-
-
-def rolling_active_users(spark: SparkSession, root: str) -> DataFrame:
-    return activity.rolling_active_users(read_telemetry(spark, root))
-
-
-def signup_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
-    return activity.signup_retention_cohorts(read_telemetry(spark, root))
-
-
-def new_vs_returning_daily(spark: SparkSession, root: str) -> DataFrame:
-    return activity.new_vs_returning_daily(read_telemetry(spark, root))
-
-
-def author_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return activity.author_sessions(read_telemetry(spark, root))
-
-
-def locale_usage(spark: SparkSession, root: str) -> DataFrame:
-    return activity.locale_usage(read_telemetry(spark, root))
-
-
-def idle_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return activity.idle_accounts(read_telemetry(spark, root))
-
-
-def hourly_heatmap(spark: SparkSession, root: str) -> DataFrame:
-    return activity.hourly_heatmap(read_telemetry(spark, root))
-
-
-def conversation_summary(spark: SparkSession, root: str) -> DataFrame:
-    return conversations.conversation_summary(read_telemetry(spark, root))
-
-
-def conversation_length_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return conversations.conversation_length_histogram(read_telemetry(spark, root))
-
-
-def conversation_gap_stats(spark: SparkSession, root: str) -> DataFrame:
-    return conversations.conversation_gap_stats(read_telemetry(spark, root))
-
-
-def daily_new_conversations_by_model(spark: SparkSession, root: str) -> DataFrame:
-    return conversations.daily_new_conversations_by_model(read_telemetry(spark, root))
-
-
-def messages_before_conversation(spark: SparkSession, root: str) -> DataFrame:
-    return conversations.messages_before_conversation(read_telemetry(spark, root))
-
-
-def foreign_author_share(spark: SparkSession, root: str) -> DataFrame:
-    return conversations.foreign_author_share(read_telemetry(spark, root))
-
-
-def assistant_response_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return conversations.assistant_response_gaps(read_telemetry(spark, root))
-
-
-def top_conversations_per_model(spark: SparkSession, root: str) -> DataFrame:
-    return conversations.top_conversations_per_model(read_telemetry(spark, root))
-
-
-def monthly_tokens_per_user(spark: SparkSession, root: str) -> DataFrame:
-    return usage.monthly_tokens_per_user(read_telemetry(spark, root))
-
-
-def daily_tokens_by_provider(spark: SparkSession, root: str) -> DataFrame:
-    return usage.daily_tokens_by_provider(read_telemetry(spark, root))
-
-
-def model_daily_share(spark: SparkSession, root: str) -> DataFrame:
-    return usage.model_daily_share(read_telemetry(spark, root))
-
-
-def token_ratio_by_model(spark: SparkSession, root: str) -> DataFrame:
-    return usage.token_ratio_by_model(read_telemetry(spark, root))
-
-
-def token_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return usage.token_rollup(read_telemetry(spark, root))
-
-
-def country_model_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return usage.country_model_matrix(read_telemetry(spark, root))
-
-
-def top_owners_per_country(spark: SparkSession, root: str) -> DataFrame:
-    return usage.top_owners_per_country(read_telemetry(spark, root))
-
-
-def latency_percentiles_by_model(spark: SparkSession, root: str) -> DataFrame:
-    return usage.latency_percentiles_by_model(read_telemetry(spark, root))
-
-
-def latency_buckets_by_model(spark: SparkSession, root: str) -> DataFrame:
-    return usage.latency_buckets_by_model(read_telemetry(spark, root))
-
-
-def latency_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return usage.latency_outliers(read_telemetry(spark, root))
-
-
-def content_length_by_role_model(spark: SparkSession, root: str) -> DataFrame:
-    return usage.content_length_by_role_model(read_telemetry(spark, root))
+def over_tables(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The job that opens the telemetry tables in a folder and runs ``operator``
+    on them.  Its keyword arguments are those of the operator."""
+
+    @functools.wraps(operator, assigned=("__name__", "__qualname__", "__doc__"))
+    def job(spark: SparkSession, root: str, **options) -> DataFrame:
+        return operator(read_telemetry(spark, root), **options)
+
+    return job
+
+
+daily_active_users = over_tables(reports.daily_active_users)
+model_usage = over_tables(reports.model_usage)
+country_leaderboard = over_tables(reports.country_leaderboard)
+power_users = over_tables(reports.power_users)
+slowest_conversations = over_tables(reports.slowest_conversations)
+recent_messages = over_tables(reports.recent_messages)
+check_primary_keys = over_tables(audits.check_primary_keys)
+check_unique_keys = over_tables(audits.check_unique_keys)
+check_foreign_keys = over_tables(audits.check_foreign_keys)
+check_not_null = over_tables(audits.check_not_null)
+check_domains = over_tables(audits.check_domains)
+check_volumes = over_tables(audits.check_volumes)
+violation_rows = over_tables(audits.violation_rows)
+user_activity_summary = over_tables(activity.user_activity_summary)
+rolling_active_users = over_tables(activity.rolling_active_users)
+signup_retention_cohorts = over_tables(activity.signup_retention_cohorts)
+new_vs_returning_daily = over_tables(activity.new_vs_returning_daily)
+author_sessions = over_tables(activity.author_sessions)
+locale_usage = over_tables(activity.locale_usage)
+idle_accounts = over_tables(activity.idle_accounts)
+hourly_heatmap = over_tables(activity.hourly_heatmap)
+conversation_summary = over_tables(conversations.conversation_summary)
+conversation_length_histogram = over_tables(conversations.conversation_length_histogram)
+conversation_gap_stats = over_tables(conversations.conversation_gap_stats)
+daily_new_conversations_by_model = over_tables(conversations.daily_new_conversations_by_model)
+messages_before_conversation = over_tables(conversations.messages_before_conversation)
+foreign_author_share = over_tables(conversations.foreign_author_share)
+assistant_response_gaps = over_tables(conversations.assistant_response_gaps)
+top_conversations_per_model = over_tables(conversations.top_conversations_per_model)
+monthly_tokens_per_user = over_tables(usage.monthly_tokens_per_user)
+daily_tokens_by_provider = over_tables(usage.daily_tokens_by_provider)
+model_daily_share = over_tables(usage.model_daily_share)
+token_ratio_by_model = over_tables(usage.token_ratio_by_model)
+token_rollup = over_tables(usage.token_rollup)
+country_model_matrix = over_tables(usage.country_model_matrix)
+top_owners_per_country = over_tables(usage.top_owners_per_country)
+latency_percentiles_by_model = over_tables(usage.latency_percentiles_by_model)
+latency_buckets_by_model = over_tables(usage.latency_buckets_by_model)
+latency_outliers = over_tables(usage.latency_outliers)
+content_length_by_role_model = over_tables(usage.content_length_by_role_model)
 
 
 def clean_chat_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -194,8 +91,7 @@ def clean_chat_conversations(spark: SparkSession, root: str) -> DataFrame:
     return quality.write_clean(*quality.clean_chat_conversations(t), scratch_root(spark, "clean_chat_conversations"))
 
 
-def conflicting_message_versions(spark: SparkSession, root: str) -> DataFrame:
-    return quality.conflicting_message_versions(read_telemetry(spark, root))
+conflicting_message_versions = over_tables(quality.conflicting_message_versions)
 
 
 def intake_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -203,12 +99,8 @@ def intake_rejects(spark: SparkSession, root: str) -> DataFrame:
     return quality.write_quarantine(rejects, scratch_root(spark, "intake_rejects"))
 
 
-def intake_batch_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.intake_batch_report(read_telemetry(spark, root))
-
-
-def assign_message_ids(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.assign_message_ids(read_telemetry(spark, root))
+intake_batch_report = over_tables(quality.intake_batch_report)
+assign_message_ids = over_tables(ingest.assign_message_ids)
 
 
 def ingest_message_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -240,19 +132,19 @@ def create_chat_schema(spark: SparkSession, root: str) -> DataFrame:
     return tables.create_chat_schema(spark, database, replace=True)
 
 
-def load_chat_messages(spark: SparkSession, root: str) -> DataFrame:
-    t = read_telemetry(spark, root)
-    return tables.load_chat_messages(t.message, scratch_root(spark, "load_chat_messages") + "/chat_message")
+def load_chat_messages(spark: SparkSession, root: str, target: str | None = None, mode: str = "overwrite") -> DataFrame:
+    target = target or scratch_root(spark, "load_chat_messages") + "/chat_message"
+    return tables.load_chat_messages(read_telemetry(spark, root).message, target, mode)
 
 
-def optimize_message_layout(spark: SparkSession, root: str) -> DataFrame:
-    t = read_telemetry(spark, root)
-    return tables.optimize_message_layout(t.message, scratch_root(spark, "optimize_message_layout"))
+def optimize_message_layout(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return tables.optimize_message_layout(read_telemetry(spark, root).message, target or scratch_root(spark, "optimize_message_layout"))
 
 
-def publish_report_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    t = read_telemetry(spark, root)
-    return tables.publish_report_snapshots(t, scratch_root(spark, "publish_report_snapshots"))
+def publish_report_snapshots(
+    spark: SparkSession, root: str, target: str | None = None, as_of: str | None = reports.DEFAULT_AS_OF
+) -> DataFrame:
+    return tables.publish_report_snapshots(read_telemetry(spark, root), target or scratch_root(spark, "publish_report_snapshots"), as_of)
 
 
 def _as_declared(df: DataFrame, like: DataFrame) -> DataFrame:
@@ -268,130 +160,80 @@ def generate_models(spark: SparkSession, root: str) -> DataFrame:
     return _as_declared(generate.generate_models(spark), read_telemetry(spark, root).raw("chat_model"))
 
 
-def generate_users(spark: SparkSession, root: str) -> DataFrame:
-    t = read_telemetry(spark, root)
-    return generate.generate_users(spark, generate.SeedConfig(), t.raw("documents"))
+def generate_users(spark: SparkSession, root: str, **volumes) -> DataFrame:
+    """Synthetic accounts; the keyword arguments are the fields of ``SeedConfig``."""
+    return generate.generate_users(spark, generate.SeedConfig(**volumes), read_telemetry(spark, root).raw("documents"))
 
 
-def generate_conversations(spark: SparkSession, root: str) -> DataFrame:
-    t = read_telemetry(spark, root)
-    return generate.generate_conversations(spark, generate.SeedConfig(), t.raw("documents"))
+def generate_conversations(spark: SparkSession, root: str, **volumes) -> DataFrame:
+    """Synthetic conversations; the keyword arguments are the fields of ``SeedConfig``."""
+    return generate.generate_conversations(spark, generate.SeedConfig(**volumes), read_telemetry(spark, root).raw("documents"))
 
 
-def generate_messages(spark: SparkSession, root: str) -> DataFrame:
-    t = read_telemetry(spark, root)
-    return generate.generate_messages(spark, generate.SeedConfig(), t.raw("conversations"))
+def generate_messages(spark: SparkSession, root: str, **volumes) -> DataFrame:
+    """Synthetic messages; the keyword arguments are the fields of ``SeedConfig``."""
+    return generate.generate_messages(spark, generate.SeedConfig(**volumes), read_telemetry(spark, root).raw("conversations"))
 
 
-def seed_chat_dataset(spark: SparkSession, root: str) -> DataFrame:
+def seed_chat_dataset(spark: SparkSession, root: str, target: str | None = None, **volumes) -> DataFrame:
+    """A synthetic dataset in ``target``, which the other jobs then take as their
+    ``root``; the other keyword arguments are the fields of ``SeedConfig``."""
     t = read_telemetry(spark, root)
-    target = scratch_root(spark, "seed_chat_dataset")
-    return seed.seed_chat_dataset(spark, generate.SeedConfig(), target, t.raw("documents"), t.raw("conversations"))
+    target = target or scratch_root(spark, "seed_chat_dataset")
+    return seed.seed_chat_dataset(spark, generate.SeedConfig(**volumes), target, t.raw("documents"), t.raw("conversations"))
 
 
 def stream_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
-    return streams.stream_daily_active_users(spark, root, scratch_root(spark, "stream_daily_active_users"))
+    return streams.stream_daily_active_users(spark, read_telemetry(spark, root).root, scratch_root(spark, "stream_daily_active_users"))
 
 
 def stream_hourly_model_usage(spark: SparkSession, root: str) -> DataFrame:
-    return streams.stream_hourly_model_usage(spark, root, scratch_root(spark, "stream_hourly_model_usage"))
+    return streams.stream_hourly_model_usage(spark, read_telemetry(spark, root).root, scratch_root(spark, "stream_hourly_model_usage"))
 
 
 def stream_latency_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return streams.stream_latency_alerts(spark, root, scratch_root(spark, "stream_latency_alerts"))
+    return streams.stream_latency_alerts(spark, read_telemetry(spark, root).root, scratch_root(spark, "stream_latency_alerts"))
 
 
 def stream_running_token_totals(spark: SparkSession, root: str) -> DataFrame:
-    return streams.stream_running_token_totals(spark, root, scratch_root(spark, "stream_running_token_totals"))
+    return streams.stream_running_token_totals(spark, read_telemetry(spark, root).root, scratch_root(spark, "stream_running_token_totals"))
 
 
 def stream_message_dedupe(spark: SparkSession, root: str) -> DataFrame:
-    return streams.stream_message_dedupe(spark, root, scratch_root(spark, "stream_message_dedupe"))
+    return streams.stream_message_dedupe(spark, read_telemetry(spark, root).root, scratch_root(spark, "stream_message_dedupe"))
 
 
 def stream_conversation_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return streams.stream_conversation_sessions(spark, root, scratch_root(spark, "stream_conversation_sessions"))
+    return streams.stream_conversation_sessions(spark, read_telemetry(spark, root).root, scratch_root(spark, "stream_conversation_sessions"))
 
 
 def stream_intake_ingest(spark: SparkSession, root: str) -> DataFrame:
     t = read_telemetry(spark, root)
-    return streams.stream_intake_ingest(spark, root, t.message, scratch_root(spark, "stream_intake_ingest"))
+    return streams.stream_intake_ingest(spark, t.root, t.message, scratch_root(spark, "stream_intake_ingest"))
 
 
 def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return streams.late_arrivals(read_telemetry(spark, root).message)
 
 
-def content_search(spark: SparkSession, root: str) -> DataFrame:
-    return text.content_search(read_telemetry(spark, root))
-
-
-def title_word_counts(spark: SparkSession, root: str) -> DataFrame:
-    return text.title_word_counts(read_telemetry(spark, root))
-
-
-def duplicate_content_groups(spark: SparkSession, root: str) -> DataFrame:
-    return text.duplicate_content_groups(read_telemetry(spark, root))
-
-
-def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
-    return text.near_duplicate_titles(read_telemetry(spark, root))
-
-
-def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_daily_active_users(read_telemetry(spark, root))
-
-
-def approx_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_latency_percentiles(read_telemetry(spark, root))
-
-
-def approx_distinct_authors_by_model(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_distinct_authors_by_model(read_telemetry(spark, root))
-
-
-def approx_top_conversations(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_top_conversations(read_telemetry(spark, root))
-
-
-def sample_messages_by_model(spark: SparkSession, root: str) -> DataFrame:
-    return approx.sample_messages_by_model(read_telemetry(spark, root))
-
-
-def approx_conversation_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_conversation_length_quantiles(read_telemetry(spark, root))
-
-
-def user_interaction_components(spark: SparkSession, root: str) -> DataFrame:
-    return graph.user_interaction_components(read_telemetry(spark, root))
-
-
-def user_interaction_rank(spark: SparkSession, root: str) -> DataFrame:
-    return graph.user_interaction_rank(read_telemetry(spark, root))
-
-
-def latency_regression_fit(spark: SparkSession, root: str) -> DataFrame:
-    return models.latency_regression_fit(read_telemetry(spark, root))
-
-
-def latency_prediction(spark: SparkSession, root: str) -> DataFrame:
-    return models.latency_prediction(read_telemetry(spark, root))
-
-
-def usage_segments(spark: SparkSession, root: str) -> DataFrame:
-    return models.usage_segments(read_telemetry(spark, root))
-
-
-def churn_risk_scores(spark: SparkSession, root: str) -> DataFrame:
-    return models.churn_risk_scores(read_telemetry(spark, root))
-
-
-def title_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return models.title_topic_clusters(read_telemetry(spark, root))
-
-
-def daily_message_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return models.daily_message_forecast(read_telemetry(spark, root))
+content_search = over_tables(text.content_search)
+title_word_counts = over_tables(text.title_word_counts)
+duplicate_content_groups = over_tables(text.duplicate_content_groups)
+near_duplicate_titles = over_tables(text.near_duplicate_titles)
+approx_daily_active_users = over_tables(approx.approx_daily_active_users)
+approx_latency_percentiles = over_tables(approx.approx_latency_percentiles)
+approx_distinct_authors_by_model = over_tables(approx.approx_distinct_authors_by_model)
+approx_top_conversations = over_tables(approx.approx_top_conversations)
+sample_messages_by_model = over_tables(approx.sample_messages_by_model)
+approx_conversation_length_quantiles = over_tables(approx.approx_conversation_length_quantiles)
+user_interaction_components = over_tables(graph.user_interaction_components)
+user_interaction_rank = over_tables(graph.user_interaction_rank)
+latency_regression_fit = over_tables(models.latency_regression_fit)
+latency_prediction = over_tables(models.latency_prediction)
+usage_segments = over_tables(models.usage_segments)
+churn_risk_scores = over_tables(models.churn_risk_scores)
+title_topic_clusters = over_tables(models.title_topic_clusters)
+daily_message_forecast = over_tables(models.daily_message_forecast)
 
 
 def conversation_model_switches(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ QUANTILES = [0.5, 0.9, 0.99]
 
 def approx_daily_active_users(t: Telemetry, as_of=DEFAULT_AS_OF, days: int = 14) -> DataFrame:
     """Daily active users of the window, estimated with HyperLogLog++."""
-    m = t.canonical_message().where((F.col("created_at") >= window_start(as_of, days)) & (norm_role() == "user"))
+    m = t.canonical_message(since=window_start(as_of, days)).where(norm_role() == "user")
     return m.groupBy(F.to_date("created_at").alias("day")).agg(
         F.approx_count_distinct("author_user_id", RSD).alias("active_users")
     )

@@ -1,10 +1,10 @@
 """Conversation-level analytics.
 
 Ordering problems inside a conversation (gaps between turns, the prompt an
-answer responds to) are solved per (conversation, day): the busiest
-conversation holds about a tenth of all rows, but only a bounded share of any
-one day.  Day boundaries are stitched with a window over one row per
-(conversation, day), whose count per conversation the calendar bounds.
+answer responds to) are solved in runs: the turns are range-partitioned by
+conversation and time, so that the busiest conversation, with about a tenth of
+all rows, spreads over many runs.  Their edges are stitched with a window over
+one row per (conversation, run).
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chatlens.functions.canonical import norm_role, seconds_between
 from chatlens.functions.grouping import nearest_rank, top_k_per_group
 from chatlens.operators.reports import CANONICAL_CTES
+from chatlens.session import stored
 from chatlens.sources.telemetry import Telemetry
 
 
@@ -82,18 +83,24 @@ SELECT messages, count(*) AS conversations FROM n GROUP BY messages
 """
 
 
+def _in_runs(turns: DataFrame) -> DataFrame:
+    """The turns, written in runs of (conversation_id, created_at, id) order
+    that the column ``run`` numbers.  A run is a partition of that order."""
+    ranged = turns.repartitionByRange("conversation_id", "created_at", "id")
+    return stored(ranged.withColumn("run", F.spark_partition_id()), "turns")
+
+
 def _turn_gaps(msgs: DataFrame) -> DataFrame:
     """(conversation_id, gap seconds) between consecutive turns ordered by
-    (created_at, id), computed per (conversation, day) and stitched across
-    days."""
-    m = msgs.select("conversation_id", "id", "created_at", F.to_date("created_at").alias("_day"))
-    w_day = Window.partitionBy("conversation_id", "_day").orderBy("created_at", "id")
+    (created_at, id), computed within runs and stitched across them."""
+    m = _in_runs(msgs.select("conversation_id", "id", "created_at"))
+    w_run = Window.partitionBy("conversation_id", "run").orderBy("created_at", "id")
     inner = m.select(
-        "conversation_id", seconds_between(F.col("created_at"), F.lag("created_at").over(w_day)).alias("gap")
+        "conversation_id", seconds_between(F.col("created_at"), F.lag("created_at").over(w_run)).alias("gap")
     ).where(F.col("gap").isNotNull())
-    days = m.groupBy("conversation_id", "_day").agg(F.min("created_at").alias("_first"), F.max("created_at").alias("_last"))
-    w_conv = Window.partitionBy("conversation_id").orderBy("_day")
-    across = days.select(
+    runs = m.groupBy("conversation_id", "run").agg(F.min("created_at").alias("_first"), F.max("created_at").alias("_last"))
+    w_conv = Window.partitionBy("conversation_id").orderBy("run")
+    across = runs.select(
         "conversation_id", seconds_between(F.col("_first"), F.lag("_last").over(w_conv)).alias("gap")
     ).where(F.col("gap").isNotNull())
     return inner.unionByName(across)
@@ -224,19 +231,17 @@ def assistant_response_gaps(t: Telemetry) -> DataFrame:
     """For each assistant turn: the latest earlier user turn of the same
     conversation (by time, then id) and the seconds between them.
 
-    The lookup runs per (conversation, day); an answer whose prompt lies on an
-    earlier day takes the last user turn carried forward over the days."""
-    m = t.canonical_message().select(
-        "id", "conversation_id", norm_role().alias("role"), "created_at", "latency_ms", F.to_date("created_at").alias("_day")
-    ).where(F.col("role").isin("user", "assistant"))
+    The lookup runs within runs of turns; an answer whose prompt lies in an
+    earlier run takes the last user turn carried forward over the runs."""
+    turns = t.canonical_message().select("id", "conversation_id", norm_role().alias("role"), "created_at", "latency_ms")
+    m = _in_runs(turns.where(F.col("role").isin("user", "assistant")))
     user_key = F.when(F.col("role") == "user", F.struct("created_at", "id"))
-    w_day = Window.partitionBy("conversation_id", "_day").orderBy("created_at", "id").rowsBetween(Window.unboundedPreceding, -1)
-    in_day = m.withColumn("_p", F.last(user_key, ignorenulls=True).over(w_day)).where(F.col("role") == "assistant")
-    day_last = m.where(F.col("role") == "user").groupBy("conversation_id", "_day").agg(F.max(F.struct("created_at", "id")).alias("_u"))
-    all_days = m.select("conversation_id", "_day").distinct().join(day_last, ["conversation_id", "_day"], "left")
-    w_days = Window.partitionBy("conversation_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = all_days.select("conversation_id", "_day", F.last("_u", ignorenulls=True).over(w_days).alias("_prev"))
-    joined = in_day.join(carried, ["conversation_id", "_day"], "left")
+    w_run = Window.partitionBy("conversation_id", "run").orderBy("created_at", "id").rowsBetween(Window.unboundedPreceding, -1)
+    in_run = m.withColumn("_p", F.last(user_key, ignorenulls=True).over(w_run)).where(F.col("role") == "assistant")
+    runs = m.groupBy("conversation_id", "run").agg(F.max(user_key).alias("_u"))
+    w_runs = Window.partitionBy("conversation_id").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    carried = runs.select("conversation_id", "run", F.last("_u", ignorenulls=True).over(w_runs).alias("_prev"))
+    joined = in_run.join(carried, ["conversation_id", "run"], "left")
     prompt = F.coalesce(F.col("_p"), F.col("_prev"))
     return joined.select(
         "id",

@@ -40,9 +40,9 @@ def daily_active_users(t: Telemetry, as_of=DEFAULT_AS_OF, days: int = 14) -> Dat
     Days without user messages get no row; a day whose user messages all lack
     an author gets 0.
     """
-    m = t.canonical_message()
+    m = t.canonical_message(since=window_start(as_of, days))
     return (
-        m.where((F.col("created_at") >= window_start(as_of, days)) & (norm_role() == "user"))
+        m.where(norm_role() == "user")
         .groupBy(F.to_date("created_at").alias("day"))
         .agg(F.count_distinct("author_user_id").alias("active_users"))
         .orderBy(F.desc("day"))
@@ -71,7 +71,7 @@ def _per_conversation(messages: DataFrame) -> DataFrame:
 def model_usage(t: Telemetry, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Every model with its recent message count, mean latency (0 decimals) and
     mean total tokens (1 decimal); idle models show 0 and nulls."""
-    recent = t.canonical_message().where(F.col("created_at") >= window_start(as_of, days))
+    recent = t.canonical_message(since=window_start(as_of, days))
     per_conv = _per_conversation(recent)
     conv = t.canonical_conversation().select(F.col("id").alias("conversation_id"), "model_id")
     per_model = (
@@ -121,7 +121,7 @@ def country_leaderboard(
     t: Telemetry, as_of=DEFAULT_AS_OF, days: int = 30, min_messages: int = 1000, limit: int = 20
 ) -> DataFrame:
     """Owner countries by recent message volume, above a strict threshold."""
-    recent = t.canonical_message().where(F.col("created_at") >= window_start(as_of, days))
+    recent = t.canonical_message(since=window_start(as_of, days))
     owners = _owner_counts(t, recent)
     users = t.canonical_user().where(F.col("country").isNotNull()).select(
         F.col("id").alias("user_id"), F.upper("country").alias("country")
@@ -153,9 +153,7 @@ def power_users(
 ) -> DataFrame:
     """Owners whose conversations received more than ``min_messages`` recent
     user-role messages (whoever wrote them), with the latest one's time."""
-    recent = t.canonical_message().where(
-        (F.col("created_at") >= window_start(as_of, days)) & (norm_role() == "user")
-    )
+    recent = t.canonical_message(since=window_start(as_of, days)).where(norm_role() == "user")
     owners = _owner_counts(t, recent).where(F.col("n") > min_messages)
     users = t.canonical_user().select(F.col("id").alias("user_id"), "full_name", "email")
     return (
@@ -187,7 +185,7 @@ LIMIT 50
 def slowest_conversations(t: Telemetry, as_of=DEFAULT_AS_OF, days: int = 7, limit: int = 20) -> DataFrame:
     """Conversations with the highest rounded mean latency over the window,
     among those whose owner and model both exist."""
-    recent = t.canonical_message().where(F.col("created_at") >= window_start(as_of, days))
+    recent = t.canonical_message(since=window_start(as_of, days))
     per_conv = _per_conversation(recent)
     conv = t.canonical_conversation().select(
         F.col("id").alias("conversation_id"), "user_id", "model_id"

@@ -192,7 +192,7 @@ FROM j GROUP BY ROLLUP (provider, month, model)
 def country_model_matrix(t: Telemetry, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Recent messages per owner country, one column per model id 1..8 and a
     total over all models."""
-    recent = t.canonical_message().where(F.col("created_at") >= window_start(as_of, days))
+    recent = t.canonical_message(since=window_start(as_of, days))
     per = recent.groupBy("conversation_id").agg(F.count(F.lit(1)).alias("n"))
     users = t.canonical_user().select(F.col("id").alias("user_id"), F.upper(F.trim("country")).alias("country"))
     joined = per.join(_conv(t, "user_id", "model_id"), "conversation_id").join(users, "user_id")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.plans.tables import mark_published, new_version, write_month_layout
+from chatlens.plans.tables import write_month_layout
 from chatlens.sources import generate as G
+from chatlens.sources.versions import mark_published, new_version
 
 
 def seed_chat_dataset(

@@ -8,55 +8,18 @@ previous version current.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens import schema as S
-from chatlens.functions.canonical import as_date, norm_role
+from chatlens.functions.canonical import as_date, messages_between, norm_role
+from chatlens.sources.versions import current_version, mark_published, new_version
 
-PUBLISHED_MARKER = "_PUBLISHED"
 # Ordinals of declared NOT NULL columns (column names could trip the catalog's
 # redaction of values that look like credentials, such as "token_in").
 NOT_NULL_PROPERTY = "chatlens.not_null_ordinals"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def new_version(root: str) -> str:
-    """A fresh version folder under ``root``; names sort by creation time."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{root.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def mark_published(spark: SparkSession, version: str) -> None:
-    """Make ``version`` current; call only after all of its writes committed."""
-    p, fs = _fs(spark, f"{version}/{PUBLISHED_MARKER}")
-    fs.create(p, True).close()
-
-
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The newest published version folder under ``root``, if any."""
-    p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        return None
-    names = sorted(
-        (s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith("v-")),
-        reverse=True,
-    )
-    for name in names:
-        marker, _ = _fs(spark, f"{root.rstrip('/')}/{name}/{PUBLISHED_MARKER}")
-        if fs.exists(marker):
-            return f"{root.rstrip('/')}/{name}"
-    return None
-
-
 # ---------------------------------------------------------------- schema
 
 
@@ -167,20 +130,14 @@ def write_month_layout(df: DataFrame, path: str, tasks: int) -> None:
 OPTIMIZE_MESSAGE_LAYOUT_SQL = "SELECT * FROM chat_message"
 
 
-def read_message_layout(spark: SparkSession, root: str, since=None) -> DataFrame:
-    """The current month-partitioned message table; with ``since`` (a date or
-    timestamp) only rows at or after it, reading only the months it spans."""
+def read_message_layout(spark: SparkSession, root: str, since=None, until=None) -> DataFrame:
+    """The current month-partitioned message table; with bounds (dates) only
+    rows from ``since`` on and before ``until``, reading only their months."""
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no published message layout under {root}")
-    df = spark.read.parquet(version)
-    if since is not None:
-        start = as_date(since)
-        df = df.where(
-            (F.col("month") >= F.lit(start.replace(day=1)))
-            & (F.col("created_at") >= F.lit(f"{start.isoformat()} 00:00:00").cast("timestamp_ntz"))
-        )
-    return df
+    midnight = lambda day: None if day is None else F.lit(f"{as_date(day).isoformat()} 00:00:00").cast("timestamp_ntz")
+    return messages_between(spark.read.parquet(version), midnight(since), midnight(until))
 
 
 # ---------------------------------------------------------------- export

@@ -11,12 +11,13 @@ Words and sentences are drawn from all distinct ones of a text table.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens import schema as S
+from chatlens.functions.canonical import as_date
 from chatlens.functions.ids import dense_ids
 from chatlens.session import stored
 
@@ -48,7 +49,7 @@ class SeedConfig:
     messages: int = 2_000_000
     seed: int = 424242
     span_days: int = 365
-    as_of: dt.date = field(default=dt.date(2026, 1, 1))
+    as_of: dt.date | str | None = dt.date(2026, 1, 1)
     rows_per_partition: int = 1_000_000
 
 
@@ -64,7 +65,7 @@ def draw_int(cfg: SeedConfig, tag: str, lo: int, hi: int, *cols: Column) -> Colu
 
 def draw_time(cfg: SeedConfig, tag: str, *cols: Column) -> Column:
     """Whole-second time within [as_of - span_days, as_of] (as_of at midnight)."""
-    anchor = F.lit(f"{cfg.as_of.isoformat()} 00:00:00").cast("timestamp_ntz")
+    anchor = F.lit(f"{as_date(cfg.as_of).isoformat()} 00:00:00").cast("timestamp_ntz")
     back = F.pmod(draw(cfg, tag, *cols), F.lit(cfg.span_days * 86_400 + 1))
     return F.timestamp_add("SECOND", -back, anchor)
 

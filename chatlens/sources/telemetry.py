@@ -9,9 +9,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from chatlens import schema as S
+from chatlens.functions.canonical import canonical_conversations, canonical_messages, canonical_users, messages_between
+from chatlens.sources.versions import current_version
 
 
 TABLE_ATTRIBUTES = {
@@ -66,23 +68,17 @@ class Telemetry:
         """A table of the bundle by its stored name."""
         return getattr(self, TABLE_ATTRIBUTES[name])
 
-    def canonical_message(self, with_content: bool = False) -> DataFrame:
-        """Messages with exact repeats once and conflicting ids dropped
-        (see :func:`chatlens.functions.canonical.canonical_messages`)."""
-        from chatlens.functions.canonical import canonical_messages
-
-        return canonical_messages(self.message, with_content)
+    def canonical_message(self, with_content: bool = False, since: Column | None = None) -> DataFrame:
+        """Messages with exact repeats once and conflicting ids dropped, from
+        ``since`` on (see :func:`chatlens.functions.canonical.canonical_messages`)."""
+        return canonical_messages(self.message, with_content, since)
 
     def canonical_user(self) -> DataFrame:
         """Users with exact repeats once and conflicting ids dropped."""
-        from chatlens.functions.canonical import canonical_users
-
         return canonical_users(self.user)
 
     def canonical_conversation(self) -> DataFrame:
         """Conversations with exact repeats once."""
-        from chatlens.functions.canonical import canonical_conversations
-
         return canonical_conversations(self.conversation)
 
     def materialized(self) -> "Telemetry":
@@ -99,8 +95,9 @@ class Telemetry:
 
 
 def read_telemetry(spark: SparkSession, root: str) -> Telemetry:
-    """Open the telemetry tables stored as Parquet under ``root``."""
-    return Telemetry(spark, root)
+    """Open the telemetry tables stored as Parquet under ``root``: the newest
+    published version if ``root`` holds versions of a dataset."""
+    return Telemetry(spark, current_version(spark, root) or root)
 
 
 class Materialized(Telemetry):
@@ -122,10 +119,10 @@ class Materialized(Telemetry):
     def _conversations(self) -> DataFrame:
         return self._source.canonical_conversation().checkpoint(eager=True)
 
-    def canonical_message(self, with_content: bool = False) -> DataFrame:
+    def canonical_message(self, with_content: bool = False, since: Column | None = None) -> DataFrame:
         if with_content:
-            return self._source.canonical_message(with_content=True)
-        return self._messages
+            return self._source.canonical_message(True, since)
+        return messages_between(self._messages, since)
 
     def canonical_user(self) -> DataFrame:
         return self._users

@@ -162,6 +162,38 @@ def test_estimates_within_bounds(odd, raw):
     top = approx.approx_top_conversations(t).collect()
     counts = collections.Counter(m[1] for m in raw[0])
     assert all(r.messages == counts[r.conversation_id] for r in top)
-    lat = approx.approx_latency_percentiles(t).collect()
-    assert lat and all(r.p50_ms <= r.p90_ms <= r.p99_ms for r in lat)
     assert dt.date(2025, 12, 18) <= min(exact)
+
+
+def within_rank(values, shares, estimates, error=0.01):
+    """Every estimate is one of the values, at the rank its share asks for."""
+    n = len(values)
+    return all(
+        e in values and sum(v < e for v in values) <= (q + error) * n and sum(v <= e for v in values) >= (q - error) * n
+        for q, e in zip(shares, estimates)
+    )
+
+
+def test_estimates_by_model_within_bounds(odd):
+    t, _ = odd
+    model_of = {r.id: r.model_id for r in t.canonical_conversation().collect()}
+    messages = [m for m in t.canonical_message().collect() if m.conversation_id in model_of]
+    latencies, authors, lengths = (collections.defaultdict(list) for _ in range(3))
+    counts = collections.Counter(m.conversation_id for m in messages)
+    for conversation, model in model_of.items():
+        lengths[model].append(counts[conversation])
+    for m in messages:
+        if m.latency_ms is not None and 0 <= m.latency_ms <= 4294967295:
+            latencies[model_of[m.conversation_id]].append(m.latency_ms)
+        if m.role.strip().lower() == "user" and m.author_user_id is not None:
+            authors[m.created_at.date().replace(day=1), model_of[m.conversation_id]].append(m.author_user_id)
+    shares = [0.5, 0.9, 0.99]
+    found = {r.model_id: r for r in approx.approx_latency_percentiles(t).collect()}
+    assert found.keys() == latencies.keys()
+    assert all(r.messages == len(latencies[k]) and within_rank(latencies[k], shares, r[2:]) for k, r in found.items())
+    found = {r.model_id: r for r in approx.approx_conversation_length_quantiles(t).collect()}
+    assert found.keys() == lengths.keys()
+    assert all(r.conversations == len(lengths[k]) and within_rank(lengths[k], shares, r[2:]) for k, r in found.items())
+    found = {(r.month, r.model_id): r.authors for r in approx.approx_distinct_authors_by_model(t).collect()}
+    exact = {k: len(set(v)) for k, v in authors.items()}
+    assert found.keys() == exact.keys() and all(abs(found[k] - n) <= 0.05 * n + 1 for k, n in exact.items())
