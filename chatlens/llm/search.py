@@ -3,8 +3,11 @@
 Each shard of documents has an inverted index.  Its documents are numbered in blocks,
 and for every word the index knows the most that the word can add to a score in each
 block.  A query visits blocks by the sum of these bounds and stops as soon as no
-block left can reach its k-th best score.  Shards use the statistics of the whole
-corpus, so merging their results is exact.
+block left can reach its k-th best score.  Once the best blocks have set that score,
+the bounds are tightened: what rare words add is summed for each document, and only
+frequent words still count by their block maxima.  A task carries the k-th best score
+from shard to shard.  Shards use the statistics of the whole corpus, so merging their
+results is exact.
 """
 
 from __future__ import annotations
@@ -33,24 +36,30 @@ def _ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
 
 
 def _index_row(ids: list[np.ndarray], texts: list[pa.Array]) -> list[bytes]:
-    hashes, docs, lengths, done = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
-    for column in texts:
-        data, offsets = text_bytes(column)
-        for low, high in slices(offsets):
-            part, bounds = LOWER[data[offsets[low] : offsets[high]]], offsets[low : high + 1] - offsets[low]
-            words = split_words(part, bounds, ALNUM)
-            hashes.append(word_hashes(part, words.starts, words.ends))
-            lengths.append(np.diff(words.first))
-            docs.append(done + np.repeat(np.arange(high - low), lengths[-1]))
-            done += high - low
+    """An inverted index; empties the lists.  Documents are numbered by length, as the
+    bounds of a block are closest when its documents are of like length."""
+    own, text = np.concatenate(ids), pa.concat_arrays(texts)
+    ids.clear(), texts.clear()
+    order = np.argsort(np.diff(text_bytes(text)[1]), kind="stable")
+    own, text = own[order], text.take(pa.array(order))
+    data, offsets = text_bytes(text)
+    hashes, docs, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for low, high in slices(offsets):
+        part, bounds = LOWER[data[offsets[low] : offsets[high]]], offsets[low : high + 1] - offsets[low]
+        words = split_words(part, bounds, ALNUM)
+        hashes.append(word_hashes(part, words.starts, words.ends))
+        lengths.append(np.diff(words.first))
+        docs.append(np.repeat(np.arange(low, high, dtype=np.int32), lengths[-1]))
     word, doc = np.concatenate(hashes), np.concatenate(docs)
+    del text, data, hashes, docs
     order = np.argsort(word, kind="stable")  # documents stay in order
     word, doc = word[order], doc[order]
+    del order
     fresh = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (doc[1:] != doc[:-1])])[: len(word)])
     counts = np.diff(np.append(fresh, len(word)))
     word, doc = word[fresh], doc[fresh]
     first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]])[: len(word)])
-    parts = (np.concatenate(ids), np.concatenate(lengths).astype(np.int32), word[first], np.append(first, len(word)).astype(np.int64), doc.astype(np.int32), counts.astype(np.int32))
+    parts = (own, np.concatenate(lengths).astype(np.int32), word[first], np.append(first, len(word)).astype(np.int64), doc.astype(np.int32), counts.astype(np.int32))
     return [x.tobytes() for x in parts]
 
 
@@ -71,11 +80,11 @@ def build_index(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFra
                 high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + shard_bytes - held, "right")) - 1)
                 high = min(high, batch.num_rows)
                 ids.append(batch.column("doc_id").to_numpy()[low:high])
-                texts.append(batch.column("text").slice(low, high - low))
+                texts.append(batch.column("text").slice(low, high - low).cast(pa.large_string()))
                 held, low = held + int(offsets[high] - offsets[low]), high
                 if held >= shard_bytes or low < batch.num_rows:
                     yield flush()
-                    ids, texts, held = [], [], 0
+                    held = 0
         if ids:
             yield flush()
 
@@ -107,31 +116,52 @@ class Shard:
         self.run_of = np.searchsorted(self.runs, first)
         self.block = blocks[self.runs[:-1]] if len(blocks) else np.zeros(0, np.int32)
         self.most = np.maximum.reduceat(self.gains, self.runs[:-1]) if len(blocks) else np.zeros(0)
+        self.top = np.maximum.reduceat(self.most, self.run_of[:-1]) if len(blocks) else np.zeros(0)
 
-    def best(self, words: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k best documents for some of the shard's words; equal scores go to smaller ids."""
+    def _block_bounds(self, words: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The most that the words can add up to in each block."""
+        low, high = self.run_of[words], self.run_of[words + 1]
+        runs = _ranges(low, high)
+        return np.bincount(self.block[runs], np.repeat(weights, high - low) * self.most[runs], minlength=-(-len(self.ids) // BLOCK))
+
+    def _tight_bounds(self, words: np.ndarray, weights: np.ndarray, least: float) -> np.ndarray:
+        """Bounds of the blocks in which only words that add up to less than half of ``least`` count by block maxima."""
+        order = np.argsort(weights, kind="stable")
+        light = np.searchsorted(np.cumsum((weights * self.top[words])[order]), least / 2)
+        heavy, light = order[light:], order[:light]
+        low, high = self.runs[self.run_of[words[heavy]]], self.runs[self.run_of[words[heavy] + 1]]
+        places = _ranges(low, high)
+        exact = np.bincount(self.docs[places], np.repeat(weights[heavy], high - low) * self.gains[places], minlength=len(self.ids))
+        return np.maximum.reduceat(exact, np.arange(0, len(exact), BLOCK)) + self._block_bounds(words[light], weights[light])
+
+    def best(self, words: np.ndarray, weights: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """The k best documents for some of the shard's words, of those that score ``least``
+        or more; equal scores go to smaller ids."""
         low, high = self.run_of[words], self.run_of[words + 1]
         runs, weight = _ranges(low, high), np.repeat(weights, high - low)
-        bound = np.bincount(self.block[runs], weight * self.most[runs], minlength=-(-len(self.ids) // BLOCK)) * (1 + 1e-9)
-        order = np.argsort(-bound, kind="stable")
-        order = order[: np.searchsorted(-bound[order], 0)]
-        ids, scores, done, step = np.zeros(0, np.int64), np.zeros(0), 0, 4
-        chosen = np.zeros(len(bound), bool)
-        while done < len(order) and (len(ids) < k or bound[order[done]] >= scores[-1]):
-            now = order[done : done + step]
-            if len(ids) == k:
-                now = now[bound[now] >= scores[-1]]
-            chosen[:] = False
+        slack = 1 + 1e-9  # for sums in another order
+        bound = self._block_bounds(words, weights) * slack
+        ids, scores, step, tight = np.zeros(0, np.int64), np.zeros(0), 4, False
+        while True:
+            if least and not tight:
+                bound, tight = np.minimum(bound, self._tight_bounds(words, weights, least) * slack), True
+            left = np.flatnonzero((bound > 0) & (bound >= least))
+            if not len(left):
+                return ids, scores
+            now = left[np.argsort(-bound[left], kind="stable")[:step]]
+            chosen = np.zeros(len(bound), bool)
             chosen[now] = True
             own = np.flatnonzero(chosen[self.block[runs]])
             start, end = self.runs[runs[own]], self.runs[runs[own] + 1]
             places = _ranges(start, end)
-            total = np.bincount(self.docs[places], np.repeat(weight[own], end - start) * self.gains[places], minlength=0)
-            hit = np.flatnonzero(total)
+            total = np.bincount(self.docs[places], np.repeat(weight[own], end - start) * self.gains[places])
+            hit = np.flatnonzero((total > 0) & (total >= least))
             ids, scores = np.concatenate([ids, self.ids[hit]]), np.concatenate([scores, total[hit]])
             top = np.lexsort((ids, -scores))[:k]
-            ids, scores, done, step = ids[top], scores[top], done + len(now), step * 4
-        return ids, scores
+            ids, scores, step = ids[top], scores[top], step * 4
+            bound[now] = 0
+            if len(ids) == k:
+                least = scores[-1]
 
 
 def _search(index: DataFrame, queries: Queries, k: int, mean_length: float) -> DataFrame:
@@ -139,6 +169,7 @@ def _search(index: DataFrame, queries: Queries, k: int, mean_length: float) -> D
 
     def run(batches):
         q = shared.value
+        reached = np.zeros((len(q.ids), k))  # the best scores so far, in rising order
         for batch in batches:
             for row in batch.to_pylist():
                 shard = Shard(row, mean_length)
@@ -150,7 +181,8 @@ def _search(index: DataFrame, queries: Queries, k: int, mean_length: float) -> D
                 for i in range(len(q.ids)):
                     own = q.at[q.first[i] : q.first[i + 1]]
                     own = own[known[own]]
-                    ids, scores = shard.best(place[own], q.weights[own], k)
+                    ids, scores = shard.best(place[own], q.weights[own], k, reached[i, 0])
+                    reached[i] = np.sort(np.concatenate([reached[i], scores]))[-k:]
                     found.append((np.full(len(ids), q.ids[i]), ids, scores))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["query_id", "doc_id", "score"])
 
