@@ -77,11 +77,15 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_model(documents: DataFrame, labels: DataFrame, sample: int = 6000) -> quality.AttentionModel:
-    """Fit the quality classifier on about ``sample`` documents of each label, outside the held-out part."""
+    """Fit the quality classifier on about ``sample`` documents of each label, outside the held-out part.
+
+    Its scores follow the shares that the labels have among all these documents.
+    """
     marks = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("mark"))
     rows = documents.select("doc_id", "text").where(fold(5) != 0).join(marks, "doc_id")
+    totals = {r[0]: r[1] for r in rows.groupBy("mark").count().collect()}
     rows = bounded_sample(rows, "doc_id", "mark", sample).select("text", "mark").collect()
-    return quality.train_model([r[0] for r in rows], [r[1] for r in rows])
+    return quality.train_model([r[0] for r in rows], [r[1] for r in rows], totals)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -105,8 +105,15 @@ class AttentionModel:
         return self.forward(features, counts)["score"] if len(counts) else np.zeros(0)
 
 
-def train_model(texts: list[str], labels: list[int], width: int = 16, epochs: int = 12, batch: int = 64, seed: int = 1) -> AttentionModel:
-    """Fit with Adam.  With labels of one kind only, every text gets about that label."""
+def train_model(
+    texts: list[str], labels: list[int], totals: dict[int, int] | None = None, width: int = 16, epochs: int = 12, batch: int = 64, seed: int = 1
+) -> AttentionModel:
+    """Fit with Adam.  With labels of one kind only, every text gets about that label.
+
+    ``totals`` counts each label where the texts were drawn from.  If one label was
+    drawn more densely than the other, the intercept makes up for it, so that a
+    score is a probability there and not in the sample.
+    """
     features, counts = passages(pa.array(texts, pa.string()))
     target = np.asarray(labels, np.float64)
     random = np.random.default_rng(seed)
@@ -129,6 +136,9 @@ def train_model(texts: list[str], labels: list[int], width: int = 16, epochs: in
             for k, g in model.gradient(features[chosen], counts[rows], target[rows]).items():
                 first[k], second[k] = 0.9 * first[k] + 0.1 * g, 0.999 * second[k] + 0.001 * g * g
                 weights[k] -= 0.01 * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.999**step)) + 1e-8)
+    drawn = {label: labels.count(label) for label in (0, 1)}
+    if totals and all(drawn.values()):
+        weights["d"] += np.log(totals[1] / drawn[1]) - np.log(totals[0] / drawn[0])
     return model
 
 

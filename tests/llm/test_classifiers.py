@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from chatlens.llm import contamination, language, licenses, quality
+from chatlens.llm import contamination, jobs, language, licenses, quality
 
 SYLLABLES = {"xx": ["ka", "lo", "mi", "tu"], "yy": ["sche", "ung", "ber", "zu"], "zz": ["é", "oi", "eau", "ment"]}
 
@@ -60,6 +60,16 @@ def test_quality_gradient_and_held_out(spark):
     assert quality.score_quality(rows.limit(0), model).collect() == []
 
 
+def test_quality_follows_label_shares_at_every_sample_size(spark):
+    draw = random.Random(3)
+    # Every text looks alike, so a score is the share of good labels: 80 %.
+    documents = spark.createDataFrame([(i, prose(draw, "xx", 40)) for i in range(1500)], "doc_id bigint, text string")
+    labels = spark.range(1500).selectExpr("id AS doc_id", "int(id % 5 > 0) AS quality")
+    for sample in (1500, 200):
+        model = jobs.quality_model(documents, labels, sample)
+        assert quality.score_quality(documents, model).agg(F.median("score")).first()[0] == pytest.approx(0.8, abs=0.1)
+
+
 def test_license_expressions():
     assert licenses.evaluate("MIT") == ({"mit"}, 0.1)
     assert licenses.evaluate("MIT OR GPL-3.0-only AND CC-BY-NC-4.0") == ({"mit", "gpl-3", "cc-by-nc"}, 0.1)  # and binds first
