@@ -98,3 +98,21 @@ def test_contamination(spark):
     assert texts[2][span.start : span.end] == ", ".join(item[3:18]).upper()
     assert contamination.find_contamination(documents, items.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
     assert contamination.find_contamination(documents.limit(0), items).collect() == []
+
+
+def test_contamination_by_a_benchmark_of_several_blocks(spark):
+    draw = random.Random(4)
+    texts = [prose(draw, "yy", 40) for _ in range(8)]
+    items = spark.createDataFrame([(f"i{i}", t) for i, t in enumerate(texts)] + [("i1", texts[0]), ("long", prose(draw, "zz", 400))], "item_id string, text string")
+    split = [t.split() for t in texts]
+    mixed = [
+        None,
+        " ".join(split[0][:20] + split[5][10:30] + ["é"] + split[7]),  # passages of several blocks side by side
+        " ".join(split[3][:15]),
+        prose(draw, "xx", 50),
+    ]
+    documents = spark.createDataFrame([(i, t) for i, t in enumerate(mixed)] + [(None, mixed[1]), (1, mixed[1])], "doc_id bigint, text string")
+    assert len(list(contamination.index_benchmark(items, block=600))) > 3
+    whole = contamination.find_contamination(documents, items).collect()
+    assert sorted(map(repr, contamination.find_contamination(documents, items, block=600).collect())) == sorted(map(repr, whole))
+    assert {r.n_hit for r in whole if r.text == mixed[1]} == {80} and len(whole) == 6
