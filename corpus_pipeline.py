@@ -6,7 +6,7 @@ written before the next one reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatlens.llm import contamination, jobs, personal, quality, similarity
@@ -26,11 +26,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share at least 0.8 of their word 5-grams, keep the one with the smallest id.
 
-    A document without words is in no group and stays.
+    One row stays of each group, also where rows repeat an id or have none; a
+    row with an id goes before those without.  A document without words is in no
+    group and stays.
     """
-    groups = similarity.join_similar(docs, width=5, percent=80)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))  # the same only for copies of a row
+    groups = similarity.join_similar(rows.select(F.col("_row").alias("doc_id"), "text"), width=5, percent=80)
+    groups = groups.withColumnRenamed("doc_id", "_row").distinct().join(rows.select("_row", "doc_id").distinct(), "_row")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row", "n_shingles")
+    first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select("first._row", "first.n_shingles")
+    copy = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    return rows.join(first, "_row").withColumn("_copy", copy).where("_copy = 1 or n_shingles = 0").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
