@@ -197,11 +197,11 @@ def _members(documents: DataFrame, wanted: DataFrame, width: int, ranks: np.ndar
             docs, at = chosen.column("doc_id"), 0
             for order, first, _ in _ordered_sets(chosen.column("text"), width, order_ranks):
                 rows = len(first) - 1
-                members = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array((order & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)))
+                members = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(order.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([docs.slice(at, rows), members], names=["doc_id", "members"])
                 at += rows
 
-    found = documents.withColumn("slot", slot).mapInArrow(run, "doc_id bigint, members array<int>")
+    found = documents.withColumn("slot", slot).mapInArrow(run, "doc_id bigint, members array<bigint>")
     return found.join(wanted, "doc_id").select("set_id", "members")
 
 

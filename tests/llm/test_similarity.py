@@ -76,6 +76,13 @@ def test_empty_table_and_repeated_rows(spark):
     assert sorted(tuple(r) for r in similarity.join_similar(twice).collect()) == [(0, 1, 0), (1, 2, 1), (1, 2, 1)]
 
 
+def test_long_texts_at_the_threshold_link(spark):
+    shared = " ".join(f"s{k}" for k in range(170_000))  # 170 of 200 thousand words are exactly 85 %
+    rows = [(name, shared + " " + " ".join(f"{name}x{k}" for k in range(15_000))) for name in (1, 2)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(tuple(r) for r in similarity.join_similar(documents, width=1).collect()) == [(1, 185_000, 1), (2, 185_000, 1)]
+
+
 def test_boundary_follows_the_lists():
     even = np.ones(1000, np.float32)
     skewed = even.copy()
