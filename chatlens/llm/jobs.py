@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm import contamination, language, licenses, likelihood, packing, personal, quality, search, secrets, similarity
+from chatlens.llm import contamination, language, licenses, likelihood, packing, personal, quality, search, secrets, similarity, tokenfiles
 from chatlens.llm.tagger import Tagger
 from chatlens.llm.buffers import bounded_sample
+from chatlens.session import scratch_root
 
 
 LEAST_QUALITY = 0.3
@@ -36,9 +37,14 @@ def document_languages(spark: SparkSession, root: str, sample: int = 1500) -> Da
     )
 
 
+def tokenizer_file() -> str:
+    """The tokenizer in ``$TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def pack_corpus(documents: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 4096 tokens of the tokenizer in ``$TOKENIZER_DIR``."""
-    return packing.pack_documents(documents, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Pack documents into sequences of 4096 tokens."""
+    return packing.pack_documents(documents, tokenizer_file())
 
 
 def document_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -144,3 +150,11 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under a model of word pairs."""
     scored = likelihood.score_texts(read_table(spark, root, "documents"), fold(10) != 0)
     return scored.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document's token ids stand in files of all of them, with a checksum of what was read there."""
+    path = scratch_root(spark, "token_files")
+    tokenfiles.write_token_files(read_table(spark, root, "documents"), path, tokenizer_file(), end=2)
+    found = tokenfiles.read_token_files(spark, path)
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

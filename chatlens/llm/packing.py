@@ -111,6 +111,13 @@ class WordTokenizer:
 _OPEN: dict[str, WordTokenizer] = {}
 
 
+def open_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file, opened once in each Python worker, which serves many tasks."""
+    if path not in _OPEN:
+        _OPEN[path] = WordTokenizer(path)
+    return _OPEN[path]
+
+
 def cut_documents(documents: DataFrame, tokenizer: str, end: int = 1, capacity: int = CAPACITY) -> DataFrame:
     """Tokenise ``documents(doc_id, text)`` and cut those of more than ``capacity`` ids.
 
@@ -120,11 +127,10 @@ def cut_documents(documents: DataFrame, tokenizer: str, end: int = 1, capacity:
     """
 
     def run(batches):
-        if tokenizer not in _OPEN:  # a Python worker serves many tasks
-            _OPEN[tokenizer] = WordTokenizer(tokenizer)
+        words = open_tokenizer(tokenizer)
         for batch in batches:
             rows = []
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), _OPEN[tokenizer].encode(batch.column("text"))):
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text"))):
                 ids = np.append(ids, end).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
