@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm import contamination, language, licenses, likelihood, packing, personal, quality, search, secrets, similarity, tokenfiles
+from chatlens.llm import contamination, language, licenses, likelihood, packing, personal, quality, search, secrets, similarity, tokenfiles, whitening
 from chatlens.llm.tagger import Tagger
 from chatlens.llm.buffers import bounded_sample
 from chatlens.session import scratch_root
@@ -158,3 +158,20 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
     tokenfiles.write_token_files(read_table(spark, root, "documents"), path, tokenizer_file(), end=2)
     found = tokenfiles.read_token_files(spark, path)
     return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The leading four whitened components of every usable embedding, a row each."""
+    embeddings = read_table(spark, root, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(embeddings)
+    explained = F.lit((model.variances / model.trace).tolist()).cast("array<double>")
+    rows = whitening.whiten(embeddings, model).where("whitened is not null")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(model.error).alias("identity_error"),
+    )
