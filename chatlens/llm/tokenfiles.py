@@ -16,19 +16,20 @@ from pyspark.sql import functions as F
 
 from chatlens.llm.grammar import compress, read_block
 from chatlens.llm.packing import open_tokenizer
-from chatlens.session import stored
+from chatlens.session import briefly_stored
 
 BLOCK = 1 << 21  # ids after which a block ends with the document
+FEW_BLOCKS = 1_000_000  # up to so many, 16 bytes for each are sent to all tasks
 _BLOCKS = pa.schema([("block", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("data", pa.binary())])
 
 
-def encode_documents(documents: DataFrame, tokenizer: str, end: int) -> DataFrame:
-    """``doc_id`` and ``ids``, little-endian 32-bit token ids with ``end`` after them, of every document."""
+def encode_documents(documents: DataFrame, tokenizer: str, end: int, kind: str = "<u4") -> DataFrame:
+    """``doc_id`` and ``ids``, the token ids of every document with ``end`` after them, as numbers of a numpy ``kind``."""
 
     def run(batches):
         words = open_tokenizer(tokenizer)
         for batch in batches:
-            ids = [np.append(own, end).astype("<u4").tobytes() for own in words.encode(batch.column("text"))]
+            ids = [np.append(own, end).astype(kind).tobytes() for own in words.encode(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, "doc_id bigint, ids binary")
@@ -42,6 +43,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end: int,
     order of a hash of their ids.  ``tokenizer`` is a file that all executors have.
     """
     base = open_tokenizer(tokenizer).tokenizer.get_vocab_size()
+    kind = "<u2" if base <= 1 << 16 else "<u4"
 
     def run(batches):
         number = TaskContext.get().partitionId() << 32
@@ -49,7 +51,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end: int,
         for batch in batches:
             for doc, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
                 documents.append(doc)
-                parts.append(np.frombuffer(ids.as_buffer(), "<u4"))
+                parts.append(np.frombuffer(ids.as_buffer(), kind))
                 size += len(parts[-1])
                 if size >= block:
                     yield _block(number, documents, parts, base)
@@ -58,9 +60,10 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end: int,
             yield _block(number, documents, parts, base)
 
     order = ["doc_id", F.xxhash64("ids")]
-    encoded = stored(encode_documents(documents, tokenizer, end), "token_ids")
-    blocks = encoded.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, "block bigint, n_tokens bigint, doc_ids array<bigint>, ends array<bigint>, data binary")
-    blocks.write.option("compression", "zstd").parquet(path)
+    schema = "block bigint, n_tokens bigint, doc_ids array<bigint>, ends array<bigint>, data binary"
+    with briefly_stored(encode_documents(documents, tokenizer, end, kind), "token_ids") as encoded:
+        blocks = encoded.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, schema)
+        blocks.write.option("compression", "zstd").parquet(path)
 
 
 def _block(number: int, documents: list[int | None], parts: list[np.ndarray], base: int) -> pa.RecordBatch:
@@ -88,5 +91,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # One row for each block of millions of ids.
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     firsts = blocks.select("block", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("first"))
+    if blocks.count() <= FEW_BLOCKS:
+        firsts = F.broadcast(firsts)
     documents = blocks.mapInArrow(run, "block bigint, doc_id bigint, place bigint, ids binary")
     return documents.join(firsts, "block").select("doc_id", (F.col("first") + F.col("place")).alias("start"), "ids")
