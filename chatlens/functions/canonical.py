@@ -16,6 +16,8 @@ from chatlens import schema as S
 
 NARROW_MESSAGE_COLUMNS = [c for c in S.MESSAGE_COLUMNS if c != "content"]
 
+#: Column of published message tables with the SHA-256 of the text.
+CONTENT_DIGEST = "content_sha256"
 
 #: Unicode white space.
 WHITE_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
@@ -53,36 +55,54 @@ def messages_between(message: DataFrame, since: Column | None = None, until: Col
     return message
 
 
-def canonical_messages(message: DataFrame, with_content: bool = False, since: Column | None = None) -> DataFrame:
+def content_digest(message: DataFrame) -> Column:
+    """A digest of the text: the stored one where the table has it, so that the text need not be read."""
+    return F.col(CONTENT_DIGEST) if CONTENT_DIGEST in message.columns else F.sha2("content", 256)
+
+
+def canonical_messages(
+    message: DataFrame, with_content: bool = False, since: Column | None = None, conversation: int | None = None
+) -> DataFrame:
     """chat_message with exact repeats once and conflicting ids dropped.
 
     Without ``with_content`` the result has every column but ``content``; the
     text still takes part in the comparison.  Extra columns of ``message`` that
     derive from its row are kept.
 
-    Ids that occur more than once are found from the id column alone.  Only
-    their rows are compared, through a digest of the text, and only they are
+    Ids that occur more than once are found from the id and time alone (and the
+    conversation, if one is asked for).  Those that differ in these conflict already.  Only the rows of the
+    others are compared, through a digest of the text, and only they are
     shuffled for it; all other rows go straight from a scan that skips the text.
 
-    With ``since`` the result holds only messages from then on.  Versions of
-    their ids are still looked for at all times, in the id and time columns.
+    With ``since`` the result holds only messages from then on, and with
+    ``conversation`` only those of one conversation.  As all versions left to
+    compare lie there too, no scan reads the text of other messages.
     """
-    extra = [c for c in message.columns if c not in S.MESSAGE_COLUMNS]
+    extra = [c for c in message.columns if c not in (*S.MESSAGE_COLUMNS, CONTENT_DIGEST)]
     columns = [*(S.MESSAGE_COLUMNS if with_content else NARROW_MESSAGE_COLUMNS), *extra]
-    repeated = message.groupBy("id").agg(F.count("*").alias("rows"), F.max("created_at").alias("latest")).where("rows > 1 or id is null")
+    wanted = messages_between(message, since)
+    place = ["created_at"] if conversation is None else ["created_at", "conversation_id"]
+    repeated = message.groupBy("id").agg(
+        F.count("*").alias("rows"),
+        *(f(c).alias(f"{name}_{c}") for c in place for name, f in (("known", F.count), ("low", F.min), ("high", F.max))),
+    ).where("rows > 1 or id is null")
     if since is not None:
-        repeated = repeated.where(F.col("latest") >= since)
-    repeated = repeated.select(F.col("id").alias("_id"))
+        repeated = repeated.where(F.col("high_created_at") >= since)
+    if conversation is not None:
+        wanted = wanted.where(F.col("conversation_id") == conversation)
+        repeated = repeated.where(F.lit(conversation).between(F.col("low_conversation_id"), F.col("high_conversation_id")))
+    alike = " and ".join(f"low_{c} <=> high_{c} and known_{c} in (0, rows)" for c in place)
+    repeated = repeated.select(F.col("id").alias("_id"), F.expr(alike).alias("_alike"))
     among = F.col("id").eqNullSafe(F.col("_id"))
-    once = messages_between(message, since).select(*columns).join(repeated, among, "left_anti")
-    version = F.struct(*NARROW_MESSAGE_COLUMNS, F.sha2("content", 256).alias("content_sha"))
-    again = message.join(repeated, among, "left_semi").select("id", version.alias("version"), F.struct(*columns).alias("row"))
+    once = wanted.select(*columns).join(repeated, among, "left_anti")
+    version = F.struct(*NARROW_MESSAGE_COLUMNS, content_digest(message).alias("content_sha"))
+    again = wanted.join(repeated.where("_alike or _id is null"), among, "left_semi")
+    again = again.select("id", version.alias("version"), F.struct(*columns).alias("row"))
     # Rows without an id are told apart by their version.
     again = again.groupBy("id", F.when(F.col("id").isNull(), F.col("version")).alias("own")).agg(
         F.min("version").alias("low"), F.max("version").alias("high"), F.first("row").alias("row")
     )
-    again = again.where(F.col("low").eqNullSafe(F.col("high"))).select("row.*")
-    return once.unionByName(again if since is None else again.where(F.col("created_at") >= since))
+    return once.unionByName(again.where(F.col("low").eqNullSafe(F.col("high"))).select("row.*"))
 
 
 def canonical_users(user: DataFrame) -> DataFrame:

@@ -229,8 +229,7 @@ def recent_messages(t: Telemetry, conv_id: int = 1, limit: int = 10, preview_cha
     ``limit`` rows.
     """
     newest = (
-        t.canonical_message(with_content=True)
-        .where(F.col("conversation_id") == F.lit(conv_id))
+        t.canonical_message(with_content=True, conversation=conv_id)
         .orderBy(F.desc("created_at"), F.desc("id"))
         .limit(limit)
     )

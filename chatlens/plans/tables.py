@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens import schema as S
-from chatlens.functions.canonical import as_date, messages_between, norm_role
+from chatlens.functions.canonical import CONTENT_DIGEST, as_date, content_digest, messages_between, norm_role
 from chatlens.sources.versions import current_version, mark_published, new_version
 
 # Ordinals of declared NOT NULL columns (column names could trip the catalog's
@@ -117,8 +117,9 @@ def optimize_message_layout(df: DataFrame, root: str, rows_per_task: int = 2_000
 
 def write_month_layout(df: DataFrame, path: str, tasks: int) -> None:
     """Write message rows to ``path`` partitioned by month of created_at and
-    sorted by (conversation_id, created_at) within each file."""
-    laid = df.withColumn("month", F.trunc(F.to_date("created_at"), "month"))
+    sorted by (conversation_id, created_at) within each file, with a digest of
+    the text for readers that only compare it."""
+    laid = df.withColumn(CONTENT_DIGEST, content_digest(df)).withColumn("month", F.trunc(F.to_date("created_at"), "month"))
     (
         laid.repartitionByRange(tasks, "month", "conversation_id", "created_at")
         .sortWithinPartitions("month", "conversation_id", "created_at")

@@ -10,9 +10,11 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chatlens import schema as S
-from chatlens.functions.canonical import canonical_conversations, canonical_messages, canonical_users, messages_between
+from chatlens.functions.canonical import CONTENT_DIGEST, canonical_conversations, canonical_messages, canonical_users, messages_between
 from chatlens.sources.versions import current_version
 
 
@@ -36,6 +38,7 @@ class Telemetry:
 
     spark: SparkSession
     root: str
+    published: bool = False
 
     def _read(self, name: str, struct) -> DataFrame:
         return self.spark.read.schema(S.readable(struct)).parquet(f"{self.root.rstrip('/')}/{name}.parquet")
@@ -58,6 +61,9 @@ class Telemetry:
 
     @cached_property
     def message(self) -> DataFrame:
+        """Messages; a published table may also have a digest of the text."""
+        if self.published and CONTENT_DIGEST in self.raw("chat_message").columns:
+            return self._read("chat_message", T.StructType([*S.MESSAGE.fields, T.StructField(CONTENT_DIGEST, T.StringType())]))
         return self._read("chat_message", S.MESSAGE)
 
     @cached_property
@@ -68,10 +74,13 @@ class Telemetry:
         """A table of the bundle by its stored name."""
         return getattr(self, TABLE_ATTRIBUTES[name])
 
-    def canonical_message(self, with_content: bool = False, since: Column | None = None) -> DataFrame:
+    def canonical_message(
+        self, with_content: bool = False, since: Column | None = None, conversation: int | None = None
+    ) -> DataFrame:
         """Messages with exact repeats once and conflicting ids dropped, from
-        ``since`` on (see :func:`chatlens.functions.canonical.canonical_messages`)."""
-        return canonical_messages(self.message, with_content, since)
+        ``since`` on or of one conversation
+        (see :func:`chatlens.functions.canonical.canonical_messages`)."""
+        return canonical_messages(self.message, with_content, since, conversation)
 
     def canonical_user(self) -> DataFrame:
         """Users with exact repeats once and conflicting ids dropped."""
@@ -97,7 +106,8 @@ class Telemetry:
 def read_telemetry(spark: SparkSession, root: str) -> Telemetry:
     """Open the telemetry tables stored as Parquet under ``root``: the newest
     published version if ``root`` holds versions of a dataset."""
-    return Telemetry(spark, current_version(spark, root) or root)
+    version = current_version(spark, root)
+    return Telemetry(spark, version or root, published=version is not None)
 
 
 class Materialized(Telemetry):
@@ -119,10 +129,13 @@ class Materialized(Telemetry):
     def _conversations(self) -> DataFrame:
         return self._source.canonical_conversation().checkpoint(eager=True)
 
-    def canonical_message(self, with_content: bool = False, since: Column | None = None) -> DataFrame:
+    def canonical_message(
+        self, with_content: bool = False, since: Column | None = None, conversation: int | None = None
+    ) -> DataFrame:
         if with_content:
-            return self._source.canonical_message(True, since)
-        return messages_between(self._messages, since)
+            return self._source.canonical_message(True, since, conversation)
+        messages = messages_between(self._messages, since)
+        return messages if conversation is None else messages.where(F.col("conversation_id") == conversation)
 
     def canonical_user(self) -> DataFrame:
         return self._users

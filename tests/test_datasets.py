@@ -44,6 +44,25 @@ def test_windows_skip_months(spark, published):
     assert "PartitionFilters: [isnotnull(month" in plan and "2025-12-01" in plan
 
 
+def scans_of(df, column: str) -> list[str]:
+    """The Parquet scans of a plan that read a column, with their filters."""
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    try:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        df.sparkSession.conf.unset("spark.sql.maxMetadataStringLength")
+    return [scan for scan in plan.split("FileScan parquet")[1:] if f"{column}:" in scan.split("ReadSchema:")[1].split(">")[0]]
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_text_is_read_only_where_it_counts(odd, spark, published, name):
+    asked = "EqualTo(conversation_id,1)" if name == "recent_messages" else "GreaterThanOrEqual(created_at,2025-12-"
+    scans = scans_of(getattr(reports, name)(odd[0]), "content")
+    assert scans and all(asked in scan for scan in scans)
+    # A published table has a digest for comparing texts.
+    assert name == "recent_messages" or not scans_of(getattr(jobs, name)(spark, published), "content")
+
+
 def test_window_drops_ids_with_versions_outside_it(spark):
     message = clean_bundle(spark).message
     row = list(message.where("id = 5").first())
