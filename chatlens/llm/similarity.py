@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.components import connected_components
 from chatlens.llm.buffers import INK, LOWER, mix, slices, split_words, text_bytes, window_hashes, word_hashes
-from chatlens.session import stored
+from chatlens.session import briefly_stored, stored
 
 WIDTH = 4
 PERCENT = 85
@@ -32,6 +32,7 @@ BLOCK = 1 << 15
 PARITY = 512  # bits of the summary that rules out most pairs
 LARGEST_LIGHT = 24
 SEEN = 1 << 23  # bits of the filter of documents whose sets are compared
+KEYS = 1 << 27  # bits of the filter of keys that more than one set has; a fuller one lets more rows pass, none too few
 
 
 def shingle_rows(column: pa.Array, width: int):
@@ -175,25 +176,56 @@ def summarise_sets(documents: DataFrame, width: int, percent: int, ranks: np.nda
     return documents.mapInArrow(run, SETS)
 
 
-def _members(documents: DataFrame, wanted: DataFrame, width: int, ranks: np.ndarray) -> DataFrame:
-    """The shingles of the documents in ``wanted``, one row for each set."""
-    spark = documents.sparkSession
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SEEN))
-    bits = wanted.select(slot.alias("slot")).groupBy(F.expr("bitmap_bucket_number(slot)").alias("part")).agg(
-        F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits")
+def _marks(values: DataFrame, bits: int) -> np.ndarray:
+    """A bit table in which every number of the column ``slot`` below ``bits`` is marked, packed into bytes."""
+    parts = values.groupBy(F.expr("bitmap_bucket_number(slot)").alias("part")).agg(
+        F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("own")
     )
-    filled = np.zeros(SEEN + 8 * 4096, np.uint8)
-    for part, own in bits.collect():  # at most SEEN bits, however many documents there are
+    filled = np.zeros(bits + 8 * 4096, bool)
+    for part, own in parts.toLocalIterator():  # at most ``bits`` bits in all, however many values there are
         start = (part - 1) * 32768 + 1 if part else 0
-        flags = np.unpackbits(np.frombuffer(own, np.uint8), bitorder="little")
+        flags = np.unpackbits(np.frombuffer(own, np.uint8), bitorder="little").astype(bool)
         filled[start : start + len(flags)] |= flags[: len(filled) - start]
-    shared = spark.sparkContext.broadcast((np.packbits(filled), ranks))
+    return np.packbits(filled)
+
+
+def _marked(table: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (table[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _shared_lists(sets: DataFrame) -> DataFrame:
+    """``key, place, set_id, n_shingles`` of the keys that more than one set has.
+
+    A bit table of those keys drops most others before their rows are shuffled.
+    """
+    both = sets.select("set_id", F.explode("keys").alias("key")).groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+    with briefly_stored(both.where("low <> high").select("key"), "shared_keys") as keys:
+        slot = F.expr(f"key & {KEYS - 1}")
+        shared = sets.sparkSession.sparkContext.broadcast(_marks(keys.select(slot.alias("slot")), KEYS))
+
+        def run(batches):
+            for batch in batches:
+                lists = batch.column("keys")
+                key = lists.flatten().to_numpy()
+                at = np.flatnonzero(_marked(shared.value, key & (KEYS - 1)))
+                row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))[at]
+                columns = [pa.array(key[at]), batch.column("places").flatten().take(pa.array(at))]
+                columns += [batch.column(c).take(pa.array(row)) for c in ("set_id", "n_shingles")]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "place", "set_id", "n_shingles"])
+
+        rows = sets.select("set_id", "n_shingles", "keys", "places").mapInArrow(run, "key bigint, place int, set_id bigint, n_shingles bigint")
+        return stored(rows.join(keys, "key", "left_semi").distinct(), "lists")
+
+
+def _members(documents: DataFrame, wanted: DataFrame, width: int, ranks: np.ndarray) -> DataFrame:
+    """The shingles of the documents in ``wanted``, one row for each set."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SEEN))
+    shared = documents.sparkSession.sparkContext.broadcast((_marks(wanted.select(slot.alias("slot")), SEEN), ranks))
 
     def run(batches):
         seen, order_ranks = shared.value
-        seen = np.unpackbits(seen)
         for batch in batches:
-            chosen = batch.filter(pa.array(seen[batch.column("slot").to_numpy()].astype(bool)))
+            chosen = batch.filter(pa.array(_marked(seen, batch.column("slot").to_numpy())))
             docs, at = chosen.column("doc_id"), 0
             for order, first, _ in _ordered_sets(chosen.column("text"), width, order_ranks):
                 rows = len(first) - 1
@@ -234,24 +266,20 @@ def join_similar(documents: DataFrame, width: int = WIDTH, percent: int = PERCEN
     cells = count_shingles(documents, width)
     typical = max(1.0, float(cells.mean()))
     ranks = np.clip(np.log2(np.maximum(1.0, cells / typical)) * 8, 0, 255).astype(np.uint8)
-    found = stored(summarise_sets(documents, width, percent, ranks, light_boundary(cells, percent)), "sets")
+    with briefly_stored(summarise_sets(documents, width, percent, ranks, light_boundary(cells, percent)), "sets") as whole:
+        found = stored(whole.select("doc_id", "set_id", "n_shingles", "parity"), "sets")
+        lists = _shared_lists(whole)
     sets = found.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")
     )
-    lists = found.select("set_id", "n_shingles", F.explode(F.arrays_zip("keys", "places")).alias("at")).select(
-        F.col("at.keys").alias("key"), F.col("at.places").alias("place"), "set_id", "n_shingles"
-    )
-    hubs = lists.groupBy("key").agg(
-        F.min(F.struct("place", "set_id", "n_shingles")).alias("hub"), F.min("set_id").alias("low"), F.max("set_id").alias("high")
-    )
-    lists = stored(lists.join(hubs.where("low <> high").select("key", "hub"), "key").distinct(), "lists")
 
     # Sizes must allow a link, and so must what is left of both sets from the shared shingle on.
     fits = lambda a, n_a, b, n_b: (
         f"100 * least({n_a}, {n_b}) >= {percent} * greatest({n_a}, {n_b}) and "
         f"{100 + percent} * least({n_a} - {a}, {n_b} - {b}) >= {percent} * ({n_a} + {n_b})"
     )
-    first = lists.where("set_id <> hub.set_id and " + fits("place", "n_shingles", "hub.place", "hub.n_shingles"))
+    hubs = lists.groupBy("key").agg(F.min(F.struct("place", "set_id", "n_shingles")).alias("hub"))
+    first = lists.join(hubs, "key").where("set_id <> hub.set_id and " + fits("place", "n_shingles", "hub.place", "hub.n_shingles"))
     pairs = first.select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
     links = stored(_similar(pairs, sets, documents, width, percent, ranks), "links")
 
