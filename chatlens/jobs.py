@@ -10,17 +10,19 @@ or ``python -m chatlens <job> <root> [name=value ...]``.
 from __future__ import annotations
 
 import functools
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlens import schema as S
-from chatlens.operators import activity, approx, audits, conversations, graph, models, quality, reports, requests, text, usage
-from chatlens.plans import ingest, seed, tables
+from chatlens.operators import activity, approx, audits, conversations, graph, models, quality, reports, requests, text, transcripts, usage
+from chatlens.plans import accounts, archive, facts, ingest, nightly, publish, seed, tables
 from chatlens.sources import generate
 from chatlens.streaming import jobs as streams
 from chatlens.session import scratch_root
 from chatlens.sources.telemetry import read_telemetry
+from chatlens.sources.versions import publish_tables
 
 
 def over_tables(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -243,3 +245,60 @@ def conversation_model_switches(spark: SparkSession, root: str) -> DataFrame:
 
 def model_request_reliability(spark: SparkSession, root: str) -> DataFrame:
     return requests.model_request_reliability(read_telemetry(spark, root).raw("chat_request"))
+
+
+def peak_concurrent_calls(spark: SparkSession, root: str) -> DataFrame:
+    return requests.peak_concurrent_calls(read_telemetry(spark, root).raw("chat_request"))
+
+
+def reconcile_call_log(spark: SparkSession, root: str) -> DataFrame:
+    t = read_telemetry(spark, root)
+    return requests.reconcile_call_log(t.raw("chat_request"), t.message)
+
+
+def into_dataset(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The job that publishes a changed dataset in ``target``, by default a new folder.
+
+    If ``target`` is the folder that holds the dataset's versions, readers go on
+    with the new one.  The other keyword arguments are those of the operator.
+    """
+
+    @functools.wraps(operator, assigned=("__name__", "__qualname__", "__doc__"))
+    def job(spark: SparkSession, root: str, target: str | None = None, **options) -> DataFrame:
+        return operator(read_telemetry(spark, root), target or scratch_root(spark, operator.__name__), **options)
+
+    return job
+
+
+erase_accounts = into_dataset(accounts.erase_accounts)
+merge_duplicate_accounts = into_dataset(accounts.merge_duplicate_accounts)
+archive_old_conversations = into_dataset(archive.archive_old_conversations)
+publish_consistent_dataset = into_dataset(publish.publish_consistent_dataset)
+nightly_refresh = into_dataset(nightly.nightly_refresh)
+build_message_facts = into_dataset(facts.build_message_facts)
+
+
+def conversation_transcripts(spark: SparkSession, root: str, target: str | None = None, page_size: int = 1000) -> DataFrame:
+    """Write all conversations as pages of turns; returns what was written."""
+    pages = transcripts.conversation_transcripts(read_telemetry(spark, root), page_size)
+    version = publish_tables(spark, target or scratch_root(spark, "conversation_transcripts"), {"transcripts": pages})
+    return spark.read.parquet(f"{version}/transcripts.parquet")
+
+
+def seed_and_report(spark: SparkSession, root: str, target: str | None = None, **volumes) -> DataFrame:
+    """Publish a synthetic dataset in ``target``, run the six standing reports over it and write their
+    results under ``target/reports``; returns the model usage report.  The other keyword arguments are
+    the fields of ``SeedConfig``."""
+    target = target or scratch_root(spark, "seed_and_report")
+    seed_chat_dataset(spark, root, target, **volumes)
+    t, as_of = read_telemetry(spark, target), generate.SeedConfig(**volumes).as_of
+    results = {report.__name__: report(t, as_of) for report in reports.WINDOWED_REPORTS}
+    version = publish_tables(spark, f"{target}/reports", {**results, "recent_messages": reports.recent_messages(t)})
+    return spark.read.parquet(f"{version}/model_usage.parquet")
+
+
+def publish_pseudonymous_dataset(spark: SparkSession, root: str, target: str | None = None, secret: str | None = None) -> DataFrame:
+    """Publish a dataset without personal data.  Without ``secret`` a random one is used and forgotten, so that
+    no later run gives the same keys."""
+    target = target or scratch_root(spark, "publish_pseudonymous_dataset")
+    return publish.publish_pseudonymous_dataset(read_telemetry(spark, root), target, secret or secrets.token_hex(32))

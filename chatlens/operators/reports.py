@@ -257,3 +257,6 @@ SELECT m.id AS message_id, m.role, coalesce(u.full_name, 'assistant') AS author,
 FROM newest m LEFT JOIN usr u ON u.id = m.author_user_id
 ORDER BY created_at DESC, message_id DESC
 """
+
+#: The reports over the time before a date, in the order in which they are published.
+WINDOWED_REPORTS = [daily_active_users, model_usage, country_leaderboard, power_users, slowest_conversations]

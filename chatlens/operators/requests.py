@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlens.functions.canonical import norm_role
+from chatlens.functions.canonical import in_u32, norm_role
+from chatlens.functions.grouping import event_bucket
+
+SLOT_SECONDS = 600
 
 
 def conversation_model_switches(requests: DataFrame, conversations: DataFrame) -> DataFrame:
@@ -72,3 +75,85 @@ SELECT CAST(started_at AS DATE) AS day, model_id, count(*) AS requests, sum(call
        count(*) FILTER (answered_by IS NULL) AS unanswered
 FROM r GROUP BY ALL
 """
+
+
+def peak_concurrent_calls(requests: DataFrame) -> DataFrame:
+    """Per day and model, the largest number of calls in progress at once and when it was first reached.
+
+    A call is in progress from its start until ``latency_ms`` later, exclusive.
+    It counts on every day that it touches.  Repeated log rows count once, and
+    latencies outside the unsigned 32-bit range are skipped.
+
+    Starts and ends are summed per instant, then per slot of ten minutes.  A
+    running sum over a model's slots gives the calls that each slot begins with,
+    so no task orders all calls of a busy model.
+    """
+    calls = requests.where(in_u32("latency_ms") & (F.col("latency_ms") > 0)).select("id", "model_id", "started_at", "latency_ms").distinct()
+    end = F.timestamp_add("MILLISECOND", F.col("latency_ms"), F.col("started_at"))
+    # The number does not change at midnight, but may be a day's largest there.
+    nights = F.datediff(end, "started_at")
+    midnights = F.transform(
+        F.when(nights > 0, F.sequence(F.lit(1), nights)).otherwise(F.array().cast("array<int>")),
+        lambda n: F.struct(F.date_add(F.to_date("started_at"), n).cast("timestamp_ntz").alias("at"), F.lit(0).alias("change")),
+    )
+    ends = F.array(
+        F.struct(F.col("started_at").alias("at"), F.lit(1).alias("change")), F.struct(end.alias("at"), F.lit(-1).alias("change"))
+    )
+    changes = calls.select("model_id", F.inline(F.concat(ends, midnights)))
+    changes = changes.groupBy("model_id", "at").agg(F.sum("change").alias("change")).withColumn("slot", event_bucket("at", SLOT_SECONDS))
+
+    earlier = Window.partitionBy("model_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = changes.groupBy("model_id", "slot").agg(F.sum("change").alias("change"))
+    slots = slots.select("model_id", "slot", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
+    so_far = Window.partitionBy("model_id", "slot").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = changes.join(slots, ["model_id", "slot"]).withColumn("calls", F.col("before") + F.sum("change").over(so_far))
+    peak = F.min(F.struct((-F.col("calls")).alias("calls"), F.date_trunc("MILLISECOND", "at").cast("timestamp_ntz").alias("at"))).alias("peak")
+    return running.where("calls > 0").groupBy(F.to_date("at").alias("day"), "model_id").agg(peak).select(
+        "day", "model_id", (-F.col("peak.calls")).alias("peak_calls"), F.col("peak.at").alias("peak_at")
+    )
+
+
+PEAK_CONCURRENT_CALLS_SQL = """
+WITH calls AS (SELECT DISTINCT id, model_id, started_at AS a, started_at + to_milliseconds(latency_ms) AS b
+               FROM chat_request WHERE latency_ms BETWEEN 1 AND 4294967295),
+nights AS (SELECT model_id, unnest(generate_series(CAST(a AS DATE) + 1, CAST(b AS DATE), INTERVAL 1 DAY)) AS m FROM calls),
+changes AS (SELECT model_id, a AS m, 1 AS change FROM calls UNION ALL SELECT model_id, b, -1 FROM calls
+            UNION ALL SELECT model_id, m, 0 FROM nights),
+sums AS (SELECT model_id, m, sum(change) AS change FROM changes GROUP BY ALL),
+running AS (SELECT model_id, m, sum(change) OVER (PARTITION BY model_id ORDER BY m) AS n FROM sums)
+SELECT CAST(m AS DATE) AS day, model_id, max(n) AS peak_calls, arg_min(m, (-n, m)) AS peak_at
+FROM running WHERE n > 0 GROUP BY ALL
+"""
+
+
+def reconcile_call_log(requests: DataFrame, messages: DataFrame) -> DataFrame:
+    """Answers that the log of calls or the message table lacks, or that they record differently.
+
+    The call with the largest id that names a message counts.  Of several
+    stored versions of an answer, one that fits the call is enough.
+    """
+    call = F.max(F.struct("id", "conversation_id", "latency_ms")).alias("call")
+    calls = requests.where("message_id is not null").groupBy("message_id").agg(call)
+    # The versions of an id are few, and equal ones count once.
+    version = F.when(norm_role() == "assistant", F.struct("conversation_id", "latency_ms"))
+    stored = messages.groupBy(F.col("id").alias("message_id")).agg(F.collect_set(version).alias("answers"), F.lit(True).alias("found"))
+    both = calls.join(stored, "message_id", "full")
+    called = F.struct("call.conversation_id", "call.latency_ms")
+    finding = (
+        F.when(F.col("found").isNull(), "no_message")
+        .when(F.col("call").isNull(), F.when(F.size("answers") > 0, "no_call"))
+        .when(~F.array_contains("answers", called), "differs")
+    )
+    return both.select("message_id", finding.alias("finding"), F.col("call.id").alias("call_id")).where("finding is not null")
+
+
+RECONCILE_CALL_LOG_SQL = """
+WITH c AS (SELECT DISTINCT ON (message_id) message_id, id, conversation_id, latency_ms
+           FROM chat_request WHERE message_id IS NOT NULL ORDER BY message_id, id DESC),
+a AS (SELECT DISTINCT id, conversation_id, latency_ms FROM chat_message WHERE lower(trim(role)) = 'assistant')
+SELECT message_id, 'no_message' AS finding, id AS call_id FROM c WHERE message_id NOT IN (SELECT id FROM chat_message)
+UNION ALL SELECT DISTINCT id, 'no_call', NULL FROM a WHERE id NOT IN (SELECT message_id FROM c)
+UNION ALL SELECT message_id, 'differs', id FROM c
+WHERE message_id IN (SELECT id FROM chat_message)
+  AND NOT EXISTS (FROM a WHERE a.id = c.message_id AND a.conversation_id = c.conversation_id AND a.latency_ms = c.latency_ms)
+"""

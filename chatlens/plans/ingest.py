@@ -27,17 +27,11 @@ from chatlens.functions.ids import dense_ids
 from chatlens.functions.validation import distinct_lines, with_reasons
 from chatlens.session import stored
 from chatlens.sources.telemetry import Telemetry
+from chatlens.sources.versions import current_version, path_exists, publish_tables
 
 LINE_COLUMNS = [f.name for f in S.INTAKE.fields]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 @dataclass
 class MessageLog:
     """A base message table and the runs appended to it under ``root``."""
@@ -179,74 +173,40 @@ def daily_model_usage(messages: DataFrame, conversations: DataFrame) -> DataFram
     )
 
 
-def build_daily_usage(t: Telemetry, target: str) -> None:
-    """Write the aggregate of the current message table, partitioned by day."""
-    agg = daily_model_usage(t.canonical_message(), t.conversation)
-    # One file per day: the table holds days x models rows, so a day is small.
-    rows = agg.withColumn("applied_runs", F.array().cast("array<string>")).repartition("day")
-    rows.write.mode("overwrite").partitionBy("day").parquet(target)
+def add_daily_usage(usage: DataFrame, more: DataFrame) -> DataFrame:
+    """Two daily usage tables as one.  They hold a row for each day and model, however many messages there are."""
+    sums = [F.sum(c).cast("bigint").alias(c) for c in DAILY_USAGE_COLUMNS[2:]]
+    return usage.select(*DAILY_USAGE_COLUMNS).unionByName(more.select(*DAILY_USAGE_COLUMNS)).groupBy("day", "model_id").agg(*sums)
 
 
-def _batches_in(spark: SparkSession, path: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "batch_no bigint")
-    return spark.read.schema("batch_no bigint").parquet(path).distinct()
+def build_daily_usage(t: Telemetry, target: str) -> None:
+    """Publish the aggregate of the current message table as a version of ``target``."""
+    publish_tables(t.spark, target, {
+        "daily_model_usage": daily_model_usage(t.canonical_message(), t.conversation).coalesce(1),
+        "merged_batches": t.spark.createDataFrame([], "batch_no bigint"),
+    })
 
 
 def merge_daily_model_usage(t: Telemetry, target: str) -> DataFrame:
     """Merge the intake's accepted lines of not-yet-merged batches into the
-    daily usage table at ``target``, rewriting only the day partitions they
-    touch.
-
-    The batches of a merge are listed under ``target/_merge_plan`` before the
-    table is rewritten and under ``target/_merge_log`` after it.  Each (day,
-    model) row also lists the merges applied to it.  A merge that was stopped in
-    between is finished first, with exactly its own batches, so nothing is added
-    twice whatever arrived since.  Returns the table."""
-    spark = t.spark
-    merged = _batches_in(spark, f"{target}/_merge_log")
-    planned = stored(_batches_in(spark, f"{target}/_merge_plan").join(merged, "batch_no", "left_anti"), "planned_batches")
-    if not planned.isEmpty():
-        _merge_batches(t, target, planned)
-    fresh = distinct_lines(t.intake).select("batch_no").distinct()
-    fresh = stored(fresh.join(_batches_in(spark, f"{target}/_merge_log"), "batch_no", "left_anti"), "fresh_batches")
-    if not fresh.isEmpty():
-        fresh.write.mode("append").parquet(f"{target}/_merge_plan")
-        _merge_batches(t, target, fresh)
-    return spark.read.parquet(target).select(*DAILY_USAGE_COLUMNS)
-
-
-def _merge_batches(t: Telemetry, target: str, batches: DataFrame) -> None:
-    spark, run = t.spark, _run_name(batches)
-    lines = distinct_lines(t.intake).join(batches, "batch_no", "left_semi")
-    accepted = with_reasons(lines, t.conversation, t.user).where(F.size("reasons") == 0)
-    current = spark.read.parquet(target)
-    delta = daily_model_usage(accepted.withColumn("role", norm_role()), t.conversation)
-    touched = delta.select("day").distinct()
-    # Joining on the partition column lets dynamic partition pruning read only
-    # the touched days.
-    existing = current.join(touched, "day", "left_semi")
-    merged_rows = existing.alias("e").join(delta.alias("d"), ["day", "model_id"], "full_outer")
-    done = F.coalesce(F.array_contains(F.col("e.applied_runs"), run), F.lit(False))
-    apply = F.col("d.messages").isNotNull() & ~done
-
-    def plus(c: str):
-        return F.coalesce(F.col(f"e.{c}"), F.lit(0)) + F.when(apply, F.col(f"d.{c}")).otherwise(0)
-
-    out = merged_rows.select(
-        "model_id",
-        *[plus(c).cast("bigint").alias(c) for c in ("messages", "tokens_in", "tokens_out", "latency_ms_sum")],
-        F.when(apply, F.array_union(F.coalesce(F.col("e.applied_runs"), F.array().cast("array<string>")), F.array(F.lit(run))))
-        .otherwise(F.col("e.applied_runs"))
-        .alias("applied_runs"),
-        "day",
-    ).checkpoint(eager=True)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out.repartition("day").write.mode("overwrite").partitionBy("day").parquet(target)
-    finally:
-        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-    batches.write.mode("append").parquet(f"{target}/_merge_log")
+    daily usage table that :func:`build_daily_usage` started in ``target``.
+
+    The small table and the list of its batches are published together as a
+    new version, so a merge that is stopped at any point has not happened, and
+    no batch is added twice.  Returns the table."""
+    spark, version = t.spark, current_version(t.spark, target)
+    usage = spark.read.parquet(f"{version}/daily_model_usage.parquet").select(*DAILY_USAGE_COLUMNS)
+    merged = spark.read.parquet(f"{version}/merged_batches.parquet")
+    lines = distinct_lines(t.intake).join(merged, "batch_no", "left_anti")
+    fresh = stored(lines.select("batch_no").distinct(), "fresh_batches")
+    if fresh.isEmpty():
+        return usage
+    accepted = with_reasons(lines.join(fresh, "batch_no", "left_semi"), t.conversation, t.user).where(F.size("reasons") == 0)
+    version = publish_tables(spark, target, {
+        "daily_model_usage": add_daily_usage(usage, daily_model_usage(accepted, t.conversation)).coalesce(1),
+        "merged_batches": merged.unionByName(fresh),
+    })
+    return spark.read.parquet(f"{version}/daily_model_usage.parquet").select(*DAILY_USAGE_COLUMNS)
 
 
 MERGE_DAILY_MODEL_USAGE_SQL = f"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chatlens import schema as S
 from chatlens.functions.canonical import CONTENT_DIGEST, as_date, content_digest, messages_between, norm_role
+from chatlens.operators.reports import WINDOWED_REPORTS
 from chatlens.sources.versions import current_version, mark_published, new_version
 
 # Ordinals of declared NOT NULL columns (column names could trip the catalog's
@@ -185,17 +186,8 @@ def publish_snapshot(df: DataFrame, root: str, report: str, as_of) -> int:
 def publish_report_snapshots(t, root: str, as_of="2026-01-01") -> DataFrame:
     """Run the five windowed reports for ``as_of`` and publish each as a dated
     snapshot; returns (report, as_of, rows)."""
-    from chatlens.operators import reports
-
     day = as_date(as_of)
     # The five reports share the canonical tables: compute them once.
     t = t.materialized()
-    jobs = {
-        "daily_active_users": reports.daily_active_users(t, day),
-        "model_usage": reports.model_usage(t, day),
-        "country_leaderboard": reports.country_leaderboard(t, day),
-        "power_users": reports.power_users(t, day),
-        "slowest_conversations": reports.slowest_conversations(t, day),
-    }
-    written = [(name, day, publish_snapshot(df, root, name, day)) for name, df in jobs.items()]
+    written = [(report.__name__, day, publish_snapshot(report(t, day), root, report.__name__, day)) for report in WINDOWED_REPORTS]
     return t.spark.createDataFrame(written, "report string, as_of date, rows bigint")

@@ -64,6 +64,9 @@ TABLES = {
     "chat_message": MESSAGE,
 }
 
+# All tables of a dataset: the declared ones, the log of model calls and the lines that wait to be loaded.
+STORED = [*TABLES, "chat_request", "message_intake"]
+
 MESSAGE_COLUMNS = [f.name for f in MESSAGE.fields]
 
 # Unsigned ranges of the source system.

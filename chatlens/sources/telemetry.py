@@ -97,6 +97,12 @@ class Telemetry:
         from the source table."""
         return Materialized(self)
 
+    def with_tables(self, **tables: DataFrame) -> "Telemetry":
+        """The same bundle with other DataFrames for some attributes, such as ``message``."""
+        other = Telemetry(self.spark, self.root, self.published)
+        other.__dict__.update({k: v for k, v in self.__dict__.items() if isinstance(v, DataFrame)} | tables)
+        return other
+
     def raw(self, name: str) -> DataFrame:
         """Another table stored beside the telemetry tables (for example
         ``documents``, the text source of the generators)."""

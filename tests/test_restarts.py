@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chatlens.plans import ingest
 from chatlens.sources.telemetry import Telemetry
+from chatlens.sources.versions import current_version
 from chatlens.streaming import jobs as streams
 
 
@@ -54,7 +55,7 @@ def test_ingest_after_a_stopped_first_write(spark, root, tmp_path):
     assert ingest.ingest_message_batches(t, log).count() == 0
 
 
-def test_merge_stopped_before_its_log_then_more_batches(spark, root, tmp_path):
+def test_merge_stopped_before_it_was_published_then_more_batches(spark, root, tmp_path):
     t = Telemetry(spark, root)
     lines = t.intake.withColumn("batch_no", F.col("line_no") % 4)  # made-up deliveries
     path = str(tmp_path / "intake")
@@ -70,5 +71,5 @@ def test_merge_stopped_before_its_log_then_more_batches(spark, root, tmp_path):
     ingest.build_daily_usage(t, whole)
     ingest.build_daily_usage(t, stopped)
     merge(stopped, lines.where("batch_no < 3"))
-    shutil.rmtree(f"{stopped}/_merge_log")  # as if the run had ended before it
+    os.remove(f"{current_version(spark, stopped)}/_PUBLISHED")  # as if the run had ended before it
     assert merge(stopped, lines) == merge(whole, lines)
