@@ -29,7 +29,7 @@ WIDTH = 4
 PERCENT = 85
 CELLS = 1 << 21  # of the frequency sketch that all tasks hold; it orders shingles and never decides on a pair
 BLOCK = 1 << 15
-PARITY = 512  # bits of the summary that rules out most pairs
+PARITY = 512  # least bits of the summary that rules out most pairs; large sets have from a half to one for each shingle
 LARGEST_LIGHT = 24
 SEEN = 1 << 23  # bits of the filter of documents whose sets are compared
 KEYS = 1 << 27  # bits of the filter of keys that more than one set has; a fuller one lets more rows pass, none too few
@@ -132,14 +132,17 @@ def summarise_sets(documents: DataFrame, width: int, percent: int, ranks: np.nda
 
     def run(batches):
         for batch in batches:
-            ids, sizes, parities, keys, places, counts = [], [], [], [], [], []
+            ids, sizes, parities, widths, keys, places, counts = [], [], [], [], [], [], []
             for order, first, row in _ordered_sets(batch.column("text"), width, shared.value):
                 size = np.diff(first)
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(order))])
                 ids.append(np.where(size > 0, mix(sums[first[1:]] - sums[first[:-1]] + size.astype(np.uint64)), np.uint64(0)))
                 sizes.append(size)
-                bits = np.bincount(row * PARITY + (order % np.uint64(PARITY)).astype(np.int64), minlength=len(size) * PARITY) & 1
-                parities.append(np.packbits(bits.astype(bool).reshape(-1, PARITY), axis=1).view(np.int64))
+                width_of = np.maximum(PARITY, 1 << np.ceil(np.log2(np.maximum(size, 2) / 2)).astype(np.int64))
+                after = np.cumsum(width_of)
+                bits = np.bincount((after - width_of)[row] + (order.view(np.int64) & (width_of[row] - 1)), minlength=after[-1]) & 1
+                parities.append(np.packbits(bits.astype(bool)).view(np.int64))
+                widths.append(width_of // 64)
                 place = np.arange(len(order)) - first[row]
                 # A light set is in lists only if a heavy one can be its partner.
                 listed = 100 * size >= percent * (boundary + 1)
@@ -159,14 +162,13 @@ def summarise_sets(documents: DataFrame, width: int, percent: int, ranks: np.nda
             if not ids:
                 continue
             ends = np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int32)
-            parity = np.concatenate(parities)
-            steps = np.arange(len(parity) + 1, dtype=np.int32) * parity.shape[1]
+            steps = np.concatenate([[0], np.cumsum(np.concatenate(widths))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(np.concatenate(ids).view(np.int64)),
                     pa.array(np.concatenate(sizes)),
-                    pa.ListArray.from_arrays(pa.array(steps), pa.array(parity.ravel())),
+                    pa.ListArray.from_arrays(pa.array(steps), pa.array(np.concatenate(parities))),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys).view(np.int64))),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(places).astype(np.int32))),
                 ],
@@ -178,9 +180,9 @@ def summarise_sets(documents: DataFrame, width: int, percent: int, ranks: np.nda
 
 def _marks(values: DataFrame, bits: int) -> np.ndarray:
     """A bit table in which every number of the column ``slot`` below ``bits`` is marked, packed into bytes."""
-    parts = values.groupBy(F.expr("bitmap_bucket_number(slot)").alias("part")).agg(
-        F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("own")
-    )
+    # Numbers are gathered before they become bits, as every task would send thousands of nearly empty parts.
+    numbers = values.select("slot", F.expr("bitmap_bucket_number(slot)").alias("part")).repartition("part")
+    parts = numbers.groupBy("part").agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("own"))
     filled = np.zeros(bits + 8 * 4096, bool)
     for part, own in parts.toLocalIterator():  # at most ``bits`` bits in all, however many values there are
         start = (part - 1) * 32768 + 1 if part else 0
@@ -241,7 +243,11 @@ def _similar(pairs: DataFrame, sets: DataFrame, documents: DataFrame, width: int
     """Those of ``pairs(a, b)`` whose sets link."""
     side = lambda name: sets.select(F.col("set_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("parity").alias(f"p_{name}"))
     pairs = pairs.join(side("a"), "a").join(side("b"), "b")
-    differ = sum(F.bit_count(F.col("p_a")[k].bitwiseXOR(F.col("p_b")[k])) for k in range(PARITY // 64))
+    # The sizes of a pair are so close that one summary has at most twice the bits of the other; folding it makes them equal.
+    xor = lambda x, y: x.bitwiseXOR(y)
+    folded = lambda p, q: F.when(F.size(p) > F.size(q), F.zip_with(F.slice(p, 1, F.size(q)), F.slice(p, F.size(q) + 1, F.size(q)), xor)).otherwise(F.col(p))
+    bits = F.zip_with(folded("p_a", "p_b"), folded("p_b", "p_a"), xor)
+    differ = F.aggregate(bits, F.lit(0), lambda total, x: total + F.bit_count(x))
     most = F.expr(f"n_a + n_b - 2 * ceil({percent} * (n_a + n_b) / {100 + percent}D)")
     pairs = stored(pairs.where(differ <= most).select("a", "b", "n_a", "n_b"), "pairs")
     ends = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()

@@ -88,3 +88,12 @@ def test_boundary_follows_the_lists():
     skewed = even.copy()
     skewed[0] = 1e6
     assert similarity.light_boundary(even, 85) < similarity.light_boundary(skewed, 85)
+
+
+def test_long_near_copies_with_summaries_of_two_widths(spark):
+    draw = np.random.default_rng(4)
+    words = [f"w{i}" for i in draw.integers(0, 5000, 2150)]
+    other = [f"w{i}" for i in draw.integers(0, 5000, 2050)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:2030])), (3, " ".join(other)), (4, " ".join([*other[:1900], *words[:150]]))]
+    found = similarity.join_similar(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (2, 1), (3, 3), (4, 3)]
