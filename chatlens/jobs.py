@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatlens import schema as S
 from chatlens.operators import activity, approx, audits, conversations, graph, models, quality, reports, requests, text, transcripts, usage
-from chatlens.plans import accounts, archive, facts, ingest, nightly, publish, seed, tables
+from chatlens.plans import accounts, archive, facts, ingest, layout, nightly, publish, script, seed, tables
 from chatlens.sources import generate
 from chatlens.streaming import jobs as streams
 from chatlens.session import scratch_root
@@ -276,6 +276,8 @@ archive_old_conversations = into_dataset(archive.archive_old_conversations)
 publish_consistent_dataset = into_dataset(publish.publish_consistent_dataset)
 nightly_refresh = into_dataset(nightly.nightly_refresh)
 build_message_facts = into_dataset(facts.build_message_facts)
+export_sql_script = into_dataset(script.export_sql_script)
+optimize_dataset_layout = into_dataset(layout.optimize_dataset_layout)
 
 
 def conversation_transcripts(spark: SparkSession, root: str, target: str | None = None, page_size: int = 1000) -> DataFrame:

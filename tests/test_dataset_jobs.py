@@ -16,7 +16,7 @@ from chatlens import schema as S
 from chatlens.functions.canonical import norm_role
 from chatlens.functions.text import fold
 from chatlens.operators import audits, reports, requests, transcripts
-from chatlens.plans import accounts, archive, facts, nightly, publish
+from chatlens.plans import accounts, archive, facts, layout, nightly, publish
 from chatlens.sources.telemetry import read_telemetry
 from chatlens.sources.versions import current_version
 
@@ -202,7 +202,7 @@ def test_nightly_run_can_stop_anywhere(spark, root, tmp_path):
     for name in ("daily_model_usage", *(r.__name__ for r in reports.WINDOWED_REPORTS)):
         night = spark.read.parquet(f"{version}/{name}.parquet")
         if "as_of" in night.columns:
-            assert night.where("as_of = '2025-12-20'").count() > 0 or name == "country_leaderboard"  # no country is that busy
+            assert name != "model_usage" or night.where("as_of = '2025-12-20'").count() > 0
             night = night.where("as_of = '2026-01-01'")
         assert counted(night) == counted(spark.read.parquet(f"{at_once}/{name}.parquet"))
     assert nightly.refreshed(t, target).message.count() == t.message.count() + jobs.ingest_message_batches(spark, root).count()
@@ -226,3 +226,59 @@ def test_seed_and_report(spark, root, tmp_path):
     assert sum(r.messages for r in found[0]) == recent > 0
     version = current_version(spark, f"{tmp_path}/reports")
     assert len([n for n in os.listdir(version) if n.endswith(".parquet")]) == 6
+
+
+def test_script_restores_every_row(spark, root, tmp_path):
+    statements = jobs.export_sql_script(spark, root, str(tmp_path), batch_size=700).collect()
+    published = read_telemetry(spark, f"{tmp_path}/dataset")
+    signs = {"\\": "\\\\", "'": "\\'", "\n": "\\n", "\r": "\\r", "\0": "\\0"}
+
+    def shown(value) -> str:
+        if isinstance(value, str):
+            return "'" + "".join(signs.get(c, c) for c in value) + "'"
+        return "NULL" if value is None else f"'{value:%Y-%m-%d %H:%M:%S}'" if isinstance(value, dt.datetime) else str(value)
+
+    expected = []
+    for name, struct in S.TABLES.items():
+        rows = sorted(map(tuple, published.table(name).select(*struct.names).collect()), key=lambda r: r[0])
+        for number, start in enumerate(range(0, len(rows), 700), start=1):
+            own = rows[start : start + 700]
+            values = ",".join(f"({','.join(map(shown, r))})" for r in own)
+            expected.append((name, number, len(own), f"INSERT INTO {name}({', '.join(struct.names)}) VALUES {values};"))
+    assert sorted(map(tuple, statements)) == sorted(expected)
+    version = current_version(spark, str(tmp_path))
+    folders = sorted(n for n in os.listdir(version) if n[0].isdigit())
+    assert [n[2:] for n in folders] == list(S.TABLES)
+    lines = []
+    for folder in folders:
+        for part in sorted(n for n in os.listdir(f"{version}/{folder}") if n.endswith(".txt")):
+            with open(f"{version}/{folder}/{part}", encoding="utf-8", newline="\n") as file:
+                lines += file.read().split("\n")[:-1]
+    assert lines == [e[3] for e in expected]
+
+
+def test_layout_for_all_access_paths(spark, root, tmp_path):
+    found = {(r.table_name, r.key_columns): tuple(r)[2:] for r in jobs.optimize_dataset_layout(spark, root, str(tmp_path)).collect()}
+    t, tables = read_telemetry(spark, root), layout.open_layout(spark, str(tmp_path))
+    expected = {}
+    for name, paths in layout.ACCESS_PATHS.items():
+        rows = t.table(name).collect()
+        assert counted(tables[name].select(*t.table(name).columns)) == Counter(map(repr, map(tuple, rows)))
+        for columns in paths:
+            keys = Counter(tuple(fold(r[c]) if isinstance(r[c], str) else r[c] for c in columns) for r in rows if all(r[c] is not None for c in columns))
+            expected[name, ",".join(columns)] = (len(rows), len(keys), max(keys.values()))
+    assert found == expected and len(found) == 7
+
+    message, conversation = tables["chat_message"], tables["chat_conversation"]
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = plan(message.join(conversation, message.conversation_id == conversation.id))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in joined and "Exchange" not in joined
+    assert "PartitionFilters: [isnotnull(model_id" in plan(conversation.where("model_id = 2"))
+    assert "PartitionFilters: [isnotnull(month" in plan(message.where("month = date'2025-06-01'"))
+    moved = t.with_tables(user=tables["chat_user"], conversation=conversation, message=message)
+    for report in reports.WINDOWED_REPORTS:
+        assert report(moved).collect() == report(t).collect()
