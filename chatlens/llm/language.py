@@ -24,15 +24,15 @@ MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """``slots`` has a bit for each of up to 64 languages; ``false_rate`` is each language's share of
-    n-grams that hit it without belonging to it."""
+    """``slots`` has a bit for each language, in as many 64-bit words as they need; ``false_rate`` is each
+    language's share of n-grams that hit it without belonging to it."""
 
     languages: list[str]
     slots: np.ndarray
     false_rate: np.ndarray
 
     def lookup(self, grams: np.ndarray) -> np.ndarray:
-        """The set of languages containing each n-gram, as a bit mask."""
+        """The set of languages containing each n-gram, as a row of bit masks."""
         found = self.slots[_slot(grams, 0, len(self.slots))]
         for k in range(1, HASHES):
             found &= self.slots[_slot(grams, k, len(self.slots))]
@@ -43,6 +43,10 @@ def _slot(grams: np.ndarray, k: int, size: int) -> np.ndarray:
     return (grams * MULTIPLIERS[k]) >> np.uint32(33 - size.bit_length())
 
 
+def _bit(masks: np.ndarray, number: int) -> np.ndarray:
+    return (masks[:, number // 64] >> np.uint64(number % 64)) & np.uint64(1)
+
+
 def byte_grams(data: np.ndarray) -> np.ndarray:
     """Every ``WIDTH`` consecutive bytes as one number; all but letters count as a space."""
     letters = LETTERS[data]
@@ -60,8 +64,6 @@ def train_filter(texts: dict[str, list[str]], bits: int = 18, least: int = 3, sh
     than ``share`` of the rate of the language that uses it most.
     """
     languages = sorted(texts)
-    if len(languages) > 64:
-        raise ValueError(f"a filter slot holds 64 languages, not {len(languages)}")
     found = {}
     for name in languages:
         grams, counts = np.unique(byte_grams(np.frombuffer(" ".join(texts[name]).lower().encode(), np.uint8)), return_counts=True)
@@ -71,13 +73,13 @@ def train_filter(texts: dict[str, list[str]], bits: int = 18, least: int = 3, sh
     for grams, rates in found.values():
         at = np.searchsorted(every, grams)
         top[at] = np.maximum(top[at], rates)
-    slots = np.zeros(1 << bits, np.uint64)
+    slots = np.zeros((1 << bits, max(1, -(-len(languages) // 64))), np.uint64)
     for number, name in enumerate(languages):
         grams, rates = found[name]
         grams = grams[rates >= share * top[np.searchsorted(every, grams)]]
         for k in range(HASHES):
-            slots[_slot(grams, k, len(slots))] |= np.uint64(1 << number)
-    fill = np.array([float(((slots >> np.uint64(n)) & np.uint64(1)).mean()) for n in range(len(languages))])
+            slots[_slot(grams, k, len(slots)), number // 64] |= np.uint64(1 << number % 64)
+    fill = np.array([float(_bit(slots, n).mean()) for n in range(len(languages))])
     return LanguageFilter(languages, slots, fill**HASHES)
 
 
@@ -92,7 +94,7 @@ def detect(column: pa.Array, model: LanguageFilter) -> tuple[list[str], np.ndarr
         last = np.maximum(bounds[:-1], bounds[1:] - WIDTH + 1)
         for number in range(len(model.languages)):
             sums = np.zeros(len(masks) + WIDTH, np.int64)
-            np.cumsum((masks >> np.uint64(number)) & np.uint64(1), out=sums[1 : len(masks) + 1])
+            np.cumsum(_bit(masks, number), out=sums[1 : len(masks) + 1])
             hits = np.where(last > bounds[:-1], sums[np.minimum(last, len(masks))] - sums[np.minimum(bounds[:-1], len(masks))], 0)
             rate = model.false_rate[number]
             evidence[low:high, number] = np.maximum(0, hits - rate * (last - bounds[:-1])) / max(1e-9, 1 - rate)
@@ -107,7 +109,8 @@ def identify_language(documents: DataFrame, model: LanguageFilter) -> DataFrame:
     """``doc_id, lang_pred, score`` for each row of ``documents(doc_id, text)``.
 
     A null text or one without letters is ``und`` with score 0.  A text too short
-    for an n-gram gets the first language, with score 0.  Repeated rows each get
+    for an n-gram gets the first language by name, with score 0; so does the first of
+    equally likely ones, with its score.  Repeated rows each get
     a result, and other columns are ignored.
     """
 

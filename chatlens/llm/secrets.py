@@ -1,9 +1,9 @@
 """Secret scan that links the parts of a credential.
 
 A password or key is seldom alone: an account name or access id and the address it
-opens stand close by.  Clear finds (assigned passwords and keys, access ids, long
+opens stand in the same block of a configuration.  Clear finds (assigned passwords and keys, access ids, long
 hexadecimal strings) are always reported.  Weak ones (account names, addresses,
-very short passwords) are reported only beside a part that completes them.
+very short passwords) are reported only in one scope with a part that completes them.
 """
 
 from __future__ import annotations
@@ -23,28 +23,28 @@ PATTERNS = {
 PARTS = {"assign": "secret", "hex": "secret", "access": "identity", "account": "identity", "endpoint": "place"}
 STRONG = ("access", "hex")
 LEAST_VALUE = 6  # characters of an assigned value that is a find by itself
-REACH = 200  # characters between parts of one credential
+#: Where one scope ends and the next begins: blank lines, braces, and headings in square brackets.
+BORDER = r"\n[\x20\t\r]*\n|[{}]|\n\[[^\]\n]+\]"
 
 
-def _matches(text: Column, kind: str) -> Column:
-    """The matches of a kind: their number in order, the text skipped before each, and the match."""
-    pattern = F.lit(PATTERNS[kind])
+def _matches(text: Column, kind: str, pattern: str) -> Column:
+    """The matches of a pattern: their number in order, the text skipped before each, and the match."""
     # A text is what lies between the matches, and the matches.
-    both = F.arrays_zip(F.split(text, PATTERNS[kind], -1).alias("skipped"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"))
+    both = F.arrays_zip(F.split(text, pattern, -1).alias("skipped"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
     rows = F.transform(both, lambda x, i: F.struct(F.lit(kind).alias("kind"), i.alias("number"), F.length(x["skipped"]).alias("skipped"), x["found"].alias("found")))
     return F.filter(rows, lambda x: x["found"].isNotNull())
 
 
-def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
+def find_secrets(documents: DataFrame) -> DataFrame:
     """``doc_id, secrets`` for every row of ``documents(doc_id, text)``.
 
     ``secrets`` lists finds as ``start, rank, kind, end, linked`` by their start in
-    characters; ``linked`` tells whether a part of another sort is within ``reach``.
-    A null text is an empty one, without finds.  Repeated rows each get a result,
+    characters; ``linked`` tells whether a part of another sort is in the same scope,
+    however far away.  A text without a ``BORDER`` is one scope.  A null text is an empty one, without finds.  Repeated rows each get a result,
     and other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), F.flatten(F.array(*(_matches(text, k) for k in PATTERNS))).alias("all"))
+    rows = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), F.flatten(F.array(*(_matches(text, k, p) for k, p in [*PATTERNS.items(), ("border", BORDER)]))).alias("all"))
     rows = rows.select("doc_id", "row", F.explode_outer("all").alias("m")).select("doc_id", "row", "m.*").repartition("row")
 
     before = Window.partitionBy("row", "kind").orderBy("number")
@@ -55,15 +55,11 @@ def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
     clear = F.col("kind").isin(*STRONG) | ((F.col("kind") == "assign") & (value >= LEAST_VALUE))
     spans = rows.select("doc_id", "row", "kind", rank.alias("rank"), part.alias("part"), clear.alias("clear"), (end - F.length("found")).alias("start"), end.alias("end"))
 
-    # The nearest parts of other sorts on both sides: running extremes instead of pairs.
-    forth = Window.partitionBy("row").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
-    back = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("rank")).rowsBetween(Window.unboundedPreceding, -1)
-    near = F.lit(False)
-    for sort in sorted(set(PARTS.values())):
-        ended = F.max(F.when(F.col("part") == sort, F.col("end"))).over(forth)
-        starts = F.min(F.when(F.col("part") == sort, F.col("start"))).over(back)
-        near = near | ((F.col("part") != sort) & F.coalesce((F.col("start") - ended <= reach) | (starts - F.col("end") <= reach), F.lit(False)))
-    spans = spans.withColumn("linked", near)
+    # A scope is the interval from one border to the next; its parts meet there, without pairs.
+    so_far = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = spans.withColumn("scope", F.count_if(F.col("kind") == "border").over(so_far))
+    sorts = F.collect_set("part").over(Window.partitionBy("row", "scope"))
+    spans = spans.withColumn("linked", F.col("part").isNotNull() & (F.size(sorts) > 1))
     kept = F.when(F.col("clear") | F.col("linked"), F.struct("start", "rank", "kind", "end", "linked"))
     return spans.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(kept)).alias("secrets"), F.sort_array(F.collect_list(F.when(F.col("clear"), F.struct("start", "rank", "kind", "end")))).alias("clear")).drop("row")
 

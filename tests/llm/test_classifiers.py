@@ -116,3 +116,12 @@ def test_contamination_by_a_benchmark_of_several_blocks(spark):
     whole = contamination.find_contamination(documents, items).collect()
     assert sorted(map(repr, contamination.find_contamination(documents, items, block=600).collect())) == sorted(map(repr, whole))
     assert {r.n_hit for r in whole if r.text == mixed[1]} == {80} and len(whole) == 6
+
+
+def test_a_hundred_languages():
+    """More than one mask holds; every invented language has words of its own."""
+    draw = random.Random(9)
+    words = {f"l{n:03}": ["".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(8)) for _ in range(30)] for n in range(100)}
+    model = language.train_filter({name: [" ".join(own * 4)] for name, own in words.items()}, bits=20)
+    names, scores = language.detect(pa.array([" ".join(own[5:15]) for own in words.values()]), model)
+    assert names == list(words) and scores.min() > 0.5

@@ -11,8 +11,9 @@ from chatlens.llm import secrets
 TEXTS = [
     None, "", "plain words", "token = short secret=token = abcdefgh", "ééé Password:'hunter22' x", "AKIA" + "A1" * 10 + " AKIAB",
     "a" * 30 + " deadbeef" * 3 + " " + "0123456789abcdef" * 2, "api_key=AKIA" + "B" * 16 + "; api-key=no APIKEY : \"abc.def=\"",
-    "user = made.up\npassword = ab1", "user = made.up " + "x " * 300 + "password = ab1", "see https://example.org/a for more",
+    "user = made.up\npassword = ab1", "user = made.up " + "x " * 300 + "\n \npassword = ab1", "see https://example.org/a for more",
     "https://example.org/a token=0123456789", "token==ab token=,token=abcdef", "\U0001f600 token=abcdefg" * 50, "passwd=" + "z" * 100_000,
+    "user = made.up " + "x " * 300 + "password = ab1", "[one]\nuser = made.up\n[two]\npassword = ab1", "{user: made.up, password: ab1}, {user: made.up}",
 ]
 
 
@@ -32,8 +33,9 @@ def test_clear_and_linked_finds(spark):
     assert sorted((r.doc_id, r.clear) for r in found) == sorted((i, clear_spans(t)) for i, t, _ in rows)
     kinds = {r.doc_id: r.kinds for r in found}
     assert kinds[8] == ["account", "assign"]  # each completes the other
-    assert kinds[9] == kinds[10] == []  # too far apart; alone
+    assert kinds[9] == kinds[10] == kinds[16] == []  # in different scopes; alone
     assert kinds[11] == ["endpoint", "assign"]
+    assert kinds[15] == kinds[17] == ["account", "assign"]  # far apart in one scope; only the complete one
 
 
 def test_plan_has_no_python(spark):
