@@ -6,11 +6,24 @@ written before the next one reads it.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatlens.llm import contamination, jobs, personal, quality, similarity
-from chatlens.session import stored
+from chatlens.session import briefly_stored
+
+
+def carried(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the rest of each row in one column, so that no name clashes with those that an operator adds."""
+    others = (F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c != "text")
+    return docs.select("doc_id", "text", F.struct(*others).alias("row"))
+
+
+def restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The carried rows with the columns of ``docs``."""
+    return rows.select(*(F.col("text") if c == "text" else F.col(f"row.c{i}").alias(c) for i, c in enumerate(docs.columns)))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,7 +33,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     scored like any other.
     """
     model = jobs.quality_model(docs, jobs.read_table(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, model, "_score").where(F.col("_score") >= jobs.LEAST_QUALITY).drop("_score")
+    return restored(quality.score_quality(carried(docs), model, "score").where(F.col("score") >= jobs.LEAST_QUALITY), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,26 +43,29 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     row with an id goes before those without.  A document without words is in no
     group and stays.
     """
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))  # the same only for copies of a row
-    groups = similarity.join_similar(rows.select(F.col("_row").alias("doc_id"), "text"), width=5, percent=80)
-    groups = groups.withColumnRenamed("doc_id", "_row").distinct().join(rows.select("_row", "doc_id").distinct(), "_row")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row", "n_shingles")
-    first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select("first._row", "first.n_shingles")
-    copy = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
-    return rows.join(first, "_row").withColumn("_copy", copy).where("_copy = 1 or n_shingles = 0").select(*docs.columns)
+    rows = carried(docs).withColumn("copy_id", F.xxhash64("doc_id", "text"))  # the same only for copies of a row
+    groups = similarity.join_similar(rows.select(F.col("copy_id").alias("doc_id"), "text"), width=5, percent=80)
+    groups = groups.withColumnRenamed("doc_id", "copy_id").distinct().join(rows.select("copy_id", "doc_id").distinct(), "copy_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "copy_id", "n_shingles")
+    first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select("first.copy_id", "first.n_shingles")
+    copy = F.row_number().over(Window.partitionBy("copy_id").orderBy("copy_id"))
+    return restored(rows.join(first, "copy_id").withColumn("copy", copy).where("copy = 1 or n_shingles = 0"), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents of which passages of a benchmark make up a twentieth or more."""
-    found = contamination.find_contamination(docs, jobs.read_table(spark, sf_dir, "benchmark"))
-    return found.where(~contamination.is_contaminated()).select(*docs.columns)
+    found = contamination.find_contamination(carried(docs), jobs.read_table(spark, sf_dir, "benchmark"))
+    return restored(found.where(~contamination.is_contaminated()), docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put placeholders in place of addresses and numbers of persons; every document stays."""
-    found = personal.find_personal_data(docs, jobs.personal_data_model(docs), "_personal")
-    masked = personal.mask_personal_data(found, "_personal")
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Put placeholders in place of addresses and numbers of persons; every document stays.
+
+    A column ``n_chars`` is brought up to date.
+    """
+    found = personal.find_personal_data(carried(docs), jobs.personal_data_model(docs), "personal")
+    masked = restored(personal.mask_personal_data(found, "personal"), docs)
+    return masked.withColumns({c: F.length("text").cast(docs.schema[c].dataType) for c in docs.columns if c == "n_chars"})
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,6 +85,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``."""
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return STAGES[-1][1](spark, docs, sf_dir)
+    with ExitStack() as steps:
+        for name, stage in STAGES[:-1]:
+            docs = steps.enter_context(briefly_stored(stage(spark, docs, sf_dir), name))
+        return STAGES[-1][1](spark, docs, sf_dir)
