@@ -126,10 +126,12 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     return search.search(documents, documents.where("doc_id % 50 = 0").withColumnRenamed("doc_id", "query_id"))
 
 
-def personal_data_model(documents: DataFrame, sample: int = 400) -> Tagger:
-    """Fit the tagger on about ``sample`` documents with digits or an ``@``."""
-    marked = documents.select("doc_id", "text", F.lit(1).alias("any")).where(F.col("text").rlike("[0-9@]"))
-    return personal.train_on_patterns([r.text for r in bounded_sample(marked, "doc_id", "any", sample).orderBy("doc_id").collect()])
+def personal_data_model(documents: DataFrame, sample: int = 40) -> Tagger:
+    """Fit the tagger on about ``sample`` documents for each kind of personal data that may be in them."""
+    kinds = F.filter(F.array(*(F.when(F.col("text").rlike(p), F.lit(k)) for k, p in personal.MAY_HOLD.items())), lambda k: k.isNotNull())
+    marked = documents.select("doc_id", "text", F.explode(kinds).alias("kind"))
+    rows = bounded_sample(marked, "doc_id", "kind", sample).select("doc_id", "text").distinct().orderBy("doc_id", "text")
+    return personal.train_on_patterns([r.text for r in rows.collect()])
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.llm.buffers import text_bytes
+from chatlens.llm.buffers import slices, text_bytes
 from chatlens.llm.tagger import Tagger, train_tagger
 
 KINDS = ("email", "ip", "card", "phone")
@@ -25,6 +25,8 @@ _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
+#: Texts without a match have no span of that kind; some with one have none either.
+MAY_HOLD = {"email": "@[A-Za-z0-9-]+[.]", "ip": "[0-9][.][0-9]+[.][0-9]+[.][0-9]", "card": "([0-9][ -]?){13}", "phone": "[+][0-9][0-9 ().-]{8}"}
 
 
 def passes_luhn(digits: str) -> bool:
@@ -86,11 +88,25 @@ def find_spans(texts: list[str], model: Tagger) -> list[list[tuple[str, int, int
     return result
 
 
+def rewritten(kind: str, span: str) -> list[str]:
+    """The span as people also write it, in forms that the patterns do not know."""
+    if kind == "email":
+        return [span.replace("@", " @ "), span.replace("@", "(@)")]
+    if kind == "ip":
+        return [span.replace(".", " . "), span.replace(".", "-")]
+    digits = _NOT_DIGIT.sub("", span)
+    if kind == "card":
+        groups = [digits[i : i + 4] for i in range(0, len(digits), 4)]
+        return [".".join(groups), " - ".join(groups)]
+    code = re.match(r"\+[0-9]+[ -]", span)
+    return [span[code.end() :]] if code else []
+
+
 def train_on_patterns(texts: list[str]) -> Tagger:
     """A tagger for texts in which the patterns mark the spans.
 
-    Every phone number is also shown without its country code, which the patterns
-    do not know, so that the tagger learns to go by its form.
+    Every span is also shown :func:`rewritten`, between the words around it, so
+    that the tagger learns to go by form and place.
     """
     shown, spans = [], []
     for text in texts:
@@ -99,10 +115,10 @@ def train_on_patterns(texts: list[str]) -> Tagger:
         shown.append(text)
         spans.append(own)
         for kind, start, end in own:
-            if kind == "phone" and (code := re.match(r"\+[0-9]+[ -]", text[start:end])):
-                left, right = max(0, start - 40), min(len(text), end + 40)
-                shown.append(text[left:start] + text[start + code.end() : right])
-                spans.append([("phone", start - left, end - left - code.end())])
+            left, right = text[max(0, start - 40) : start], text[end : end + 40]
+            for other in rewritten(kind, text[start:end]):
+                shown.append(left + other + right)
+                spans.append([(kind, len(left), len(left) + len(other))])
     return train_tagger(shown, spans)
 
 
@@ -123,11 +139,12 @@ def find_personal_data(documents: DataFrame, model: Tagger, column: str = "perso
             texts = batch.column("text")
             data, offsets = text_bytes(texts)
             marked = np.concatenate([[0], np.cumsum(((data >= 48) & (data <= 57)) | (data == 64), dtype=np.int64)])
-            rows = np.flatnonzero(np.diff(marked[offsets]))  # without a digit or an @ there is none
+            has = np.diff(marked[offsets]) > 0  # without a digit or an @ there is none
             spans: list[list] = [[] for _ in range(len(texts))]
-            for row in rows.tolist():
-                found = find_spans([texts[row].as_py()], shared.value)[0]
-                spans[row] = [dict(zip(("kind", "start", "end", "learned"), s)) for s in found]
+            for low, high in slices(offsets, 1 << 18):
+                rows = low + np.flatnonzero(has[low:high])
+                for row, found in zip(rows.tolist(), find_spans(texts.take(pa.array(rows)).to_pylist(), shared.value)):
+                    spans[row] = [dict(zip(("kind", "start", "end", "learned"), s)) for s in found]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spans, kind)], names=[*batch.schema.names, column])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)

@@ -85,17 +85,17 @@ class Tagger:
         states = np.concatenate([forth, back[:, ::-1]], axis=2)
         return states @ w["out"] + w["bias"], states, tape, back_tape
 
-    def decode(self, codes: np.ndarray) -> np.ndarray:
-        """The likeliest tags of each window."""
-        scores, steps = self._emissions(codes)[0], self.weights["step"]
+    def decode(self, scores: np.ndarray) -> np.ndarray:
+        """The likeliest tags of stretches of one length, given their characters' scores."""
+        steps = self.weights["step"]
         best, back = scores[:, 0], []
-        for t in range(1, codes.shape[1]):
+        for t in range(1, scores.shape[1]):
             options = best[:, :, None] + steps
-            back.append(options.argmax(axis=1))
+            back.append(options.argmax(axis=1).astype(np.int8))
             best = options.max(axis=1) + scores[:, t]
         tags = [best.argmax(axis=1)]
         for choice in reversed(back):
-            tags.append(choice[np.arange(len(codes)), tags[-1]])
+            tags.append(choice[np.arange(len(scores)), tags[-1]])
         return np.stack(tags[::-1], axis=1)
 
     def gradient(self, codes: np.ndarray, tags: np.ndarray) -> dict[str, np.ndarray]:
@@ -123,27 +123,60 @@ class Tagger:
             "out": np.einsum("rth,rtk->hk", states, d_scores), "bias": d_scores.sum(axis=(0, 1)),
         }
 
-    def spans(self, texts: list[str], most: int = 2048) -> list[list[tuple[str, int, int]]]:
-        """Tagged spans of each text.  A character's tag comes from the window in whose middle half it stands."""
+    def _scores(self, codes: np.ndarray, blocks: np.ndarray, most: int = 2048) -> tuple[np.ndarray, np.ndarray]:
+        """Half windows by number, and their characters' scores: the mean over both windows that show them.
+
+        A window counts more for its middle, where it shows both sides of a character.
+        """
+        numbers = np.unique(np.concatenate([blocks, blocks + 1]))
+        total = np.zeros((len(numbers), HALF, len(self.weights["bias"])), np.float32)
+        share = np.minimum(np.arange(1, LENGTH + 1), np.arange(LENGTH, 0, -1))[:, None] / (HALF + 1)
+        for low in range(0, len(codes), most):
+            scores = self._emissions(codes[low : low + most])[0] * share
+            first = np.searchsorted(numbers, blocks[low : low + most])
+            total[first] += scores[:, :HALF]  # the windows' starts are all different
+            total[first + 1] += scores[:, HALF:]
+        return numbers, total
+
+    def spans(self, texts: list[str]) -> list[list[tuple[str, int, int]]]:
+        """Tagged spans of each text.
+
+        Overlapping windows are reconciled before any tag is chosen: their scores
+        are averaged, and each stretch of windows is decoded as a whole.
+        """
         found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-        for number, text in enumerate(texts):
+        parts, blocks, first = [np.zeros((0, LENGTH), np.int64)], [np.zeros(0, np.int64)], [0]
+        for text in texts:
             codes, starts = windows(text_codes(text))
-            open_, end = None, -1
-            for low in range(0, len(codes), most):
-                middle = self.decode(codes[low : low + most])[:, HALF // 2 : HALF // 2 + HALF]
-                places = starts[low : low + most, None] + HALF // 2 + np.arange(HALF)
-                at = np.flatnonzero(middle)
-                for place, tag in zip(places.ravel()[at].tolist(), middle.ravel()[at].tolist()):
-                    kind = self.kinds[(tag - 1) // 2]
-                    if open_ and place == end and tag % 2 == 0 and open_[0] == kind:
-                        end += 1
-                        continue
-                    if open_:
-                        found[number].append((*open_, end))
-                    open_, end = (kind, place), place + 1
-            if open_:
-                found[number].append((*open_, end))
-        return found
+            parts.append(codes)
+            blocks.append(starts // HALF + 1 + first[-1])
+            first.append(first[-1] + len(text) // HALF + 4)
+        codes = np.concatenate(parts)
+        if not len(codes):
+            return found
+        numbers, scores = self._scores(codes, np.concatenate(blocks))
+        edges = np.flatnonzero(np.diff(numbers, prepend=-2, append=numbers[-1] + 2) != 1)
+        lengths = np.diff(edges)
+        for length in np.unique(lengths).tolist():
+            low = edges[:-1][lengths == length]
+            stretch = scores[low[:, None] + np.arange(length)].reshape(len(low), length * HALF, -1)
+            tags = self.decode(stretch)
+            owner = np.searchsorted(first, numbers[low], "right") - 1
+            shift = (numbers[low] - np.array(first)[owner] - 1) * HALF
+            for row in np.flatnonzero(tags.any(axis=1)).tolist():
+                found[owner[row]] += self._runs(tags[row], int(shift[row]))
+        return [sorted(own, key=lambda s: s[1]) for own in found]
+
+    def _runs(self, tags: np.ndarray, shift: int) -> list[tuple[str, int, int]]:
+        spans: list[tuple[str, int, int]] = []
+        for place in np.flatnonzero(tags).tolist():
+            tag, at = int(tags[place]), place + shift
+            kind = self.kinds[(tag - 1) // 2]
+            if spans and spans[-1][2] == at and tag % 2 == 0 and spans[-1][0] == kind:
+                spans[-1] = (kind, spans[-1][1], at + 1)
+            else:
+                spans.append((kind, at, at + 1))
+        return spans
 
 
 def train_tagger(

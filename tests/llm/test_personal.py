@@ -80,6 +80,42 @@ def test_tagger_finds_what_patterns_miss(model):
     assert personal.find_spans(["the red Fox, runs to 12 7 the red", ""], model) == [[], []]
 
 
+def test_tagger_on_held_out_forms():
+    """Other words, names and numbers than those it learned from, written in ways that no pattern knows."""
+    def made(draw, words):
+        name = lambda: "".join(draw.choice("abcdefghijklmnop") for _ in range(draw.randrange(3, 9)))
+        digits = lambda n: "".join(draw.choice("0123456789") for _ in range(n))
+        card = "4" + digits(14)
+        card += next(d for d in "0123456789" if personal.passes_luhn(card + d))
+        spans = {
+            "email": f"{name()}@{name()}.example", "ip": ".".join(str(draw.randrange(256)) for _ in range(4)),
+            "card": f"{card[:4]} {card[4:8]} {card[8:12]} {card[12:]}", "phone": f"+{draw.randrange(1, 99)} {digits(3)} {digits(3)} {digits(4)}",
+        }
+        side = lambda: " ".join(draw.choice(words) for _ in range(draw.randrange(4, 20)))
+        kind = draw.choice(personal.KINDS)
+        return side(), kind, spans[kind], side()
+
+    known = ["the", "red", "Fox,", "runs", "to", "12", "7", "in", "1999.", "page", "3.5"]
+    draw = random.Random(4)
+    model = personal.train_on_patterns([f"{a} {span} {b}" for a, _, span, b in (made(draw, known) for _ in range(400))])
+    held_out = ["a", "blue", "Heron", "stood", "near", "48", "boats;", "since", "2004,", "room", "9.1"]
+    right = wrong = missed = 0
+    for a, kind, span, b in (made(draw, held_out) for _ in range(300)):
+        other = draw.choice(personal.rewritten(kind, span))
+        found = {s[:3] for s in personal.find_spans([f"{a} {other} {b}"], model)[0] if s[3]}
+        expected = {(kind, len(a) + 1, len(a) + 1 + len(other))}
+        right, wrong, missed = right + len(found & expected), wrong + len(found - expected), missed + len(expected - found)
+    assert right / (right + missed) > 0.8 and right / (right + wrong) > 0.85, (right, wrong, missed)
+
+
+def test_long_texts_are_decoded_as_a_whole(model):
+    one = "the red Fox, runs to (555) 010-2000 the red " + "Fox, runs " * 9
+    texts = ["", one * 40, one[:60], "x" * 31 + " 7"]
+    found = personal.find_spans(texts, model)
+    assert [s[:3] for s in found[1]] == [("phone", 21 + i * len(one), 35 + i * len(one)) for i in range(40)]
+    assert found == [personal.find_spans([t], model)[0] for t in texts]
+
+
 def test_spans_and_masks(spark, model):
     rows = [(i, t, "x") for i, t in enumerate([None, *TEXTS])] + [(3, TEXTS[2], "x")]
     found = personal.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string, personal string"), model)
