@@ -44,8 +44,11 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     and other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), F.flatten(F.array(*(_matches(text, k, p) for k, p in [*PATTERNS.items(), ("border", BORDER)]))).alias("all"))
-    rows = rows.select("doc_id", "row", F.explode_outer("all").alias("m")).select("doc_id", "row", "m.*").repartition("row")
+    finds = F.flatten(F.array(*(_matches(text, kind, pattern) for kind, pattern in PATTERNS.items())))
+    rows = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), text.alias("text"), finds.alias("finds"))
+    # Scopes matter only where there is more than one part.
+    borders = F.when(F.size("finds") > 1, _matches(F.col("text"), "border", BORDER)).otherwise(F.slice("finds", 1, 0))
+    rows = rows.select("doc_id", "row", F.explode_outer(F.concat("finds", borders)).alias("m")).select("doc_id", "row", "m.*").repartition("row")
 
     before = Window.partitionBy("row", "kind").orderBy("number")
     end = F.sum(F.col("skipped") + F.length("found")).over(before)
