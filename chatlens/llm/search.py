@@ -12,6 +12,7 @@ results is exact.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -91,6 +92,12 @@ def build_index(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFra
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, INDEX)
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict[str, pa.Buffer]]:
+    """One index after the other, without a copy of its parts."""
+    for i in range(batch.num_rows):
+        yield {name: batch.column(name)[i].as_buffer() for name in batch.schema.names}
+
+
 class Queries(NamedTuple):
     """Distinct words of the queries with their weights; query i has the words ``at[first[i]:first[i + 1]]``."""
 
@@ -104,7 +111,7 @@ class Queries(NamedTuple):
 class Shard:
     """An inverted index with scores and their block maxima."""
 
-    def __init__(self, row: dict[str, bytes], mean_length: float):
+    def __init__(self, row: dict[str, pa.Buffer], mean_length: float):
         kinds = {"ids": np.int64, "lengths": np.int32, "words": np.uint64, "first": np.int64, "docs": np.int32, "counts": np.int32}
         self.ids, lengths, self.words, first, self.docs, counts = (np.frombuffer(row[k], kind) for k, kind in kinds.items())
         self.gains = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / mean_length)[self.docs])
@@ -171,7 +178,7 @@ def _search(index: DataFrame, queries: Queries, k: int, mean_length: float) -> D
         q = shared.value
         reached = np.zeros((len(q.ids), k))  # the best scores so far, in rising order
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 shard = Shard(row, mean_length)
                 if not len(shard.words):
                     continue
@@ -203,7 +210,7 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10, query_words: i
 
     def statistics(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 words, first = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["first"], np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(np.diff(first))], names=["word", "held"])
 
@@ -217,7 +224,7 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10, query_words: i
 
     def words_of(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 words, first = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["first"], np.int64)
                 ids = np.frombuffer(row["ids"], np.int64)[np.frombuffer(row["docs"], np.int32)]
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.repeat(words, np.diff(first)).view(np.int64))], names=["query_id", "word"])
