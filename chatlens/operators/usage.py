@@ -18,6 +18,7 @@ from chatlens.functions.canonical import (
     canonical_messages,
     in_u32,
     norm_role,
+    stripped,
     window_start,
 )
 from chatlens.functions.grouping import nearest_rank, top_k_per_group
@@ -194,7 +195,7 @@ def country_model_matrix(t: Telemetry, as_of=DEFAULT_AS_OF, days: int = 30) -> D
     total over all models."""
     recent = t.canonical_message(since=window_start(as_of, days))
     per = recent.groupBy("conversation_id").agg(F.count(F.lit(1)).alias("n"))
-    users = t.canonical_user().select(F.col("id").alias("user_id"), F.upper(F.trim("country")).alias("country"))
+    users = t.canonical_user().select(F.col("id").alias("user_id"), F.upper(stripped("country")).alias("country"))
     joined = per.join(_conv(t, "user_id", "model_id"), "conversation_id").join(users, "user_id")
     cells = [F.sum(F.when(F.col("model_id") == i, F.col("n")).otherwise(0)).cast("bigint").alias(f"m{i}") for i in range(1, 9)]
     return joined.groupBy("country").agg(*cells, F.sum("n").cast("bigint").alias("total"))
@@ -216,7 +217,7 @@ def top_owners_per_country(t: Telemetry, k: int = 3) -> DataFrame:
     per = t.canonical_message().groupBy("conversation_id").agg(F.count(F.lit(1)).alias("n"))
     owners = per.join(_conv(t, "user_id"), "conversation_id").groupBy("user_id").agg(F.sum("n").alias("messages"))
     users = t.canonical_user().where(F.col("country").isNotNull()).select(
-        F.col("id").alias("user_id"), F.upper(F.trim("country")).alias("country")
+        F.col("id").alias("user_id"), F.upper(stripped("country")).alias("country")
     )
     ranked = top_k_per_group(
         owners.join(users, "user_id"), ["country"], [F.desc("messages"), F.asc("user_id")], k, "user_id"

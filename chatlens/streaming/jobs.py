@@ -28,6 +28,7 @@ from chatlens.functions.grouping import bucketed_sessions
 from chatlens.functions.validation import with_reasons
 from chatlens.plans.ingest import LINE_COLUMNS, MessageLog, path_exists
 
+BATCH_BYTES = 16 << 30  # of files that a batch reads
 SESSION_BUCKETS = 64  # conversation buckets of the session result
 
 
@@ -37,11 +38,14 @@ def row_digest(columns: list[str]) -> Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), whole), 256)
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, struct, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``table``: one file under ``folder``, or a folder of part files."""
+def read_stream(spark: SparkSession, folder: str, table: str, struct) -> DataFrame:
+    """Stream the Parquet files of ``table``: one file under ``folder``, or a folder of part files.
+
+    A batch takes as many files as fit into ``BATCH_BYTES``, and at least one.
+    """
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{table}.parquet")
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = spark.readStream.schema(S.readable(struct)).option("maxFilesPerTrigger", files_per_batch)
+    stream = spark.readStream.schema(S.readable(struct)).option("maxBytesPerTrigger", BATCH_BYTES)
     if files.getFileStatus(path).isDirectory():
         return stream.parquet(path.toString())
     return stream.option("pathGlobFilter", f"{table}.parquet").parquet(folder)

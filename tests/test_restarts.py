@@ -35,11 +35,21 @@ def in_parts(spark, root, tmp_path_factory):
     streams.stream_daily_active_users, streams.stream_hourly_model_usage, streams.stream_running_token_totals,
     streams.stream_message_dedupe, streams.stream_conversation_sessions,
 ])
-def test_streams_do_not_depend_on_files(spark, root, in_parts, tmp_path, job):
+def test_streams_do_not_depend_on_files(spark, root, in_parts, tmp_path, job, monkeypatch):
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)  # every file is a batch of its own
     one, many = (job(spark, folder, str(tmp_path / name)).collect() for folder, name in ((root, "one"), (in_parts, "many")))
     assert one and sorted(map(repr, one)) == sorted(map(repr, many))
 
 
+def test_many_small_files_make_few_batches(spark, root, tmp_path):
+    shutil.copy(f"{root}/chat_conversation.parquet", tmp_path)
+    spark.read.parquet(f"{root}/chat_message.parquet").repartition(50).write.parquet(f"{tmp_path}/chat_message.parquet")
+    found = streams.stream_hourly_model_usage(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    whole = streams.stream_hourly_model_usage(spark, root, str(tmp_path / "whole")).collect()
+    assert sorted(map(repr, found)) == sorted(map(repr, whole))
+    assert len([n for n in os.listdir(tmp_path / "out" / "checkpoint" / "commits") if n.isdigit()]) == 1
+
+
 def test_rows_that_differ_in_microseconds_are_distinct(spark):
     rows = spark.sql("select timestamp_ntz'2025-01-01 00:00:00.000001' t union all select timestamp_ntz'2025-01-01 00:00:00.000002'")
     assert rows.select(streams.row_digest(["t"])).distinct().count() == 2

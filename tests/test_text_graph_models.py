@@ -5,13 +5,15 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import itertools
+import os
 
 import numpy as np
 import pytest
 
 from chatlens.functions.text import fold, letter_words, normalize_spaces
 from chatlens.operators import approx, graph, models, reports, text
-from tests.conftest import same_rows
+from chatlens.sources.telemetry import read_telemetry
+from tests.conftest import data_dir, same_rows
 
 CANON = "WITH v AS (SELECT DISTINCT * FROM chat_message) SELECT * FROM v WHERE id IN (SELECT id FROM v GROUP BY id HAVING count(*) = 1)"
 
@@ -149,6 +151,58 @@ def test_models_produce_scores(odd):
     assert fc and set(per_model.values()) == {14} and all(r.forecast_messages >= 0 for r in fc)
 
 
+@pytest.fixture(scope="module")
+def cut_off(spark):
+    """The traffic until a day in autumn, and the messages of the four weeks after it."""
+    t = read_telemetry(spark, os.path.join(data_dir(), "sf0.01"))
+    before = t.with_tables(message=t.message.where("created_at < timestamp_ntz'2025-11-17 00:00:00'").checkpoint())
+    later = t.canonical_message().where("created_at >= timestamp_ntz'2025-11-17 00:00:00' and created_at < timestamp_ntz'2025-12-15 00:00:00'")
+    return t, before, later.checkpoint()
+
+
+def test_churn_risk_foresees_silence(cut_off):
+    _, before, later = cut_off
+    active = {r.author_user_id for r in later.where("lower(trim(role)) = 'user'").select("author_user_id").distinct().collect()}
+    risk = np.array([(r.risk, r.user_id not in active) for r in models.churn_risk_scores(before).collect()])
+    silent, other = risk[risk[:, 1] == 1, 0], risk[risk[:, 1] == 0, 0]
+    right = ((silent[:, None] > other).mean() + (silent[:, None] >= other).mean()) / 2
+    assert len(silent) > 20 and len(other) > 20 and right > 0.55  # a constant score has 0.5
+
+
+def test_forecast_beats_last_week(cut_off):
+    t, before, later = cut_off
+    model_of = {r.id: r.model_id for r in t.canonical_conversation().collect()}
+    count = lambda rows: collections.Counter((model_of.get(r.conversation_id), r.created_at.date()) for r in rows.select("conversation_id", "created_at").collect())
+    actual, past = count(later), count(before.canonical_message())
+    forecast = models.daily_message_forecast(before).collect()
+    errors = [(abs(r.forecast_messages - actual[r.model_id, r.day]), abs(past[r.model_id, r.day - dt.timedelta(days=7 if r.day < dt.date(2025, 11, 24) else 14)] - actual[r.model_id, r.day])) for r in forecast]
+    own, last_week = np.mean(errors, axis=0)
+    assert own < last_week
+
+
+def test_segments_tell_accounts_apart(cut_off):
+    """Accounts of one segment are closer in volume than accounts at large."""
+    t = cut_off[0]
+    owned = collections.Counter(r.author_user_id for r in t.canonical_message().select("author_user_id").collect())
+    found = [(r.segment, np.log1p(owned[r.user_id])) for r in models.usage_segments(t).collect()]
+    volume = np.array([v for _, v in found])
+    within = sum(np.var([v for s, v in found if s == k]) * sum(s == k for s, _ in found) for k in {s for s, _ in found}) / len(found)
+    assert within < 0.7 * volume.var()
+
+
+def test_topics_share_words(cut_off):
+    """Titles of one topic share words more often than titles at large."""
+    t = cut_off[0]
+    words = {r.id: set(letter_words(r.title)) for r in t.canonical_conversation().collect()}
+    topic = {r.conversation_id: r.topic for r in models.title_topic_clusters(t).collect()}
+    draw = np.random.default_rng(1)
+    ids = np.array(sorted(topic))
+    pairs = draw.choice(ids, (40_000, 2))
+    shared = np.array([len(words[a] & words[b]) > 0 for a, b in pairs.tolist()])
+    same = np.array([topic[a] == topic[b] for a, b in pairs.tolist()])
+    assert shared[same].mean() > shared[~same].mean()
+
+
 def test_estimates_within_bounds(odd, raw):
     t, _ = odd
     exact = {r.day: r.active_users for r in reports.daily_active_users(t).collect()}
