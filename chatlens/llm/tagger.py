@@ -123,7 +123,7 @@ class Tagger:
             "out": np.einsum("rth,rtk->hk", states, d_scores), "bias": d_scores.sum(axis=(0, 1)),
         }
 
-    def _scores(self, codes: np.ndarray, blocks: np.ndarray, most: int = 2048) -> tuple[np.ndarray, np.ndarray]:
+    def _scores(self, codes: np.ndarray, blocks: np.ndarray, most: int = 256) -> tuple[np.ndarray, np.ndarray]:
         """Half windows by number, and their characters' scores: the mean over both windows that show them.
 
         A window counts more for its middle, where it shows both sides of a character.
