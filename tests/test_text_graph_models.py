@@ -251,3 +251,14 @@ def test_estimates_by_model_within_bounds(odd):
     found = {(r.month, r.model_id): r.authors for r in approx.approx_distinct_authors_by_model(t).collect()}
     exact = {k: len(set(v)) for k, v in authors.items()}
     assert found.keys() == exact.keys() and all(abs(found[k] - n) <= 0.05 * n + 1 for k, n in exact.items())
+
+
+def test_title_pairs_are_not_gathered_again(spark, odd):
+    t, _ = odd
+    titles = {1: "Red Fox", 2: "red fox", 3: "fox, red!", 4: "Red fox runs", 5: "blue"}
+    rows = [(i, 1, title, 1, None) for i, title in titles.items()] + [(4, 1, "Fox: red", 1, None)]
+    found = text.near_duplicate_titles(t.with_tables(conversation=spark.createDataFrame(rows, t.conversation.schema)), part_size=2)
+    assert found._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
+    two_thirds = {(i, 4, round(2 / 3, 6)) for i in (1, 2, 3)}
+    equal = {(a, b, 1.0) for b in range(1, 5) for a in range(1, b)}
+    assert sorted((r.id_a, r.id_b, round(r.similarity, 6)) for r in found.collect()) == sorted(two_thirds | equal)
