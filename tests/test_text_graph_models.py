@@ -253,6 +253,12 @@ def test_estimates_by_model_within_bounds(odd):
     assert found.keys() == exact.keys() and all(abs(found[k] - n) <= 0.05 * n + 1 for k, n in exact.items())
 
 
+def test_segments_read_stored_features(odd):
+    t, _ = odd
+    segments = models.usage_segments(t)
+    assert segments.inputFiles() and not any("chat_" in path for path in segments.inputFiles())
+
+
 def test_title_pairs_are_not_gathered_again(spark, odd):
     t, _ = odd
     titles = {1: "Red Fox", 2: "red fox", 3: "fox, red!", 4: "Red fox runs", 5: "blue"}
