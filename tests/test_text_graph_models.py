@@ -259,6 +259,11 @@ def test_segments_read_stored_features(odd):
     assert segments.inputFiles() and not any("chat_" in path for path in segments.inputFiles())
 
 
+def test_churn_risk_reads_stored_days(odd):
+    t, _ = odd
+    assert not any("chat_message" in path for path in models.churn_risk_scores(t).inputFiles())
+
+
 def test_title_pairs_are_not_gathered_again(spark, odd):
     t, _ = odd
     titles = {1: "Red Fox", 2: "red fox", 3: "fox, red!", 4: "Red fox runs", 5: "blue"}
