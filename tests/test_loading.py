@@ -141,3 +141,9 @@ def test_write_clean_keeps_every_id_once(odd, spark, tmp_path):
     set_aside = {r.id for r in stored.select("id").collect()}
     assert not kept & set_aside
     assert kept | set_aside == {r.id for r in t.message.select("id").distinct().collect()}
+
+
+def test_cleaning_moves_no_text(odd):
+    t, _ = odd
+    plan = quality.labelled_messages(t)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
