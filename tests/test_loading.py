@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from chatlens.operators import quality
 from chatlens.plans import ingest, tables
 from tests import frames as tests_frames
 from tests.conftest import same_rows
@@ -124,8 +125,6 @@ def test_load_modes(odd, tmp_path, mode):
 
 
 def test_write_clean_keeps_every_id_once(odd, spark, tmp_path):
-    from chatlens.operators import quality
-
     t, _ = odd
     clean, quarantine = quality.clean_chat_messages(t)
     root = str(tmp_path / "clean")
@@ -147,3 +146,10 @@ def test_cleaning_moves_no_text(odd):
     t, _ = odd
     plan = quality.labelled_messages(t)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_checks_against_chosen_parents_move_no_text(odd):
+    t, _ = odd
+    parents = t.conversation.where("id % 2 = 0"), t.user.where("id % 3 = 0")
+    plan = quality.labelled_messages(t, *parents)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
