@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from chatlens.functions.validation import flag_unknown
 from chatlens.operators import quality
 from chatlens.plans import ingest, tables
 from tests import frames as tests_frames
@@ -153,3 +154,19 @@ def test_checks_against_chosen_parents_move_no_text(odd):
     parents = t.conversation.where("id % 2 = 0"), t.user.where("id % 3 = 0")
     plan = quality.labelled_messages(t, *parents)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_few_parents_are_met_instead_of_many_unknown_keys(spark):
+    rows = spark.range(60_000).select((F.xxhash64("id") % 10**12).alias("conversation_id")).unionByName(
+        spark.createDataFrame([(5,), (None,)], "conversation_id bigint")
+    )
+    parents = spark.createDataFrame([(5,), (6,), (None,)], "id bigint")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        flagged = flag_unknown(rows, "conversation_id", parents, rows)
+        plan = flagged._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        counts = flagged.groupBy("_unknown_conversation_id").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert {tuple(r) for r in counts} == {(True, 60_000), (False, 2)}
