@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +19,9 @@ from chatlens.sources.versions import mark_published, new_version
 ESCAPES = [("\\", "\\\\"), ("'", "\\'"), ("\n", "\\n"), ("\r", "\\r"), ("\0", "\\0")]
 
 
+CHUNKS = 20_000  # runs of statements whose first ids every task holds
+
+
 def literal(column: str, kind: T.DataType) -> Column:
     """A value as it stands in an insert statement; times are cut to the second."""
     value = F.col(column)
@@ -30,16 +36,31 @@ def literal(column: str, kind: T.DataType) -> Column:
 
 
 def insert_statements(rows: DataFrame, name: str, batch_size: int) -> DataFrame:
-    """``table_name, statement_no, rows, statement``: the rows of a declared table by id, ``batch_size`` in a statement."""
+    """``table_name, statement_no, rows, statement``: the rows of a declared table by id, ``batch_size`` in a statement.
+
+    Only ids are numbered.  The first ids of at most ``CHUNKS`` runs of whole
+    statements then tell each row its run, so that its text is shuffled once.
+    Partitions are in the order of the statements.
+    """
     fields = S.TABLES[name].fields
+    run = batch_size * max(1, -(-rows.count() // (batch_size * CHUNKS)))
+    placed = dense_ids(rows.select(F.col("id").cast("bigint").alias("id")), ["id"], -1, "place")
+    starts = np.array(sorted(r.id for r in placed.where(F.col("place") % run == 0).select("id").collect()), np.int64)
+
+    @F.pandas_udf("bigint")
+    def chunk_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, ids.to_numpy(), "right") - 1)
+
     values = F.concat(F.lit("("), F.concat_ws(",", *(literal(f.name, f.dataType) for f in fields)), F.lit(")"))
-    placed = dense_ids(rows.select("id", values.alias("values")), ["id"], -1, "place")
-    batches = placed.groupBy((F.floor(F.col("place") / batch_size) + 1).cast("bigint").alias("statement_no")).agg(
-        F.count("*").alias("rows"), F.sort_array(F.collect_list(F.struct("place", "values"))).alias("parts")
+    dealt = rows.select("id", chunk_of(F.col("id").cast("bigint")).alias("chunk"), values.alias("values")).repartitionByRange("chunk")
+    place = F.col("chunk") * run + F.row_number().over(Window.partitionBy("chunk").orderBy("id")) - 1
+    batches = dealt.withColumn("statement_no", F.floor(place / batch_size).cast("bigint") + 1).groupBy("chunk", "statement_no").agg(
+        F.count("*").alias("rows"), F.sort_array(F.collect_list(F.struct("id", "values"))).alias("parts")
     )
     start = f"INSERT INTO {name}({', '.join(f.name for f in fields)}) VALUES "
     statement = F.concat(F.lit(start), F.array_join(F.col("parts.values"), ","), F.lit(";"))
-    return batches.select(F.lit(name).alias("table_name"), "statement_no", "rows", statement.alias("statement"))
+    statements = batches.select(F.lit(name).alias("table_name"), "statement_no", "rows", statement.alias("statement"))
+    return statements.sortWithinPartitions("statement_no")
 
 
 def export_sql_script(t: Telemetry, target: str, batch_size: int = 5000) -> DataFrame:
@@ -55,8 +76,9 @@ def export_sql_script(t: Telemetry, target: str, batch_size: int = 5000) -> Data
     consistent = read_telemetry(t.spark, f"{target}/dataset")
     spark, version = t.spark, new_version(target)
     for number, name in enumerate(S.TABLES, start=1):
-        insert_statements(consistent.table(name), name, batch_size).write.parquet(f"{version}/{name}.parquet")
-        lines = spark.read.parquet(f"{version}/{name}.parquet").repartitionByRange("statement_no").sortWithinPartitions("statement_no")
-        lines.select("statement").write.text(f"{version}/{number}_{name}")
+        statements = insert_statements(consistent.table(name), name, batch_size).persist(StorageLevel.DISK_ONLY)
+        statements.write.parquet(f"{version}/{name}.parquet")
+        statements.select("statement").write.text(f"{version}/{number}_{name}")
+        statements.unpersist()
     mark_published(spark, version)
     return spark.read.parquet(*(f"{version}/{name}.parquet" for name in S.TABLES))

@@ -16,7 +16,7 @@ from chatlens import schema as S
 from chatlens.functions.canonical import norm_role
 from chatlens.functions.text import fold
 from chatlens.operators import audits, reports, requests, transcripts
-from chatlens.plans import accounts, archive, facts, layout, nightly, publish
+from chatlens.plans import accounts, archive, facts, layout, nightly, publish, script
 from chatlens.sources.telemetry import read_telemetry
 from chatlens.sources.versions import current_version
 
@@ -257,6 +257,13 @@ def test_script_restores_every_row(spark, root, tmp_path):
     assert lines == [e[3] for e in expected]
 
 
+def test_statements_stay_in_order(spark, root):
+    message = read_telemetry(spark, root).canonical_message(with_content=True)
+    found = script.insert_statements(message, "chat_message", 30).collect()
+    assert [r.statement_no for r in found] == list(range(1, len(found) + 1))
+    assert sum(r.rows for r in found) == message.count() and {r.rows for r in found[:-1]} <= {30}
+
+
 def test_layout_for_all_access_paths(spark, root, tmp_path):
     found = {(r.table_name, r.key_columns): tuple(r)[2:] for r in jobs.optimize_dataset_layout(spark, root, str(tmp_path)).collect()}
     t, tables = read_telemetry(spark, root), layout.open_layout(spark, str(tmp_path))
