@@ -5,8 +5,11 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from chatlens.llm import search
@@ -53,3 +56,13 @@ def test_equals_scoring_everything(spark, rows, monkeypatch, query_words, shard_
 def test_empty_tables(spark):
     documents = spark.createDataFrame([], "doc_id bigint, text string")
     assert search.search(documents, documents.withColumnRenamed("doc_id", "query_id")).collect() == []
+
+
+def test_a_shard_needs_little_memory():
+    words = np.random.default_rng(2).integers(0, 400_000, search.SHARD_BYTES // 7).tolist()
+    texts = pa.array([" ".join(map(str, words[i : i + 500])) for i in range(0, len(words), 500)])
+    tracemalloc.start()
+    search._index_row([np.arange(len(texts))], [texts.cast(pa.large_string())])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120_000_000
