@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -125,3 +126,13 @@ def test_spans_and_masks(spark, model):
     assert masked[0] is None and masked[3] == "write to <email>, or x@y"
     assert masked[8] == "\U0001f600é <phone> <email>"
     assert personal.find_personal_data(found.limit(0), model).collect() == []
+
+
+def test_tagging_keeps_no_steps():
+    """Numbers and addresses are made up for the test."""
+    model = tagger.train_tagger(["call 555 0100 now"], [[("phone", 5, 13)]], epochs=1)
+    tracemalloc.start()
+    model.spans(["call 555 0100 or a@b.example " * 300])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000
