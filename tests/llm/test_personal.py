@@ -8,6 +8,7 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from chatlens.llm import personal, tagger
@@ -136,3 +137,15 @@ def test_tagging_keeps_no_steps():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 20_000_000
+
+
+def test_a_batch_needs_little_memory():
+    """Texts and the number are made up for the test."""
+    model = tagger.train_tagger(["call 555 0100 now"], [[("phone", 5, 13)]], epochs=1)
+    texts = pa.array(["nothing to find here " * 100] * 5000 + ["call +1 555 010 0199"])
+    tracemalloc.start()
+    found = personal.spans_of_batch(texts, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [s["kind"] for s in found[5000].as_py() if not s["learned"]] == ["phone"] and not found[0].as_py()
+    assert peak < 10_000_000
