@@ -66,3 +66,23 @@ def test_a_shard_needs_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 120_000_000
+
+
+def test_a_shard_answers_many_queries_at_once():
+    draw = np.random.default_rng(3)
+    texts = [" ".join(f"w{int(w)}" for w in draw.zipf(1.3, 60) % 5000) for _ in range(400)]
+    row = search._index_row([np.arange(400)], [pa.array(texts, pa.large_string())])
+    ids, _, words, first, docs, _, _ = (np.frombuffer(x, kind) for x, kind in zip(row, search.PARTS.values()))
+    order = np.argsort(docs, kind="stable")
+    held = np.diff(first)
+    at = np.repeat(np.arange(len(words)), held)[order].astype(np.int32)
+    frequent = np.flatnonzero(held > 20)
+    column = np.full(len(words), -1, np.int32)
+    column[frequent] = np.arange(len(frequent))
+    weights = np.log(1 + (400 - held + 0.5) / (held + 0.5))
+    queries = search.Queries(ids, np.concatenate([[0], np.cumsum(np.bincount(docs))]), at, words, weights, frequent, column)
+    shard = search.Shard(dict(zip(search.PARTS, map(pa.py_buffer, row))), queries, 10, 60.0)
+    query, found, scores = shard.best(queries, 0, 400, 10, np.zeros(400))
+    assert (np.bincount(query, minlength=400) >= 10).all() and len(query) < 400 * 40
+    best = {q: shard.ids[d] for s, q, d in sorted(zip(scores, query, found))}
+    assert all(best[q] == ids[q] for q in range(400))  # every text finds itself
