@@ -86,3 +86,12 @@ def test_a_shard_answers_many_queries_at_once():
     assert (np.bincount(query, minlength=400) >= 10).all() and len(query) < 400 * 40
     best = {q: shard.ids[d] for s, q, d in sorted(zip(scores, query, found))}
     assert all(best[q] == ids[q] for q in range(400))  # every text finds itself
+
+
+def test_indexes_are_read_one_at_a_time(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.num_rows])], names=["n"]) for b in batches)
+    with search._single_rows(spark):
+        assert {r.n for r in spark.range(20).mapInArrow(sizes, "n bigint").collect()} == {1}
+    assert spark.conf.get(name) == before
