@@ -2,73 +2,24 @@
 
 An edge links the author of a user-role message to the owner of the
 conversation it was written in, when they differ.  Both algorithms iterate
-DataFrame joins and aggregates.  The edges and every round's vertex table
-are written as bucketed tables (hashed on the join key, one file per bucket)
-under the session's checkpoint folder: the edge-to-vertex join then reads
-matching buckets side by side instead of shuffling the edge list each
-round, the only shuffle left is the partially aggregated per-vertex
-contributions, and a lost executor costs at most one round.  Hub accounts
-(owners of the busiest threads) are reduced by partial aggregation before
-that shuffle.
+DataFrame joins and aggregates and write what they have to the session's
+checkpoint folder, so a lost executor costs at most a few rounds.  Hub accounts
+(owners of the busiest threads) are reduced by partial aggregation before a
+shuffle.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.canonical import norm_role
 from chatlens.functions.components import connected_components
-from chatlens.session import scratch_root
+from chatlens.session import stored
 from chatlens.sources.telemetry import Telemetry
 
 DAMPING = 0.85
-# A round's L1 change below ROUNDING_FLOOR that shrank by less than
-# NOISE_RATIO (halfway between the guaranteed 0.85 and no progress) is
-# rounding noise.
-ROUNDING_FLOOR = 1e-12
-NOISE_RATIO = (1.0 + DAMPING) / 2
-
-
-class _Rounds:
-    """Round outputs written as bucketed tables under the checkpoint folder.
-
-    While active, the session's shuffle width equals the bucket count, so an
-    aggregate keyed like the tables lines up with their buckets and joins
-    them without another exchange."""
-
-    def __init__(self, spark: SparkSession, name: str):
-        self.spark = spark
-        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.base = scratch_root(spark, name)
-        self.tag = f"{name}_{uuid.uuid4().hex}"
-        self.tables: list[str] = []
-        self.paths: list[str] = []
-
-    def __enter__(self) -> "_Rounds":
-        self.width = self.spark.conf.get("spark.sql.shuffle.partitions")
-        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.buckets))
-        return self
-
-    def __exit__(self, *exc) -> None:
-        self.spark.conf.set("spark.sql.shuffle.partitions", self.width)
-        for name in self.tables:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-    def write(self, df: DataFrame, key: str) -> DataFrame:
-        name = f"{self.tag}_{len(self.tables)}"
-        path = f"{self.base}/{name}"
-        df.write.bucketBy(self.buckets, key).option("path", path).saveAsTable(name)
-        self.tables.append(name)
-        self.paths.append(path)
-        return self.spark.table(name)
-
-    def last(self) -> DataFrame:
-        """The newest round as plain Parquet, readable after the tables are
-        dropped from the catalog."""
-        return self.spark.read.parquet(self.paths[-1])
+ROUNDS_AT_ONCE = 8  # run as one query, which shuffles the edges once
 
 
 def interaction_edges(t: Telemetry) -> DataFrame:
@@ -92,60 +43,55 @@ def user_interaction_components(t: Telemetry) -> DataFrame:
     return labels.join(sizes, "component").select(F.col("vertex").alias("user_id"), "component", "size")
 
 
+def _passed_on(state: DataFrame, steps: DataFrame) -> DataFrame:
+    """One round: every account hands its newest part on, and adds it to its total."""
+    return (
+        state.join(steps, F.col("id") == F.col("src"))
+        .groupBy(F.col("dst").alias("id"))
+        .agg(
+            F.sum(F.when(F.col("stays"), F.col("start"))).alias("start"),
+            F.sum(F.when(F.col("stays"), F.col("total") + F.col("newest")).otherwise(0.0)).alias("total"),
+            F.sum(F.when(F.col("stays"), 0.0).otherwise(F.col("share") * F.col("newest"))).alias("newest"),
+        )
+    )
+
+
 def user_interaction_rank(t: Telemetry, relative_error: float = 5e-7) -> DataFrame:
     """PageRank (damping 0.85) of the directed interaction graph, with the
     rank of vertices without out-edges spread evenly over all vertices.
 
-    Power iteration from the uniform vector.  Write P for the (non-negative)
-    transition matrix and d for one round's change.  The remaining error is
-    the sum of all later changes, each 0.85 * P times the one before, so it
-    is bounded entrywise by (I - 0.85 P)^-1 |d| <= max|d| * N / 0.15 * r,
-    because r = 0.15 / N * (I - 0.85 P)^-1 * 1.  Every rank's relative error
-    is therefore at most max|d| * N / 0.15, and iteration stops once that is
-    below ``relative_error``.
-
-    In exact arithmetic each round's L1 change is also at most 0.85 times the
-    previous one.  Once a tiny change stops shrinking at that rate it is
-    rounding noise, and further rounds cannot improve the ranks."""
-    spark = t.spark
-    edges = interaction_edges(t).checkpoint(eager=True)
-    with _Rounds(spark, "rank") as rounds:
-        edges = rounds.write(edges.repartition(rounds.buckets, "src"), "src")
-        out_deg = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("outdeg"))
-        vertices = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
-        n = vertices.count()
-        if n == 0:
-            return spark.createDataFrame([], "user_id bigint, rank double")
-        first = vertices.join(out_deg, "id", "left").select(
-            "id", F.coalesce("outdeg", F.lit(0)).alias("outdeg"), F.lit(1.0 / n).alias("rank")
-        )
-        ranks = rounds.write(first.repartition(rounds.buckets, "id"), "id")
-        dangling = ranks.where(F.col("outdeg") == 0).agg(F.sum("rank")).first()[0] or 0.0
-        previous = None
-        while True:
-            shares = edges.join(
-                ranks.where(F.col("outdeg") > 0).select(F.col("id").alias("src"), (F.col("rank") / F.col("outdeg")).alias("w")),
-                "src",
-            ).groupBy(F.col("dst").alias("id")).agg(F.sum("w").alias("inflow"))
-            base = (1.0 - DAMPING) / n + DAMPING * dangling / n
-            step = ranks.join(shares, "id", "left").select(
-                "id",
-                "outdeg",
-                F.col("rank").alias("old"),
-                (F.lit(base) + DAMPING * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-            )
-            step = rounds.write(step, "id")
-            # One pass gives this round's change and the next round's dangling mass.
-            change = F.abs(F.col("rank") - F.col("old"))
-            moved, largest, dangling = step.agg(
-                F.sum(change), F.max(change), F.sum(F.when(F.col("outdeg") == 0, F.col("rank")))
-            ).first()
-            moved, largest, dangling = moved or 0.0, largest or 0.0, dangling or 0.0
-            ranks = step.select("id", "outdeg", "rank")
-            if largest * n / (1.0 - DAMPING) < relative_error:
-                break
-            if previous is not None and moved < ROUNDING_FLOOR and moved > NOISE_RATIO * previous:
-                raise ArithmeticError(f"rounding noise hides a relative error of {relative_error} over {n} accounts")
-            previous = moved
-        final = rounds.last()
-    return final.select(F.col("id").alias("user_id"), "rank")
+    Every vertex gets the same amount from the damping and from vertices
+    without out-edges.  In units of it the ranks are x = 1 + M x, where M(v, u)
+    is 0.85 / outdegree(u) for an edge u -> v; scaled to a sum of 1, x is the
+    PageRank vector.  Only relays, which have edges in and out, depend on each
+    other.  With b for what they get from all others, theirs is the sum of
+    b, M b, M M b and so on; one pass over all edges then gives every vertex's.
+
+    No term is negative.  Where the newest one is at most e * b, all later ones
+    add up to at most e times the whole sum, so the rounds end once e is below
+    ``relative_error``.  The terms' sum shrinks by 0.85 or more each round."""
+    edges = stored(interaction_edges(t), "edges")
+    ends = edges.select(F.col("src").alias("id"), F.lit(1).alias("out")).unionByName(edges.select(F.col("dst").alias("id"), F.lit(0).alias("out")))
+    vertices = ends.groupBy("id").agg(F.sum("out").alias("outdegree"), F.min("out").alias("least"))
+    vertices = stored(vertices.select("id", "outdegree", F.expr("outdegree > 0 and least = 0").alias("relay")), "vertices")
+    source = vertices.where("outdegree > 0").select(F.col("id").alias("src"), (DAMPING / F.col("outdegree")).alias("share"), F.col("relay").alias("from_relay"))
+    edges = stored(edges.join(source, "src"), "shares")
+
+    relays = vertices.where("relay").select("id")
+    given = edges.where("not from_relay").groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("given"))
+    start = relays.join(given, "id", "left").select("id", (1.0 + F.coalesce("given", F.lit(0.0))).alias("start"))
+    state = stored(start.select("id", "start", F.lit(0.0).alias("total"), F.col("start").alias("newest")), "ranks")
+    between = edges.where("from_relay").join(relays.withColumnRenamed("id", "dst"), "dst", "left_semi")
+    stay = relays.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("share"), F.lit(True).alias("stays"))
+    steps = stored(between.select("src", "dst", "share", F.lit(False).alias("stays")).unionByName(stay), "steps")
+    while (state.agg(F.max(F.col("newest") / F.col("start"))).first()[0] or 0.0) > relative_error:
+        for _ in range(ROUNDS_AT_ONCE):
+            state = _passed_on(state, steps)
+        state = stored(state, "ranks")
+
+    whole = state.select(F.col("id").alias("src"), (F.col("total") + F.col("newest")).alias("whole"))
+    received = edges.join(whole, "src", "left").select(F.col("dst").alias("id"), (F.col("share") * F.coalesce("whole", F.lit(1.0))).alias("part"))
+    ranks = received.unionByName(vertices.select("id", F.lit(1.0).alias("part"))).groupBy("id").agg(F.sum("part").alias("rank"))
+    ranks = stored(ranks, "ranks")
+    everything = ranks.agg(F.sum("rank")).first()[0] or 1.0
+    return ranks.select(F.col("id").alias("user_id"), (F.col("rank") / everything).alias("rank"))

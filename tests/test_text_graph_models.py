@@ -10,10 +10,12 @@ import os
 import numpy as np
 import pytest
 
+from chatlens import schema as S
 from chatlens.functions.text import fold, letter_words, normalize_spaces
 from chatlens.operators import approx, graph, models, reports, text
 from chatlens.sources.telemetry import read_telemetry
 from tests.conftest import data_dir, same_rows
+from tests.frames import clean_bundle, ts
 
 CANON = "WITH v AS (SELECT DISTINCT * FROM chat_message) SELECT * FROM v WHERE id IN (SELECT id FROM v GROUP BY id HAVING count(*) = 1)"
 
@@ -116,6 +118,27 @@ def test_graph(odd):
     assert abs(sum(rank.values()) - 1) < 1e-9
 
 
+def test_rank_stores_few_rounds(spark, tmp_path, monkeypatch):
+    """Two accounts that write only to each other need about ninety rounds."""
+    monkeypatch.setattr("chatlens.session.ensure_checkpoint_dir", lambda _: str(tmp_path))
+    conversations = [(k, owner, None, 1, ts("2025-01-01 00:00:00")) for k, owner in enumerate([1, 2, 1])]
+    messages = [(k, k, "user", author, "hi", 1, 1, 1, ts("2025-01-01 00:01:00")) for k, author in enumerate([2, 1, 3])]
+    t = clean_bundle(spark).replace(
+        conversation=spark.createDataFrame(conversations, S.CONVERSATION), message=spark.createDataFrame(messages, S.MESSAGE)
+    )
+    rank = {r.user_id: r.rank for r in graph.user_interaction_rank(t).collect()}
+    first = (1 + 0.85 + 0.85) / (1 - 0.85**2)
+    parts = {1: first, 2: 1 + 0.85 * first, 3: 1.0}
+    assert rank == pytest.approx({k: x / sum(parts.values()) for k, x in parts.items()}, rel=1e-6)
+    assert len(list(tmp_path.rglob("_SUCCESS"))) < 25
+
+
+def test_rank_without_edges(spark):
+    t = clean_bundle(spark)
+    assert graph.user_interaction_rank(t).dtypes == [("user_id", "bigint"), ("rank", "double")]
+    assert graph.user_interaction_rank(t).collect() == []
+
+
 def test_regression_matches_least_squares(odd):
     t, con = odd
     rows = con.execute(
