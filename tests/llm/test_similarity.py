@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -97,3 +98,14 @@ def test_long_near_copies_with_summaries_of_two_widths(spark):
     rows = [(1, " ".join(words)), (2, " ".join(words[:2030])), (3, " ".join(other)), (4, " ".join([*other[:1900], *words[:150]]))]
     found = similarity.join_similar(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (2, 1), (3, 3), (4, 3)]
+
+
+def test_bit_table_stays_packed(spark):
+    slots = [0, 7, 32767, 32768, similarity.KEYS - 1]
+    tracemalloc.start()
+    table = similarity._marks(spark.createDataFrame([(s,) for s in slots * 2], "slot bigint"), similarity.KEYS)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    near = np.array(sorted({n for s in slots for n in (s - 1, s, s + 1) if 0 <= n < similarity.KEYS}))
+    assert near[similarity._marked(table, near)].tolist() == slots
+    assert most < similarity.KEYS // 4
