@@ -40,7 +40,8 @@ def insert_statements(rows: DataFrame, name: str, batch_size: int) -> DataFrame:
 
     Only ids are numbered.  The first ids of at most ``CHUNKS`` runs of whole
     statements then tell each row its run, so that its text is shuffled once.
-    Partitions are in the order of the statements.
+    Partitions are in the order of the statements.  A run's number gives its
+    partition: ranges found by sampling would write out every row twice.
     """
     fields = S.TABLES[name].fields
     run = batch_size * max(1, -(-rows.count() // (batch_size * CHUNKS)))
@@ -52,9 +53,12 @@ def insert_statements(rows: DataFrame, name: str, batch_size: int) -> DataFrame:
         return pd.Series(np.searchsorted(starts, ids.to_numpy(), "right") - 1)
 
     values = F.concat(F.lit("("), F.concat_ws(",", *(literal(f.name, f.dataType) for f in fields)), F.lit(")"))
-    dealt = rows.select("id", chunk_of(F.col("id").cast("bigint")).alias("chunk"), values.alias("values")).repartitionByRange("chunk")
-    place = F.col("chunk") * run + F.row_number().over(Window.partitionBy("chunk").orderBy("id")) - 1
-    batches = dealt.withColumn("statement_no", F.floor(place / batch_size).cast("bigint") + 1).groupBy("chunk", "statement_no").agg(
+    chunks = max(1, len(starts))
+    partitions = min(chunks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = rows.select("id", chunk_of(F.col("id").cast("bigint")).alias("chunk"), values.alias("values"))
+    dealt = dealt.withColumn("part", F.floor(F.col("chunk") * partitions / chunks).cast("int")).repartitionById(partitions, "part")
+    place = F.col("chunk") * run + F.row_number().over(Window.partitionBy("part", "chunk").orderBy("id")) - 1
+    batches = dealt.withColumn("statement_no", F.floor(place / batch_size).cast("bigint") + 1).groupBy("part", "chunk", "statement_no").agg(
         F.count("*").alias("rows"), F.sort_array(F.collect_list(F.struct("id", "values"))).alias("parts")
     )
     start = f"INSERT INTO {name}({', '.join(f.name for f in fields)}) VALUES "

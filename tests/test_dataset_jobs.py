@@ -19,6 +19,7 @@ from chatlens.operators import audits, reports, requests, transcripts
 from chatlens.plans import accounts, archive, facts, layout, nightly, publish, script
 from chatlens.sources.telemetry import read_telemetry
 from chatlens.sources.versions import current_version
+from tests.frames import clean_bundle
 
 STATEMENTS = {
     "peak_concurrent_calls": requests.PEAK_CONCURRENT_CALLS_SQL,
@@ -264,6 +265,19 @@ def test_statements_stay_in_order(spark, root):
     assert sum(r.rows for r in found) == message.count() and {r.rows for r in found[:-1]} <= {30}
 
 
+def test_statements_are_dealt_without_samples(spark):
+    locale = clean_bundle(spark).locale.unionByName(spark.createDataFrame([(3, "x", None)], S.readable(S.LOCALE)))
+    statements = script.insert_statements(locale, "chat_locale", 2)
+    plan = statements._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "rangepartitioning" not in plan
+    start = "INSERT INTO chat_locale(id, code, name) VALUES "
+    assert [tuple(r)[1:] for r in statements.collect()] == [
+        (1, 2, start + "(1,'en-US','English (US)'),(2,'et-EE','Eesti');"),
+        (2, 1, start + "(3,'x',NULL);"),
+    ]
+    assert script.insert_statements(locale.where("id < 0"), "chat_locale", 2).collect() == []
+
+
 def test_layout_for_all_access_paths(spark, root, tmp_path):
     found = {(r.table_name, r.key_columns): tuple(r)[2:] for r in jobs.optimize_dataset_layout(spark, root, str(tmp_path)).collect()}
     t, tables = read_telemetry(spark, root), layout.open_layout(spark, str(tmp_path))
