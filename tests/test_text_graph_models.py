@@ -40,6 +40,11 @@ def test_content_search(odd, raw, term):
     assert got
 
 
+def test_fold_removes_every_mark():
+    assert fold("a\u0301\u0323\u0301b\u0903c\u20ddÉ") == "abce"
+    assert fold("") == "" and fold(None) is None
+
+
 def test_title_word_counts(odd, raw):
     t, _ = odd
     occ, convs = collections.Counter(), collections.defaultdict(set)
