@@ -40,6 +40,21 @@ def test_content_search(odd, raw, term):
     assert got
 
 
+def test_content_search_of_odd_messages(spark):
+    t = clean_bundle(spark)
+    # Made up for the test: a repeat, an id of which one version lacks the word, one without a text, and rows without an id.
+    rows = [(6, "a Wörd"), (6, "a Wörd"), (7, "a word"), (7, "none"), (8, "word"), (8, None), (9, None), (None, "word"), (None, "WORD"), (None, "none")]
+    at = ts("2025-02-01 00:03:00")
+    message = spark.createDataFrame([(i, 1, "user", 1, content, 1, 0, 1, at) for i, content in rows], S.readable(S.MESSAGE))
+    found = text.content_search(t.replace(message=message), "WORD").collect()
+    assert sorted((r.id or 0, r.conversation_id, r.created_at) for r in found) == [(0, 1, at), (0, 1, at), (6, 1, at)]
+
+
+def test_content_search_passes_no_text_on(odd):
+    plan = text.content_search(odd[0], "Vlostbreim")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "content#" not in plan
+
+
 def test_fold_removes_every_mark():
     assert fold("a\u0301\u0323\u0301b\u0903c\u20ddÉ") == "abce"
     assert fold("") == "" and fold(None) is None
